@@ -11,6 +11,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FULL_PRECISION = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
+def distinct_rows(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same as `rows.distinct().select(*columns)`, but with a narrow shuffle.
+
+    The columns that are not kept travel as their SHA-256 digest. Adding 0 turns -0 into 0.
+    """
+    others = [
+        (F.col(name) + 0).alias(name) if kind in ("double", "float") else name
+        for name, kind in rows.dtypes
+        if name not in columns
+    ]
+    if not others:
+        return rows.select(*columns).distinct()
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*others), _FULL_PRECISION), 256))
+    return rows.select(*columns, digest.alias("_digest")).distinct().drop("_digest")
+
 
 def first_known(column: str, order: Sequence[Column | str]) -> Column:
     """Aggregate: the first value of the column in `order` that is not null."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +30,13 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write one small file in place of an earlier one."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results. Only a local session may leave it unset."""
     context = spark.sparkContext
