@@ -134,8 +134,8 @@ def _checked(feed: str) -> str:
     FROM {feed}_lines WHERE message IS NOT NULL
 ),
 {feed}_checked AS (
-    SELECT *, {{{flags}}} AS flags, nullif(concat_ws(',', {broken}), '') AS failed_rules
-    FROM {feed}_clean
+    SELECT *, nullif(concat_ws(',', {broken}), '') AS failed_rules
+    FROM (SELECT *, {{{flags}}} AS flags FROM {feed}_clean)
 )"""
 
 
