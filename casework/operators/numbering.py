@@ -62,4 +62,4 @@ def number_list(
     if not is_small(stored):
         return number_rows(stored, order, into, within)
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return stored.withColumn(into, position.cast("long"))
+    return stored.coalesce(1).withColumn(into, position.cast("long"))

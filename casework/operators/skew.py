@@ -7,40 +7,59 @@ first, and only they are salted. Where there are none, the join is an ordinary o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Hashable, Mapping
+from types import MappingProxyType
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators.frames import is_small
+from casework.sources.tables import small_table
 
-HotKeys = frozenset[str | None]
+# For each hot key, the number of pieces into which its rows are cut.
+HotKeys = Mapping[Hashable, int]
 
-NO_HOT_KEYS: HotKeys = frozenset()
+NO_HOT_KEYS: HotKeys = MappingProxyType({})
 
-HOT_KEY_ROWS = 10_000
+MIN_HOT_ROWS = 10_000
 PROBE_FRACTION = 0.005
-# A key that is not among this many most frequent ones holds too small a share to matter.
-MAX_HOT_KEYS = 1_000
+PIECES_PER_TASK = 8
+
+_EVERY_ROW = "_every_row"
+
+
+def total_pieces(spark: SparkSession) -> int:
+    """The number of pieces for a key that holds all rows. A smaller share gets as many fewer."""
+    return PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
-    """For each text column, the values that stand in about `HOT_KEY_ROWS` rows or more.
+    """For each of some columns of one type, the values in about `MIN_HOT_ROWS` rows or more.
 
-    They are estimated in one scan of those columns; small tables are not even scanned. The answer
+    No more than `total_pieces` values of a column can be larger than one piece, which bounds the
+    answer. It is estimated in one scan of the columns, and small tables are not even scanned: it
     decides only how rows are spread over tasks, never which rows a join returns.
     """
+    hot: dict[str, dict] = {name: {} for name in columns}
     if is_small(rows):
-        return dict.fromkeys(columns, NO_HOT_KEYS)
-    frequent = (
-        rows.select(*columns)
+        return hot
+    pieces = total_pieces(rows.sparkSession)
+    commonest = (
+        rows.select(*columns, F.lit(None).alias(_EVERY_ROW))
         .sample(PROBE_FRACTION, seed=0)
-        .unpivot([], list(columns), "column", "key")
+        .unpivot([], [*columns, _EVERY_ROW], "column", "key")
         .groupBy("column", "key")
         .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
+        .where(F.col("count") >= MIN_HOT_ROWS * PROBE_FRACTION)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS * len(columns))
+        .take(pieces * len(columns) + 1)
     )
-    return {name: frozenset(row.key for row in frequent if row.column == name) for name in columns}
+    for column, key, count in commonest:
+        if column != _EVERY_ROW:
+            share = count / commonest[0]["count"]
+            hot[column][key] = math.ceil(share * pieces)
+    return hot
 
 
 def salted_join(
@@ -51,32 +70,40 @@ def salted_join(
     hot_left: HotKeys = NO_HOT_KEYS,
     hot_right: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
-    """The rows of `left.join(right, key, how)`, with hot keys spread over all tasks.
+    """The rows of `left.join(right, key, how)`, with hot keys spread over many tasks.
 
     The rows of a hot key are cut into pieces, and its partners on the other side are repeated
     once per piece. `how` is "inner" or "left".
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot salt a {how} join")
-    if hot_right:
+    if hot_right and how == "left":
         # A hot key without a partner must still give one row, not one per piece.
-        hot_right = _present(right, key, hot_right) if how == "left" else hot_right - {None}
+        present = having_hot_key(right, key, hot_right).select(key).distinct().collect()
+        hot_right = {row[key]: hot_right[row[key]] for row in present}
     salts = []
     if hot_left:
         left, right = _salt(left, right, key, hot_left, "_left_piece")
         salts.append("_left_piece")
     if not hot_right:
-        return left.join(right, [key, *salts], how).drop(*salts)
+        return left.join(right, [key, *salts], how).drop("_pieces", *salts)
 
-    right, left = _salt(right, left, key, hot_right, "_right_piece")
+    right, left = _salt(right.drop("_pieces"), left, key, hot_right, "_right_piece")
     salts.append("_right_piece")
     return (
         left.join(right.withColumn("_matched", F.lit(True)), [key, *salts], how)
-        .where(F.col("_matched").isNotNull() | ~_is_among(key, hot_right))
-        .drop("_matched", *salts)
+        .where(F.isnotnull("_matched") | (F.col("_pieces") == 1))
+        .drop("_matched", "_pieces", *salts)
     )
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join rows to a table with one row per key: by broadcast if it is small, else salted."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how, find_hot_keys(rows.select(key), key)[key])
+
+
 def having_partner(
     rows: DataFrame, key: str, partners: DataFrame, partner_key: str, hot: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:
@@ -85,21 +112,31 @@ def having_partner(
     return salted_join(rows, known, key, hot_left=hot)
 
 
-def _is_among(key: str, keys: HotKeys) -> Column:
-    return F.coalesce(F.col(key).isin(sorted(keys - {None})), F.lit(False))
+def having_hot_key(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """The rows whose `key` is one of the hot keys and not null."""
+    return rows.join(_piece_counts(rows, key, hot), key, "left_semi")
 
 
-def _present(rows: DataFrame, key: str, keys: HotKeys) -> HotKeys:
-    found = rows.where(_is_among(key, keys)).select(key).distinct()
-    return frozenset(row[key] for row in found.collect())
+def _piece_counts(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """The hot keys as a table to broadcast; `find_hot_keys` has bounded their number."""
+    schema = f"{key} {dict(rows.dtypes)[key]}, _pieces int"
+    return F.broadcast(small_table(rows.sparkSession, hot.items(), schema))
 
 
 def _salt(
     crowded: DataFrame, partners: DataFrame, key: str, hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Cut hot and null keys by input partition, which parts even copies and is stable on retry."""
-    pieces = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = _is_among(key, hot)
-    own_piece = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % pieces).otherwise(0)
-    every_piece = F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0)))
-    return crowded.withColumn(salt, own_piece), partners.withColumn(salt, every_piece)
+    """Give each crowded row one piece of its key, and each partner all `_pieces` of them.
+
+    A row's piece follows from its values and its input partition. That parts even a group of
+    copies, and a task that is run again sends its rows the same way.
+    """
+    counts = _piece_counts(crowded, key, hot)
+    pieces = F.when(F.isnull(key), hot.get(None, 1)).otherwise(F.col("_pieces"))
+    scatter = F.xxhash64(F.spark_partition_id(), *crowded.columns)
+    own_piece = F.when(pieces > 1, F.pmod(scatter, pieces)).otherwise(0).cast("int")
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    return (
+        crowded.join(counts, key, "left").withColumn(salt, own_piece).drop("_pieces"),
+        partners.join(counts, key, "left").fillna(1, ["_pieces"]).withColumn(salt, every_piece),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from casework.sources.storage import exists
 
-# The file that Spark leaves in a folder once a write has committed, and the option that asks for it.
+# The file that Spark leaves once a write has committed, and the option that asks for it.
 DONE_MARKER = "_SUCCESS"
 WRITE_DONE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -40,14 +40,19 @@ def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFram
     return read_optional(spark, table_path(spark, folder, name))
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Table `name` of a folder; it must exist."""
-    table = read_optional_table(spark, folder, name)
+def read_parquet(spark: SparkSession, location: str) -> DataFrame:
+    """The Parquet table at `location`; it must exist."""
+    table = read_optional(spark, location)
     if table is None:
-        raise FileNotFoundError(f"no table {name} in {folder}")
+        raise FileNotFoundError(f"no table at {location}")
     return table
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table `name` of a folder; it must exist."""
+    return read_parquet(spark, table_path(spark, folder, name))
+
+
 def replace_table(rows: DataFrame, folder: str, name: str) -> None:
     """Write table `name` of a folder in place of its earlier content."""
     rows.write.mode("overwrite").parquet(f"{folder}/{name}")

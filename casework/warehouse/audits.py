@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators.frames import union_all
 from casework.operators.skew import salted_join
 from casework.sources.records import Records
+from casework.sources.tables import small_table
+from casework.warehouse import layout
+from casework.warehouse.star import read_star
 
 
 def broken_links(records: Records) -> DataFrame:
@@ -92,7 +95,7 @@ def spine_fanout(records: Records) -> DataFrame:
 
 
 def shared_national_ids(police: DataFrame, court: DataFrame) -> DataFrame:
-    """National ids with several names or birth dates, which the dimensions merge into one person."""
+    """National ids with several names or birth dates, which the dimensions take as one person."""
     columns = ("role", "national_id", "name", "birth_date")
     victims = police.select(
         F.lit("victim"), "victim_national_id", "victim_full_name", "victim_date_of_birth"
@@ -111,3 +114,51 @@ def shared_national_ids(police: DataFrame, court: DataFrame) -> DataFrame:
         )
         .where((F.col("distinct_names") > 1) | (F.col("distinct_birth_dates") > 1))
     )
+
+
+def verify_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Read the warehouse back: rows, distinct keys and dangling fact keys of every table.
+
+    Own keys and the fact table's keys into each table meet in one aggregation, so the fact table
+    is scanned instead of being joined fifteen times.
+    """
+    star = read_star(spark, warehouse)
+    own_keys = {layout.FACT: layout.FACT_KEY} | {each.name: each.key for each in layout.DIMENSIONS}
+    present = [(layout.TABLES.index(name),) for name in star]
+    mentions = [small_table(spark, present, "table int, key long, own boolean")]
+    mentions += [star[name].select(*_mention(name, own_keys[name], True)) for name in star]
+    if layout.FACT in star:
+        uses = [
+            F.struct(*_mention(key.dimension.name, key.name, False)) for key in layout.FOREIGN_KEYS
+        ]
+        mentions.append(star[layout.FACT].select(F.inline(F.array(*uses))))
+    is_held = F.isnotnull("key") & (F.col("rows") > 0)
+    is_dangling = F.isnotnull("key") & (F.col("rows") == 0)
+    return (
+        union_all(mentions)
+        .groupBy("table", "key")
+        .agg(F.count_if("own").alias("rows"), F.count_if(~F.col("own")).alias("uses"))
+        .groupBy(F.get(F.lit(list(layout.TABLES)), "table").alias("table_name"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count_if(is_held).alias("distinct_keys"),
+            F.sum(F.when(is_dangling, F.col("uses")).otherwise(0)).alias("dangling_keys"),
+        )
+    )
+
+
+def warehouse_faults(spark: SparkSession, warehouse: str) -> list[str]:
+    """What `verify_warehouse` finds wrong, in words; nothing for a sound warehouse."""
+    checks = {row.table_name: row for row in verify_warehouse(spark, warehouse).collect()}
+    faults = [f"{name} is missing" for name in layout.TABLES if name not in checks]
+    for name, check in checks.items():
+        if check.distinct_keys != check.row_count:
+            faults.append(f"{name} has {check.row_count} rows but {check.distinct_keys} keys")
+        if check.dangling_keys:
+            faults.append(f"{name} lacks the rows of {check.dangling_keys} fact keys")
+    return faults
+
+
+def _mention(table: str, key: str, own: bool) -> list[Column]:
+    position = F.lit(layout.TABLES.index(table))
+    return [position.alias("table"), F.col(key).alias("key"), F.lit(own).alias("own")]

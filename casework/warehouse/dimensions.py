@@ -38,12 +38,17 @@ def number_entries(cases: DataFrame, dimensions: Sequence[Dimension]) -> DataFra
     return number_list(entries, list(_ENTRY_TYPES), "value_key", within=["dimension"])
 
 
+def entry_keys(entries: DataFrame, dimension: Dimension) -> DataFrame:
+    """One dimension's natural and surrogate keys out of the result of `number_entries`."""
+    slots = zip(_slots(dimension), dimension.natural_key)
+    return entries.where(F.col("dimension") == dimension.name).select(
+        *[F.col(slot).alias(name) for slot, name in slots], F.col("value_key").alias(dimension.key)
+    )
+
+
 def numbered_dimension(entries: DataFrame, dimension: Dimension) -> DataFrame:
     """One dimension table out of the result of `number_entries`."""
-    table = entries.where(F.col("dimension") == dimension.name).select(
-        *[F.col(slot).alias(name) for slot, name in zip(_slots(dimension), dimension.natural_key)],
-        F.col("value_key").alias(dimension.key),
-    )
+    table = entry_keys(entries, dimension)
     if dimension is not layout.DATE:
         return table
     return table.withColumns(
@@ -66,10 +71,11 @@ def _slots(dimension: Dimension) -> tuple[str, ...]:
 
 
 def _entry(key: ForeignKey) -> Column:
-    filled = dict(zip(_slots(key.dimension), map(F.col, key.attributes)))
+    slots = {slot: F.lit(None).cast(kind) for slot, kind in _ENTRY_TYPES.items()}
+    slots.update(zip(_slots(key.dimension), map(F.col, key.attributes)))
     return F.struct(
         F.lit(key.dimension.name).alias("dimension"),
-        *[filled.get(slot, F.lit(None).cast(kind)).alias(slot) for slot, kind in _ENTRY_TYPES.items()],
+        *[value.alias(slot) for slot, value in slots.items()],
     )
 
 
@@ -95,7 +101,9 @@ def with_key(members: DataFrame, dimension: Dimension, key: Column) -> DataFrame
     return keyed.where(F.isnotnull(dimension.key))
 
 
-def hashed_dimension(records: Records, dimension: Dimension, key: Column | None = None) -> DataFrame:
+def hashed_dimension(
+    records: Records, dimension: Dimension, key: Column | None = None
+) -> DataFrame:
     """One of the dimensions that grow with the data. Pass `key` if it is at hand already."""
     if key is None:
         key = key_expression(source_of(records, dimension), dimension)

@@ -39,11 +39,13 @@ VALUE_LISTS = (CRIME_TYPE, COURT, SENTENCE_TYPE, VERDICT_TYPE, RELEASE_REASON)
 NUMBERED_DIMENSIONS = (DATE, CITY, *VALUE_LISTS)
 # These grow with the data and have hashed keys.
 HASHED_DIMENSIONS = (GEOLOCATION, OFFICER, JUDGE, VICTIM, DEFENDANT)
-DIMENSIONS = (*NUMBERED_DIMENSIONS, *HASHED_DIMENSIONS)
+# The large ones come first, so that jobs which go through all tables start on those.
+DIMENSIONS = (*HASHED_DIMENSIONS, *NUMBERED_DIMENSIONS)
+DIMENSIONS_BY_NAME = {dimension.name: dimension for dimension in DIMENSIONS}
 
 FACT = "fact_crime_case"
 FACT_KEY = "crime_case_key"
-TABLES = (FACT, *[dimension.name for dimension in DIMENSIONS])
+TABLES = (FACT, *DIMENSIONS_BY_NAME)
 
 
 @dataclass(frozen=True)

@@ -28,12 +28,12 @@ def case_spine(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_crime_case(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table: a key into every dimension, days served and five quality flags."""
-    return build.build_star(read_records(spark, folder))[layout.FACT]
+    return build.StarSchema.of(read_records(spark, folder)).fact()
 
 
 def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write all thirteen tables, read them back and check their keys."""
-    return build.verify_warehouse(spark, scratch_warehouse(spark, folder))
+    return audits.verify_warehouse(spark, scratch_warehouse(spark, folder))
 
 
 def warehouse_catalogue(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from casework.functions.dates import duration_in_months
 from casework.operators.frames import is_small
-from casework.operators.skew import MAX_HOT_KEYS, HotKeys, salted_join
+from casework.operators.skew import HotKeys, having_hot_key, salted_join, total_pieces
 from casework.sources.records import Records
 from casework.warehouse.cases import WEIGHT, Cases
 from casework.warehouse.people import (
@@ -107,16 +107,27 @@ class LinkedCases(Cases):
         rows is thereby a handful of rows, not a trillion.
         """
         wanted = self._wanted(attributes)
-        merge = _merge_equal_rows if self._may_fan_out() else lambda rows, weight: rows
+        may_fan_out = self._may_fan_out()
         one = F.lit(1).cast("long")
 
+        hearings = self._court(wanted).withColumn(WEIGHT, one)
         stays = _merge_equal_rows(self._prison(wanted).withColumn("_stays", one), "_stays")
         if stays.columns == ["case_id", "_stays"]:
             stays = stays.where(F.col("_stays") > 1)
-        trials = self._with_stays(merge(self._court(wanted).withColumn(WEIGHT, one), WEIGHT), stays)
-        trials = trials.withColumn(WEIGHT, F.col(WEIGHT) * F.coalesce("_stays", one)).drop("_stays")
-        crimes = merge(self._police(wanted).withColumn("_reports", one), "_reports")
-        cases = self._with_crimes(merge(trials, WEIGHT), crimes, wanted)
+        elif may_fan_out:
+            hearings = _merge_equal_rows(hearings, WEIGHT)
+        trials = (
+            self._with_stays(hearings, stays)
+            .withColumn(WEIGHT, F.col(WEIGHT) * F.coalesce("_stays", one))
+            .drop("_stays", *{"case_id"} - wanted)
+        )
+
+        crimes = self._police(wanted).withColumn("_reports", one)
+        if may_fan_out:
+            trials = _merge_equal_rows(trials, WEIGHT)
+            if trials.columns != ["crime_id", WEIGHT]:
+                crimes = _merge_equal_rows(crimes, "_reports")
+        cases = self._with_crimes(trials, crimes, wanted)
         return cases.select(*attributes, (F.col(WEIGHT) * F.col("_reports")).alias(WEIGHT))
 
     def cities(self) -> DataFrame:
@@ -131,8 +142,8 @@ class LinkedCases(Cases):
         records = self.records
         if is_small(records.police) or is_small(records.court):
             return True
-        in_court = records.hot_in_court
-        return any((records.hot_in_police["crime_id"], in_court["case_id"], in_court["linked_crime_id"]))
+        hot_in_court = [records.hot_in_court[name] for name in ("case_id", "linked_crime_id")]
+        return any([records.hot_in_police["crime_id"], *hot_in_court])
 
     def _wanted(self, attributes: Collection[str]) -> set[str]:
         """The attributes to carry through the joins: those asked for and those tested after."""
@@ -216,13 +227,20 @@ class LinkedCases(Cases):
 
     def _hot_crimes(self) -> HotKeys:
         """Crimes with very many court rows, or with a case that has very many prison records."""
-        hot = self.records.hot_in_court["linked_crime_id"]
-        hot_cases = self.records.hot_in_corrections["linked_case_id"] - {None}
+        records = self.records
+        hot = records.hot_in_court["linked_crime_id"]
+        hot_cases = records.hot_in_corrections["linked_case_id"]
         if not hot_cases:
             return hot
-        of_hot_cases = self.records.court.where(F.col("case_id").isin(*hot_cases))
-        crimes = of_hot_cases.select("linked_crime_id").distinct().take(MAX_HOT_KEYS)
-        return hot | {row.linked_crime_id for row in crimes}
+        heaviest = (
+            having_hot_key(records.court, "case_id", hot_cases)
+            .groupBy("linked_crime_id")
+            .count()
+            .orderBy(F.desc("count"))
+            .take(total_pieces(records.spark))
+        )
+        pieces = max(hot_cases.values())
+        return {**hot, **{crime: hot.get(crime, 0) + pieces for crime, _ in heaviest}}
 
 
 def _pick(plain: Collection[str], derived: Mapping[str, Column], wanted: set[str]) -> list:
