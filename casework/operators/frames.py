@@ -66,9 +66,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that has fewer partitions than the cluster has cores.
+    """Repartition a small scan that may keep fewer tasks busy than the cluster has cores.
 
-    Worth it ahead of heavy per-row work on a single file or a topic with one partition.
+    Worth it ahead of heavy per-row work on a topic with one partition, or on a few files: those
+    are cut into one split per core, but each row group is read whole by one of the splits.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    is_narrow = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_narrow else scan

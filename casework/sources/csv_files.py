@@ -30,7 +30,7 @@ def write_csv(rows: DataFrame, location: str, single_file: bool = False) -> None
 def read_written_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote, checking the header of every file against the schema."""
     reader = spark.read.schema(schema).options(**_DIALECT, lineSep="\n", multiLine=True)
-    return reader.options(nullValue=_NO_REAL_TEXT, enforceSchema=False, mode="FAILFAST").csv(location)
+    return reader.csv(location, nullValue=_NO_REAL_TEXT, enforceSchema=False, mode="FAILFAST")
 
 
 def read_csv(spark: SparkSession, location: str) -> DataFrame:

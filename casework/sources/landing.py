@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casework.operators.frames import broadcast_if_small
-from casework.sources.storage import exists, materialize
+from casework.operators.history import fits_broadcast
+from casework.sources.storage import exists
 from casework.sources.streams import Load, file_stream
 
 _FOLDERS = r"/batch_(?:id=)?([^/_]+)[^/]*/(?:feed=)?([^/]+)/[^/]+$"
@@ -49,16 +49,17 @@ def number_lines(landed: DataFrame, load: Load) -> DataFrame:
     A task reads a block of a file in order, so a line's place in its block is known there. The
     sizes of the earlier blocks supply the rest, and the lines themselves are not shuffled.
     """
-    placed = materialize(landed.withColumn("place", F.monotonically_increasing_id()))
+    placed = landed.withColumn("place", F.monotonically_increasing_id())
+    blocks = placed.groupBy("feed", "batch_id", "file", "block").agg(
+        F.count("*").alias("lines"), F.min("place").alias("first_place")
+    )
     blocks_so_far = Window.partitionBy("feed").orderBy("batch_id", "file", "block")
     lines_before = F.sum("lines").over(blocks_so_far) - F.col("lines")
-    offsets = materialize(
-        placed.groupBy("feed", "batch_id", "file", "block")
-        .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
-        .select("file", "block", (lines_before - F.col("first_place")).alias("offset"))
-    )
+    offsets = blocks.select("file", "block", (lines_before - F.col("first_place")).alias("offset"))
+    if fits_broadcast(blocks.count()):
+        offsets = F.broadcast(offsets)
     line_id = F.col("place") + F.col("offset") + load.number * _LINES_PER_LOAD
-    return placed.join(broadcast_if_small(offsets), ["file", "block"]).select(
+    return placed.join(offsets, ["file", "block"]).select(
         "feed", line_id.alias("line_id"), "batch_id", F.col("text").alias("payload")
     )
 

@@ -5,13 +5,14 @@ A line is a `line_id` that is unique in its feed, the `batch_id` of its delivery
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from casework.session import concurrently
 from casework.sources.kafka import SCHEME, Topic
 from casework.sources.storage import exists, find
 from casework.sources.tables import DONE_MARKER, WRITE_DONE_MARKER, read_optional, table_path
@@ -120,3 +121,10 @@ class LoadTable:
 
     def _folder(self, load: Load) -> str:
         return f"{self.path}/load={load.name}"
+
+
+def append_all(rows: Mapping[LoadTable, DataFrame], load: Load) -> None:
+    """Add one load to several tables side by side."""
+    if rows:
+        spark = next(iter(rows)).spark
+        concurrently(spark, lambda table: table.append(rows[table], load), rows)

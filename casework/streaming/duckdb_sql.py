@@ -36,7 +36,8 @@ def _time(text: str, *formats: str) -> str:
 def _national_id(path: str) -> str:
     shape = f"regexp_replace(upper({_text(path)}), '[0-9]', '9', 'g')"
     forms = "'999999999', 'ID-99999-9999', '999-999-999', '9999 99999', 'NID999999999'"
-    return f"CASE WHEN {shape} IN ({forms}) THEN regexp_replace({_raw(path)}, '[^0-9]', '', 'g') END"
+    digits = f"regexp_replace({_raw(path)}, '[^0-9]', '', 'g')"
+    return f"CASE WHEN {shape} IN ({forms}) THEN {digits} END"
 
 
 def _bad_id(column: str, prefix: str) -> str:
@@ -70,7 +71,8 @@ _COLUMNS = {
         {_number("judge.years_of_experience", "INT")} AS years_of_experience,
         {_texts("judge.court_name")}, {_number("bail_amount", "DOUBLE")} AS bail_amount,
         {_number("fine_amount", "DOUBLE")} AS fine_amount, {_texts("sentence_type")},
-        try_cast({_number("sentence_duration", "INT")}::BIGINT * CASE lower({_text("sentence_unit")})
+        try_cast({_number("sentence_duration", "INT")}::BIGINT
+            * CASE lower({_text("sentence_unit")})
             WHEN 'year' THEN 12 WHEN 'years' THEN 12 WHEN 'month' THEN 1 WHEN 'months' THEN 1 END
             AS INT) AS sentence_duration_months,
         {_national_id("defendant.national_id")} AS defendant_national_id,
@@ -253,6 +255,20 @@ SELECT *, count(*) AS line_count FROM (
 GROUP BY ALL
 """
 
+_LAGS = _union(
+    f"""SELECT '{feed}' AS feed, sent.batch_id,
+               (floor(epoch(arrived_at)) - floor(epoch(ingested_at)))::BIGINT AS lag
+        FROM {feed}_feed sent LEFT JOIN {feed}_clean USING (line_id)"""
+    for feed in _RULES
+)
+DELIVERY_LAG = f"""
+WITH {FEED_STAGES}
+SELECT feed, batch_id, count(*) AS total_lines, count(lag) AS stamped_lines,
+       count(*) FILTER (lag > 7 * 24 * 3600) AS late_lines, avg(lag) AS avg_lag_seconds,
+       max(lag) AS max_lag_seconds
+FROM ({_LAGS}) GROUP BY feed, batch_id
+"""
+
 LATE_PARENT_OUTCOMES = f"""
 WITH {FEED_STAGES},
 arrivals AS (
@@ -307,12 +323,14 @@ def _as_sent(*fields: str, of: str = "") -> str:
 def _bronze(feed: str, *columns: str) -> str:
     return f"""
 WITH {_checked(feed)}
-SELECT line_id, {", ".join(columns)}, {_as_sent("_ingested_at")}, ingested_at::DATE AS ingestion_date
+SELECT line_id, {", ".join(columns)}, {_as_sent("_ingested_at")},
+       ingested_at::DATE AS ingestion_date
 FROM {feed}_clean
 """
 
 
 _PERSON = ("national_id", "full_name", "date_of_birth", "age INT", "gender", "nationality")
+_JUDGE = ("judge_id", "judge_name", "judge_gender", "years_of_experience INT", "court_name")
 
 POLICE_BRONZE = _bronze(
     "police",
@@ -327,9 +345,7 @@ COURT_BRONZE = _bronze(
     "court",
     _as_sent("source_system", "case_id", "linked_crime_id", "crime_type", "case_status"),
     _as_sent("verdict", "verdict_date"),
-    _as_sent(
-        "judge_id", "judge_name", "judge_gender", "years_of_experience INT", "court_name", of="judge"
-    ),
+    _as_sent(*_JUDGE, of="judge"),
     _as_sent("bail_amount DOUBLE", "fine_amount DOUBLE"),
     _as_sent("sentence_type", "sentence_duration INT", "sentence_unit"),
     _as_sent(*_PERSON, of="defendant"),

@@ -93,7 +93,7 @@ class Feed:
     rules: Callable[[], dict[str, Column]]
     person: str
     link: Link | None = None
-    advisory_lists: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    value_lists: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
@@ -168,6 +168,7 @@ POLICE = Feed(
     cleaning=_clean_police,
     rules=_police_rules,
     person="victim",
+    value_lists={"crime_type": CRIME_TYPES},
 )
 
 
@@ -224,7 +225,7 @@ COURT = Feed(
     rules=_court_rules,
     person="defendant",
     link=Link("linked_crime_id", POLICE),
-    advisory_lists={"verdict": VERDICTS, "crime_type": CRIME_TYPES},
+    value_lists={"verdict": VERDICTS, "crime_type": CRIME_TYPES},
 )
 
 
@@ -266,7 +267,7 @@ CORRECTIONS = Feed(
     rules=_corrections_rules,
     person="defendant",
     link=Link("linked_case_id", COURT, same_person="defendant_national_id"),
-    advisory_lists={"release_reason": RELEASE_REASONS},
+    value_lists={"release_reason": RELEASE_REASONS},
 )
 
 # Parents first.

@@ -10,10 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casework.operators.frames import union_all, use_all_cores
 from casework.operators.history import narrow_history
-from casework.operators.skew import find_hot_keys, salted_join
+from casework.operators.skew import look_up
 from casework.session import concurrently
 from casework.sources.storage import cached
-from casework.sources.streams import Load, LoadTable, feed_location, read_lines, start_stream
+from casework.sources.streams import (
+    Load,
+    LoadTable,
+    append_all,
+    feed_location,
+    read_lines,
+    start_stream,
+)
 from casework.sources.tables import empty_table
 from casework.streaming.feeds import COURT, POLICE
 from casework.streaming.quality import valid_lines
@@ -43,7 +50,11 @@ class WaitingRoom:
     stored: str | None = None
 
     def start(
-        self, sources: str, checkpoint: str, every: str | None = None, batch_limit: int | None = None
+        self,
+        sources: str,
+        checkpoint: str,
+        every: str | None = None,
+        batch_limit: int | None = None,
     ) -> StreamingQuery:
         """Read the police and court feeds under a folder or topic prefix as one stream."""
         lines = union_all(
@@ -78,11 +89,10 @@ class WaitingRoom:
                 .groupBy(_LINK)
                 .agg(F.min("crime_batch_id").alias("crime_batch_id"))
             )
-            matched = _join_crimes(arrived, parents, "left")
-            released = _join_crimes(self._read("held", load), new_crimes, "inner")
+            matched = look_up(arrived, parents, _LINK)
+            released = look_up(self._read("held", load), new_crimes, _LINK, "inner")
             waiting = matched.where(F.isnull("crime_batch_id")).drop("crime_batch_id")
-            state = {"crimes": new_crimes, "held": waiting}
-            concurrently(self.spark, lambda name: self._table(name).append(state[name], load), state)
+            append_all({self._table("crimes"): new_crimes, self._table("held"): waiting}, load)
             admitted = matched.where(F.isnotnull("crime_batch_id")).unionByName(released)
             self._table("admitted").append(_with_outcome(admitted), load)
 
@@ -108,10 +118,6 @@ class WaitingRoom:
         return empty_table(self.spark, _SCHEMAS[name]) if rows is None else rows
 
 
-def _join_crimes(lines: DataFrame, crimes: DataFrame, how: str) -> DataFrame:
-    return salted_join(lines, crimes, _LINK, how, find_hot_keys(lines.select(_LINK), _LINK)[_LINK])
-
-
 def _with_outcome(admitted: DataFrame) -> DataFrame:
     on_time = F.col("crime_batch_id") <= F.col("batch_id")
     return admitted.withColumns(

@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casework.operators.frames import use_all_cores
 from casework.operators.history import narrow_history
-from casework.session import concurrently
 from casework.sources.storage import cached
-from casework.sources.streams import Load, LoadTable, read_lines, start_stream
+from casework.sources.streams import Load, LoadTable, append_all, read_lines, start_stream
 from casework.sources.tables import empty_table
 from casework.streaming.feeds import POLICE
 from casework.streaming.quality import valid_lines
@@ -51,8 +50,7 @@ class LiveCounts:
                 unseen = reports.subtract(seen.select(*reports.columns))
             with cached(unseen):
                 increments = unseen.groupBy(*_GROUP).agg(F.count("*").alias("crime_count"))
-                new = {"seen": unseen, "counts": increments}
-                concurrently(self.spark, lambda name: self._table(name).append(new[name], load), new)
+                append_all({self._table("seen"): unseen, self._table("counts"): increments}, load)
 
     def counts(self) -> DataFrame:
         """The number of distinct crimes so far per day, country, city and type."""

@@ -1,14 +1,16 @@
 """Parsing and checking feed lines, and the reports that tell senders what to fix.
 
-Nothing here shuffles or keeps state, so lines may be a table, a micro-batch or a stream.
+Checking neither shuffles nor keeps state, so lines may be a table, a micro-batch or a stream.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casework.functions.dates import utc_date
+from casework.functions.dates import parse_instant, utc_date
 from casework.functions.identity import canonical_national_id
 from casework.functions.json_text import parse_json_object
 from casework.functions.text import is_listed, tidy
@@ -16,6 +18,8 @@ from casework.operators.frames import with_columns_once
 from casework.operators.rules import ISSUE_COUNT, apply_rules, passes_rules, summarise_rules
 from casework.streaming.feeds import Feed
 
+LATE_AFTER_DAYS = 7
+
 
 def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     """Add `message`: the payload as a struct, or null if it is not exactly one JSON object."""
@@ -63,10 +67,10 @@ def national_ids(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def unlisted_values(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The values outside the feed's advisory lists, with their counts. They block nothing."""
-    schema = ", ".join(f"{name} string" for name in feed.advisory_lists)
+    """The values outside the feed's agreed lists, with their counts, blocking or not."""
+    schema = ", ".join(f"{name} string" for name in feed.value_lists)
     strays = []
-    for name, listed in feed.advisory_lists.items():
+    for name, listed in feed.value_lists.items():
         value = tidy(f"message.{name}")
         stray = F.when(~is_listed(value, listed), value)
         strays.append(F.struct(F.lit(name).alias("field"), stray.alias("value")))
@@ -77,3 +81,24 @@ def unlisted_values(lines: DataFrame, feed: Feed) -> DataFrame:
         .groupBy("field", "value")
         .agg(F.count("*").alias("line_count"))
     )
+
+
+def delivery_lag(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per delivery batch, the seconds from the sender's stamp to a line's `arrived_at`.
+
+    A sender that is falling behind shows here before its gaps show in the reports.
+    """
+    stamp = parse_instant("message._ingested_at")
+    lag = F.col("lag")
+    return (
+        parse_lines(lines, "_ingested_at string")
+        .withColumn("lag", F.unix_seconds("arrived_at") - F.unix_seconds(stamp))
+        .groupBy("batch_id")
+        .agg(
+            F.count("*").alias("total_lines"),
+            F.count(lag).alias("stamped_lines"),
+            F.count_if(lag > timedelta(days=late_after_days).total_seconds()).alias("late_lines"),
+            F.avg(lag).alias("avg_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+    )

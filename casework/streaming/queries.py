@@ -23,9 +23,11 @@ from casework.streaming.live_counts import LiveCounts
 from casework.streaming.upsert import merge_court_lines
 
 
-def feed_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def feed_table(
+    spark: SparkSession, folder: str, feed: Feed, schema: str = LINE_SCHEMA
+) -> DataFrame:
     """All lines of a feed, as a table."""
-    return spark.read.schema(LINE_SCHEMA).parquet(feed_location(spark, folder, feed.name))
+    return spark.read.schema(schema).parquet(feed_location(spark, folder, feed.name))
 
 
 def _per_feed(
@@ -33,9 +35,10 @@ def _per_feed(
     folder: str,
     report: Callable[[DataFrame, Feed], DataFrame],
     feeds: Sequence[Feed] = FEEDS,
+    schema: str = LINE_SCHEMA,
 ) -> DataFrame:
     return union_all(
-        report(use_all_cores(feed_table(spark, folder, feed)), feed).select(
+        report(use_all_cores(feed_table(spark, folder, feed, schema)), feed).select(
             F.lit(feed.name).alias("feed"), "*"
         )
         for feed in feeds
@@ -72,6 +75,12 @@ def feed_unlisted_values(spark: SparkSession, folder: str) -> DataFrame:
     return _per_feed(spark, folder, quality.unlisted_values, [COURT, CORRECTIONS])
 
 
+def feed_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the lines of every delivered batch were under way, and how many came late."""
+    schema = f"{LINE_SCHEMA}, arrived_at timestamp"
+    return _per_feed(spark, folder, lambda lines, _: quality.delivery_lag(lines), schema=schema)
+
+
 def _scratch_lake(spark: SparkSession, folder: str) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"), stored=folder)
 
@@ -149,7 +158,8 @@ def court_late_parent_retry(spark: SparkSession, folder: str) -> DataFrame:
 def live_crime_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The daily crime counts per city and type after the whole police stream."""
     live = LiveCounts(spark, scratch_folder(spark, "live-counts"))
-    live.start(feed_location(spark, folder, POLICE.name), f"{live.root}/checkpoint").awaitTermination()
+    source = feed_location(spark, folder, POLICE.name)
+    live.start(source, f"{live.root}/checkpoint").awaitTermination()
     return live.counts()
 
 

@@ -57,7 +57,7 @@ def latest_versions(current: DataFrame, amendments: DataFrame) -> DataFrame:
     rows keep their line id, so the outcome does not depend on how lines are spread over merges.
     """
     candidates = union_all(
-        [current.withColumn("is_stored", F.lit(True)), amendments.withColumn("is_stored", F.lit(False))]
+        rows.withColumn("is_stored", F.lit(rows is current)) for rows in (current, amendments)
     )
     precedence = ["ingested_at", F.isnull("line_id"), "line_id", "is_stored"]
     action = F.when(F.col("is_stored"), KEPT).when(F.col("was_stored"), UPDATED).otherwise(INSERTED)
