@@ -10,6 +10,7 @@ from casework.functions.text import null_if_missing, or_unknown
 from casework.operators.frames import require_columns
 from casework.operators.resolve import distinct_rows
 from casework.sources.csv_files import read_csv
+from casework.sources.tables import read_parquet
 
 # Columns that name people, the source or the time of day. They are dropped where present.
 PRIVATE_COLUMNS = (
@@ -42,14 +43,15 @@ def read_extract(spark: SparkSession, location: str) -> DataFrame:
     One stray word makes a reader infer text, so the numbers that the models need are cast.
     """
     is_csv = location.rstrip("/").lower().endswith(".csv")
-    extract = read_csv(spark, location) if is_csv else spark.read.parquet(location)
+    extract = read_csv(spark, location) if is_csv else read_parquet(spark, location)
     required = ["crime_id", "victim_nationality", "narrative", *_NUMBER_TYPES]
     require_columns(extract, required, "the police extract")
-    return extract.withColumns({name: F.col(name).try_cast(kind) for name, kind in _NUMBER_TYPES.items()})
+    numbers = {name: F.col(name).try_cast(kind) for name, kind in _NUMBER_TYPES.items()}
+    return extract.withColumns(numbers)
 
 
 def clean_extract(extract: DataFrame) -> DataFrame:
-    """Every incident once, without private columns, with null for "missing" and with its weekday."""
+    """Every incident once, without private columns, with null for "missing" and its weekday."""
     incidents = distinct_rows(extract, *extract.drop(*PRIVATE_COLUMNS).columns)
     texts = [name for name, kind in incidents.dtypes if kind == "string"]
     date = date_from_parts("crime_year", "crime_month", "crime_day")

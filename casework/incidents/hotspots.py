@@ -17,7 +17,9 @@ _SOUTH, _WEST = -90 * MICRO, -180 * MICRO
 _IDS_PER_LATITUDE = 1_000_000_000
 
 
-def find_hotspots(extract: DataFrame, radius: int = RADIUS, min_points: int = MIN_POINTS) -> DataFrame:
+def find_hotspots(
+    extract: DataFrame, radius: int = RADIUS, min_points: int = MIN_POINTS
+) -> DataFrame:
     """Every distinct position, in millionths of a degree, with its incidents, role and hotspot.
 
     A hotspot's id encodes the position of its southernmost core point, the westernmost of those,

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casework.incidents.extract import clean_extract
 from casework.incidents.locations import Locations
-from casework.incidents.narratives import TOPICS, VOCABULARY_SIZE, TopicModel, TopicScore, fit_topics
+from casework.incidents.narratives import (
+    TOPICS,
+    VOCABULARY_SIZE,
+    TopicModel,
+    TopicScore,
+    fit_topics,
+)
 from casework.incidents.regions import METHODS, REGIONS, RegionFit, RegionModel, fit_regions
 from casework.session import concurrently
 from casework.sources.storage import materialize
@@ -43,7 +49,7 @@ class IncidentModels:
         """One row per model. A higher silhouette is better, and so is a lower log perplexity."""
         regions, topics = self.settings.regions, self.settings.topics
         rows = [
-            (fit.regions.method.title, "silhouette", regions, sum(fit.sizes.values()), fit.silhouette)
+            (fit.regions.method.title, "silhouette", regions, fit.point_count, fit.silhouette)
             for fit in self.region_fits
         ]
         score = self.topic_score
@@ -69,7 +75,9 @@ def fit_incident_models(
 
     def fit_narratives() -> tuple[TopicModel, TopicScore]:
         narratives = incidents.select("crime_id", "narrative")
-        model, vectors = fit_topics(narratives, stop_words, settings.topics, settings.vocabulary_size)
+        model, vectors = fit_topics(
+            narratives, stop_words, settings.topics, settings.vocabulary_size
+        )
         return model, model.score(vectors)
 
     region_fits, topic_fit = concurrently(spark, lambda fit: fit(), (fit_locations, fit_narratives))

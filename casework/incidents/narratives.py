@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casework.functions.numbers import percent
 from casework.functions.text import null_if_missing, terms
+from casework.operators.frames import use_all_cores
 from casework.operators.summaries import ranked_top
 from casework.sources.storage import checkpoint
 from casework.sources.tables import small_table
@@ -31,6 +33,12 @@ TERMS_PER_TOPIC = 5
 _MIN_DOCUMENTS_PER_ITERATION = 1_000
 
 
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """Spark's list of English function words, for users who keep no table of their own."""
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    return small_table(spark, [(word,) for word in words], "word string")
+
+
 def with_terms(incidents: DataFrame) -> DataFrame:
     """Replace each `narrative` by its `terms`; a spelling of "missing" has none."""
     return incidents.withColumn("terms", terms(null_if_missing("narrative"))).drop("narrative")
@@ -47,10 +55,14 @@ def build_vocabulary(
     is_mention = F.col("position") >= F.col("distinct_terms")
     counts = (
         documents.withColumn("once_each", F.array_distinct("terms"))
-        .select(F.size("once_each").alias("distinct_terms"), F.concat("once_each", "terms").alias("listed"))
+        .withColumn("distinct_terms", F.size("once_each"))
+        .withColumn("listed", F.concat("once_each", "terms"))
         .select("distinct_terms", F.posexplode_outer("listed").alias("position", "term"))
         .groupBy("term")
-        .agg(F.count_if(is_mention).alias("term_count"), F.count_if(~is_mention).alias("document_count"))
+        .agg(
+            F.count_if(is_mention).alias("term_count"),
+            F.count_if(~is_mention).alias("document_count"),
+        )
         .where(F.col("document_count") >= MIN_DOCUMENTS)
         .join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
     )
@@ -66,10 +78,14 @@ class Vectorizer:
     model: CountVectorizerModel | None
 
     @classmethod
-    def fit(cls, documents: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE) -> Vectorizer:
+    def fit(
+        cls, documents: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE
+    ) -> Vectorizer:
         rows = build_vocabulary(documents, stop_words, size).collect()
         words = [row.term for row in sorted(rows, key=lambda row: row.term_index)]
-        return cls(CountVectorizerModel.from_vocabulary(words, "terms", "features") if words else None)
+        if not words:
+            return cls(None)
+        return cls(CountVectorizerModel.from_vocabulary(words, "terms", "features"))
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Replace `terms` by a sparse vector, also given as `term_indices` and `term_counts`."""
@@ -78,7 +94,10 @@ class Vectorizer:
         else:
             documents = self.model.transform(documents)
             indices, counts = (F.unwrap_udt("features")[part] for part in ("indices", "values"))
-        sparse = {"term_indices": indices.cast("array<int>"), "term_counts": counts.cast("array<int>")}
+        sparse = {
+            "term_indices": indices.cast("array<int>"),
+            "term_counts": counts.cast("array<int>"),
+        }
         total = F.aggregate("term_counts", F.lit(0), lambda so_far, count: so_far + count)
         return documents.withColumns(sparse).withColumn("term_total", total).drop("terms")
 
@@ -118,7 +137,8 @@ class TopicModel:
             shares = vector_to_array(F.col("topicDistribution"))
             weighted = self.model.transform(vectors).withColumn("topic_weights", shares)
         likeliest = F.array_position("topic_weights", F.array_max("topic_weights")) - 1
-        return weighted.select(*vectors.columns, "topic_weights", likeliest.cast("int").alias("topic"))
+        topic = likeliest.cast("int").alias("topic")
+        return weighted.select(*vectors.columns, "topic_weights", topic)
 
     def score(self, vectors: DataFrame) -> TopicScore:
         """Measure and log the fit to all the documents."""
@@ -152,11 +172,27 @@ def fit_topics(
     vocabulary_size: int = VOCABULARY_SIZE,
 ) -> tuple[TopicModel, DataFrame]:
     """Fit vocabulary and topics to the narratives. Returns the model and the term vectors."""
-    documents = checkpoint(with_terms(incidents).sortWithinPartitions("crime_id", "terms"))
+    documents = checkpoint(with_terms(incidents))
     vectorizer = Vectorizer.fit(documents, stop_words, vocabulary_size)
-    vectors = vectorizer.transform(documents)
+    # In a fixed order, the same seed draws the same documents in every run.
+    ordered = use_all_cores(documents).sortWithinPartitions("crime_id", "terms")
+    vectors = checkpoint(vectorizer.transform(ordered))
     if vectorizer.model is None:
         return TopicModel(vectorizer, topics, None), vectors
-    share = min(1.0, max(1 / ITERATIONS, _MIN_DOCUMENTS_PER_ITERATION / documents.count()))
-    estimator = LDA(k=topics, maxIter=ITERATIONS, seed=SEED, optimizer="online", subsamplingRate=share)
-    return TopicModel(vectorizer, topics, estimator.fit(vectors)), vectors
+    share = min(1.0, max(1 / ITERATIONS, _MIN_DOCUMENTS_PER_ITERATION / vectors.count()))
+    lda = LDA(k=topics, maxIter=ITERATIONS, seed=SEED, optimizer="online", subsamplingRate=share)
+    return TopicModel(vectorizer, topics, lda.fit(vectors)), vectors
+
+
+def topic_shares(assigned: DataFrame, *groups: str) -> DataFrame:
+    """How the documents of each group divide over their likeliest topics.
+
+    Documents without terms have no theme and are left out.
+    """
+    in_group = F.sum("incidents").over(Window.partitionBy(*groups))
+    return (
+        assigned.where(F.col("term_total") > 0)
+        .groupBy(*groups, "topic")
+        .agg(F.count("*").alias("incidents"))
+        .withColumn("share_pct", percent("incidents", in_group, 2))
+    )

@@ -71,10 +71,10 @@ def geo_gaussian_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def geo_model_rescore(spark: SparkSession, folder: str) -> DataFrame:
     """The stored crimes in the regions of the extract's k-means model, saved and loaded again."""
     points = _locations(spark, folder)
-    model = regions.RegionModel(regions.KMEANS, points.scale, None)
-    for fitted in regions.fit_candidates(points, regions.KMEANS):
+    [model] = regions.fit_candidates(points, regions.KMEANS)
+    if model.is_fitted:
         models = scratch_folder(spark, "region-model")
-        fitted.save(spark, models)
+        model.save(spark, models)
         model = regions.RegionModel.load(spark, models, regions.KMEANS)
     crimes = POLICE_RECORDS.read(spark, folder).select("crime_id", *locations.COORDINATES)
     return model.label_with_centres(crimes)
@@ -116,6 +116,14 @@ def narrative_topic_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return model.assign(vectors).select("crime_id", "term_total", "topic_weights", "topic")
 
 
+def narrative_topics_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the themes are: each city's incidents by their likeliest theme."""
+    incidents = incident_extract_clean(spark, folder)
+    documents = incidents.select("crime_id", "country", "city", "narrative")
+    model, vectors = narratives.fit_topics(documents, _stop_words(spark, folder))
+    return narratives.topic_shares(model.assign(vectors), "country", "city")
+
+
 def incident_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The scores of the three region models and the topic model."""
     columns = ("crime_id", "narrative", *locations.COORDINATES)
@@ -126,7 +134,6 @@ def incident_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def incident_clustering_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the incident job and read back the table of labelled incidents that it wrote."""
     output = scratch_folder(spark, "incidents")
-    job.run_incident_clustering(
-        _extract(spark, folder), _stop_words(spark, folder), f"{output}/models", f"{output}/labelled"
-    )
+    extract, stop_words = _extract(spark, folder), _stop_words(spark, folder)
+    job.run_incident_clustering(extract, stop_words, f"{output}/models", f"{output}/labelled")
     return read_table(spark, output, "labelled")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -33,10 +34,12 @@ MIXTURE_SEEDS = (0, 1, 42, 99)
 MIXTURE_ITERATIONS = 100
 MIXTURE_TOLERANCE = 1e-4
 
+_LAPACK_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Method:
-    """A clustering method: its names, the estimators to try for k regions, and their model class."""
+    """A clustering method: its names, the estimators to try for k regions, and their model."""
 
     title: str
     folder: str
@@ -45,7 +48,13 @@ class Method:
     model_class: type[Model]
 
 
-KMEANS = Method("KMeans", "kmeans", "kmeans_cluster", lambda k: [KMeans(k=k, seed=SEED)], KMeansModel)
+KMEANS = Method(
+    "KMeans",
+    "kmeans",
+    "kmeans_cluster",
+    lambda k: [KMeans(k=k, seed=SEED)],
+    KMeansModel,
+)
 BISECTING = Method(
     "BisectingKMeans",
     "bisecting_kmeans",
@@ -68,12 +77,16 @@ METHODS = (KMEANS, BISECTING, MIXTURE)
 
 @dataclass(frozen=True)
 class RegionModel:
-    """A scale and a fitted clustering. One fitted on no points has no `model` and labels nothing."""
+    """A scale and a fitted clustering. Without points there is no `model`, and no label."""
 
     method: Method
     scale: Scale
     model: Model | None
 
+    @property
+    def is_fitted(self) -> bool:
+        return self.model is not None
+
     def label(self, rows: DataFrame, into: str = "cluster") -> DataFrame:
         """Add each row's region, null if it is not located. There is no join, so no row is lost."""
         return self._predict(rows, into).select(*rows.columns, into)
@@ -89,8 +102,8 @@ class RegionModel:
 
     def label_with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest `cluster` of a mixture, and the row's `probability` of being in it."""
-        membership = F.array_max(vector_to_array(F.col("probability"))) if self.model else F.lit(0.0)
-        probability = F.when(F.isnotnull("cluster"), membership).alias("probability")
+        memberships = vector_to_array(F.col("probability")) if self.is_fitted else F.lit([0.0])
+        probability = F.when(F.isnotnull("cluster"), F.array_max(memberships)).alias("probability")
         return self._predict(rows, "cluster").select(*rows.columns, "cluster", probability)
 
     def _predict(self, rows: DataFrame, into: str) -> DataFrame:
@@ -127,24 +140,39 @@ class RegionFit:
     silhouette: float | None
     sizes: dict[int, int]
 
+    @property
+    def point_count(self) -> int:
+        return sum(self.sizes.values())
+
 
 def fit_candidates(locations: Locations, method: Method, k: int = REGIONS) -> list[RegionModel]:
     """Fit all the method's estimators, side by side, on all points."""
     if locations.spots.isEmpty():
-        return []
+        return [RegionModel(method, locations.scale, None)]
     points = locations.spots.withColumn("features", locations.scale.vector())
 
     def fit(estimator: Estimator) -> RegionModel:
         return RegionModel(method, locations.scale, estimator.setWeightCol(POINT_COUNT).fit(points))
 
+    _prime_lapack(points.sparkSession)
     return concurrently(points.sparkSession, fit, method.estimators(k))
 
 
+def _prime_lapack(spark: SparkSession) -> None:
+    """Let one thread make this JVM's first call into the pure-Java LAPACK.
+
+    That call works out the machine constants without a lock. A mixture that reads them half done
+    from another thread can spin for ever in its eigendecomposition.
+    """
+    with _LAPACK_LOCK:
+        spark._jvm.org.netlib.lapack.Dlamch.dlamch("E")
+
+
 def fit_regions(locations: Locations, method: Method, k: int = REGIONS) -> RegionFit:
     """Fit a method, keep the candidate with the best silhouette, and log score and sizes."""
     candidates = fit_candidates(locations, method, k)
-    if not candidates:
-        return RegionFit(RegionModel(method, locations.scale, None), None, None, {})
+    if not candidates[0].is_fitted:
+        return RegionFit(candidates[0], None, None, {})
     labellings = [f"candidate_{position}" for position in range(len(candidates))]
     labelled = locations.spots.withColumns(locations.scale.columns())
     for candidate, labelling in zip(candidates, labellings):

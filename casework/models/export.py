@@ -54,10 +54,11 @@ def read_figures(spark: SparkSession, document: str) -> DataFrame:
     """An exported document as one row per number: `section`, `entry`, `field` and `value`."""
     schema = ", ".join(f"{section} array<map<string,string>>" for section in _SECTIONS)
     content = spark.read.schema(schema).json(document, multiLine=True)
+    number = F.col("value").try_cast("double")
     return union_all(
         content.select(F.explode(section).alias("fields"))
         .select(F.col("fields")[name].alias("entry"), F.explode("fields").alias("field", "value"))
         .where(~F.col("field").isin(name, *_TEXT_FIELDS))
-        .select(F.lit(section).alias("section"), "entry", "field", F.col("value").try_cast("double"))
+        .select(F.lit(section).alias("section"), "entry", "field", number)
         for section, name in _SECTIONS.items()
     )

@@ -39,8 +39,8 @@ def grid_components(edges: DataFrame) -> DataFrame:
         in_one_tile = (F.col("from_x") == F.col("to_x")) & (F.col("from_y") == F.col("to_y"))
         roots = checkpoint(_roots_within_tiles(edges.where(in_one_tile)))
         contractions.append(roots)
-        crossing = _to_roots(_to_roots(edges.where(~in_one_tile), "from_node", roots), "to_node", roots)
-        edges = crossing.distinct()
+        crossing = _to_roots(edges.where(~in_one_tile), "from_node", roots)
+        edges = _to_roots(crossing, "to_node", roots).distinct()
 
     if not contractions:
         return edges.select(F.col("from_node").alias("node"), F.col("to_node").alias("root"))

@@ -22,6 +22,7 @@ CORE, BORDER, NOISE = "core", "border", "noise"
 
 _CELL = ["cell_x", "cell_y"]
 _SPOT = ["id", "x", "y", "points", *_CELL]
+_BOX_SIDES = ("left", "right", "bottom", "top")
 
 
 @dataclass(frozen=True)
@@ -32,25 +33,17 @@ class _Grid:
     def side(self) -> int:
         return math.isqrt(self.radius**2 // 2) + 1
 
-    def steps(self) -> list[tuple[int, int]]:
-        """The offsets of the cells that can hold a neighbour, the own cell included."""
-        reach = range(-math.ceil(self.radius / self.side), math.ceil(self.radius / self.side) + 1)
+    def steps(self) -> list[list[int]]:
+        """The offsets of the other cells that can hold a neighbour, one of each opposite pair."""
+        furthest = math.ceil(self.radius / self.side)
+        reach = range(-furthest, furthest + 1)
         gap = {step: max(0, (abs(step) - 1) * self.side + 1) for step in reach}
-        return [(x, y) for x in reach for y in reach if gap[x] ** 2 + gap[y] ** 2 <= self.radius**2]
+        forward = [[x, y] for x in reach for y in reach if (x, y) > (0, 0)]
+        return [[x, y] for x, y in forward if gap[x] ** 2 + gap[y] ** 2 <= self.radius**2]
 
     def is_within(self, across: Column, along: Column) -> Column:
         return across * across + along * along <= self.radius**2
 
-    def visiting(self, rows: DataFrame, steps: list[tuple[int, int]], box: Column) -> DataFrame:
-        """A copy of each row for every cell at one of `steps` that its `box` is near enough to."""
-        moved = [
-            F.struct((F.col("cell_x") + x).alias("visit_x"), (F.col("cell_y") + y).alias("visit_y"))
-            for x, y in steps
-        ]
-        left, bottom = F.col("visit_x") * self.side, F.col("visit_y") * self.side
-        cell = _box(left, left + self.side - 1, bottom, bottom + self.side - 1)
-        return rows.select("*", F.inline(F.array(*moved))).where(self.are_near(box, cell))
-
     def are_near(self, first: Column, second: Column) -> Column:
         """Whether two boxes come within the radius of each other."""
         gaps = [
@@ -60,12 +53,8 @@ class _Grid:
         return self.is_within(*gaps)
 
 
-def _box(left: Column, right: Column, bottom: Column, top: Column) -> Column:
-    return F.struct(left.alias("left"), right.alias("right"), bottom.alias("bottom"), top.alias("top"))
-
-
-def _point_box(x: Column, y: Column) -> Column:
-    return _box(x, x, y, y)
+def _box(*sides: Column) -> Column:
+    return F.struct(*[side.alias(name) for side, name in zip(sides, _BOX_SIDES)])
 
 
 def density_clusters(spots: DataFrame, radius: int, min_points: int) -> DataFrame:
@@ -105,14 +94,21 @@ def density_clusters(spots: DataFrame, radius: int, min_points: int) -> DataFram
 def _with_neighbours(thin: DataFrame, others: DataFrame, column: str, grid: _Grid) -> DataFrame:
     """Spots of thin cells, once per neighbour among `others`, with that neighbour's `column`.
 
-    A thin cell has fewer than `min_points` spots, which bounds how often each other spot is met.
+    The two meet in blocks of twice the radius, of which a spot reaches four. A thin cell has fewer
+    than `min_points` spots, which bounds how often each other spot is met.
     """
-    candidates = others.select(*_CELL, "x", "y", column).toDF(
-        "visit_x", "visit_y", "other_x", "other_y", "of_neighbour"
+
+    def block(position: Column) -> Column:
+        return F.floor(position / (2 * grid.radius))
+
+    for axis in "xy":
+        reached = [block(F.col(axis) + step) for step in (-grid.radius, grid.radius)]
+        thin = thin.withColumn(f"block_{axis}", F.explode(F.array(*reached)))
+    candidates = others.select(block(F.col("x")), block(F.col("y")), "x", "y", column).toDF(
+        "block_x", "block_y", "other_x", "other_y", "of_neighbour"
     )
     return (
-        grid.visiting(thin, grid.steps(), _point_box(F.col("x"), F.col("y")))
-        .join(candidates, ["visit_x", "visit_y"])
+        thin.join(candidates, ["block_x", "block_y"])
         .where(grid.is_within(F.col("x") - F.col("other_x"), F.col("y") - F.col("other_y")))
         .select(*_SPOT, "of_neighbour")
     )
@@ -121,18 +117,21 @@ def _with_neighbours(thin: DataFrame, others: DataFrame, column: str, grid: _Gri
 def _cell_clusters(core: DataFrame, grid: _Grid) -> DataFrame:
     """The `cluster` of every cell that has core spots."""
     cells = checkpoint(_outlines(core))
-    visited = cells.toDF("visit_x", "visit_y", "to_node", "other_box", "other_outline")
+    visitors = cells.withColumn("step", F.explode(F.lit(grid.steps()))).withColumns(
+        {"to_x": F.col("cell_x") + F.col("step")[0], "to_y": F.col("cell_y") + F.col("step")[1]}
+    )
+    visited = cells.toDF("to_x", "to_y", "to_node", "other_box", "other_outline")
 
     def reaches_other(point: Column) -> Column:
-        return grid.are_near(_point_box(point["x"], point["y"]), F.col("other_box")) & F.exists(
-            "other_outline", lambda other: grid.is_within(point["x"] - other["x"], point["y"] - other["y"])
+        x, y = point["x"], point["y"]
+        return grid.are_near(_box(x, x, y, y), F.col("other_box")) & F.exists(
+            "other_outline", lambda other: grid.is_within(x - other["x"], y - other["y"])
         )
 
     edges = (
-        grid.visiting(cells, [step for step in grid.steps() if step > (0, 0)], F.col("box"))
-        .join(visited, ["visit_x", "visit_y"])
-        .where(F.exists("outline", reaches_other))
-        .select("node", *_CELL, "to_node", "visit_x", "visit_y")
+        visitors.join(visited, ["to_x", "to_y"])
+        .where(grid.are_near(F.col("box"), F.col("other_box")) & F.exists("outline", reaches_other))
+        .select("node", *_CELL, "to_node", "to_x", "to_y")
         .toDF("from_node", "from_x", "from_y", "to_node", "to_x", "to_y")
     )
     return cells.join(grid_components(edges), "node", "left").select(

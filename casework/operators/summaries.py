@@ -13,7 +13,9 @@ def top(counts: DataFrame, limit: int, *order: Column | str) -> DataFrame:
     return counts.orderBy(*order).limit(limit)
 
 
-def ranked_top(counts: DataFrame, limit: int, *order: Column | str, into: str = "rank") -> DataFrame:
+def ranked_top(
+    counts: DataFrame, limit: int, *order: Column | str, into: str = "rank"
+) -> DataFrame:
     """`top` with each row's position from 1. The window sees only the rows that are kept."""
     position = F.row_number().over(Window.orderBy(*order))
     return top(counts, limit, *order).withColumn(into, position)
