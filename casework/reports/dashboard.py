@@ -32,6 +32,7 @@ from casework.reports.courts import (
 )
 from casework.reports.prisons import is_imprisoned
 from casework.reports.selection import EVERYTHING, Selection
+from casework.reports.trends import monthly_counts
 from casework.sources.storage import checkpoint
 from casework.warehouse.cases import WEIGHT, Cases, case_count, case_mean
 
@@ -55,9 +56,10 @@ def filter_options(cases: Cases) -> DataFrame:
         )
 
     on_dashboard = F.isnotnull("crime_type") & F.isnotnull("city") & F.isnotnull("country")
+    month = F.trunc("crime_date", "month").alias("month")
     seen = (
         cases.weighted("crime_date", "crime_type", "city", "country")
-        .select(F.trunc("crime_date", "month").alias("month"), "crime_type", on_dashboard.alias("shown"))
+        .select(month, "crime_type", on_dashboard.alias("shown"))
         .distinct()
     )
     of_cases = F.array(
@@ -189,8 +191,13 @@ def corrections_kpis(cases: Cases, selection: Selection = EVERYTHING) -> DataFra
     return side_by_side(totals, rates, reasons)
 
 
+def monthly_trend(cases: Cases, selection: Selection = EVERYTHING) -> DataFrame:
+    """Cases per month of the selection's date role."""
+    return monthly_counts(selection.of(cases), selection.date_role)
+
+
 def filtered_trend(cases: Cases, selections: Mapping[str, Selection]) -> DataFrame:
-    """Cases per month of each named selection's date role, for all selections in one pass."""
+    """The `monthly_trend` of several named selections, in one pass over the cases."""
     conditions = {name: selection.conditions() for name, selection in selections.items()}
     attributes = sorted({attribute for each in conditions.values() for attribute in each})
 
@@ -255,7 +262,8 @@ def top_courts_by_year(
     return (
         tally.where(F.isnotnull("year"))
         .join(busiest, "court_name")
-        .select("court_name", "year", "court_rank", "court_cases", F.col(WEIGHT).alias("case_count"))
+        .withColumnRenamed(WEIGHT, "case_count")
+        .select("court_name", "year", "court_rank", "court_cases", "case_count")
     )
 
 

@@ -1,12 +1,13 @@
 """What the reports return, stated in plain DuckDB SQL. The tests compare the two."""
 
-from casework.warehouse.duckdb_sql import DEFENDANTS, JUDGES, MEASURED_CASES, VICTIMS
+from casework.warehouse.duckdb_sql import CASES, DEFENDANTS, JUDGES, MEASURED_CASES, VICTIMS
 
 
 def rounded_sql(numerator: str, denominator: str, digits: int = 2) -> str:
-    """A quotient of whole numbers, rounded with halves away from zero in whole-number arithmetic."""
+    """A quotient of whole numbers, with halves rounded away from zero in exact arithmetic."""
     top, bottom, scale = f"({numerator})", f"nullif({denominator}, 0)", 10**digits
-    return f"(sign{top} * ((2 * {scale} * abs{top} + {bottom}) // (2 * {bottom})))::DOUBLE / {scale}"
+    units = f"(2 * {scale} * abs{top} + {bottom}) // (2 * {bottom})"
+    return f"(sign{top} * ({units}))::DOUBLE / {scale}"
 
 
 def mean_sql(value: str, digits: int = 2) -> str:
@@ -67,7 +68,8 @@ FROM facts
 
 OVERVIEW_KPIS = f"""{_WITH},
 months AS (
-    SELECT year, month, count(*) AS n FROM shown GROUP BY ALL ORDER BY year DESC, month DESC OFFSET 1
+    SELECT year, month, count(*) AS n FROM shown
+    GROUP BY ALL ORDER BY year DESC, month DESC OFFSET 1
 ),
 peak AS (SELECT * FROM months ORDER BY n DESC, year, month LIMIT 1),
 types AS (SELECT crime_type, count(*) AS n, {_SHARE} AS share FROM shown GROUP BY crime_type),
@@ -208,7 +210,8 @@ UNION ALL SELECT 'year', year, NULL, NULL, NULL, NULL, count(*) FROM dated GROUP
 """
 
 CASES_BY_WEEKDAY = f"""{_WITH}
-SELECT dayname(crime_date) AS day_name, isodow(crime_date)::INT AS day_order, count(*) AS crime_count
+SELECT dayname(crime_date) AS day_name, isodow(crime_date)::INT AS day_order,
+       count(*) AS crime_count
 FROM facts WHERE crime_date IS NOT NULL GROUP BY ALL
 """
 
@@ -355,5 +358,42 @@ aged AS (
 )
 SELECT crime_type, 'Victim' AS role, {mean_sql("victim_age", 1)} AS avg_age
 FROM aged GROUP BY crime_type
-UNION ALL SELECT crime_type, 'Defendant', {mean_sql("defendant_age", 1)} FROM aged GROUP BY crime_type
+UNION ALL
+SELECT crime_type, 'Defendant', {mean_sql("defendant_age", 1)} FROM aged GROUP BY crime_type
+"""
+
+SENTENCE_LENGTH_BY_TYPE = f"""
+WITH sentences AS (
+    SELECT coalesce(p.crime_type, c.crime_type) AS crime_type,
+           try_cast(sentence_duration::BIGINT * CASE
+               WHEN lower(trim(sentence_unit, ' ')) IN ('year', 'years') THEN 12
+               WHEN lower(trim(sentence_unit, ' ')) IN ('month', 'months') THEN 1
+           END AS INT) AS months,
+           if(release_date >= imprisonment_start_date, release_date - imprisonment_start_date, NULL)
+               AS days
+    FROM police_records p
+    JOIN court_records c ON crime_id = linked_crime_id
+    LEFT JOIN corrections_records ON linked_case_id = case_id
+)
+SELECT crime_type, count(*) AS sentenced_cases, {mean_sql("months")} AS avg_sentence_months,
+       count(days) AS ended_cases,
+       100 * sum(days) / (30.4375 * sum(months) FILTER (days IS NOT NULL)) AS served_pct
+FROM sentences WHERE crime_type IS NOT NULL AND months > 0 GROUP BY crime_type
+"""
+
+PRISON_POPULATION = f"""
+WITH {CASES},
+stays AS (
+    SELECT last_day(imprisonment_start_date) AS first_month, last_day(release_date) AS last_month
+    FROM cases
+    WHERE imprisonment_start_date <= coalesce(release_date, imprisonment_start_date)
+),
+months AS (SELECT DISTINCT unnest([first_month, last_month]) AS month_end FROM stays)
+SELECT year(month_end)::INT AS year, month(month_end)::INT AS month,
+       (SELECT count(*) FROM stays WHERE first_month = month_end) AS admissions,
+       (SELECT count(*) FROM stays WHERE last_month = month_end) AS releases,
+       (SELECT count(*) FROM stays
+        WHERE first_month <= month_end AND (last_month > month_end OR last_month IS NULL))
+           AS held_cases
+FROM months WHERE month_end IS NOT NULL
 """

@@ -177,6 +177,16 @@ def time_served_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return prisons.time_served_by_type(linked_cases(spark, folder))
 
 
+def sentence_length_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean sentence in months per crime type, and the share of it that is served."""
+    return prisons.sentence_length_by_type(linked_cases(spark, folder))
+
+
+def prison_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions, releases and cases held, month by month."""
+    return prisons.prison_population(linked_cases(spark, folder))
+
+
 def release_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Released cases per reason."""
     return prisons.release_reason_counts(linked_cases(spark, folder))

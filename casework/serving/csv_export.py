@@ -16,7 +16,9 @@ from casework.warehouse.layout import TABLES
 
 log = logging.getLogger(__name__)
 
-_AUDIT_SCHEMA = "table_name string, row_count long, column_count int, null_cells long, true_flags long"
+_AUDIT_SCHEMA = """
+    table_name string, row_count long, column_count int, null_cells long, true_flags long
+"""
 
 
 @dataclass(frozen=True)
