@@ -48,11 +48,12 @@ class Method:
     model_class: type[Model]
 
 
+# The block solver gains nothing on two features, and fails if there is only one place.
 KMEANS = Method(
     "KMeans",
     "kmeans",
     "kmeans_cluster",
-    lambda k: [KMeans(k=k, seed=SEED)],
+    lambda k: [KMeans(k=k, seed=SEED, solver="row")],
     KMeansModel,
 )
 BISECTING = Method(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,13 +118,12 @@ def shared_national_ids(police: DataFrame, court: DataFrame) -> DataFrame:
     )
 
 
-def verify_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Read the warehouse back: rows, distinct keys and dangling fact keys of every table.
+def check_keys(spark: SparkSession, star: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, distinct keys and dangling fact keys of every table of a written warehouse.
 
     Own keys and the fact table's keys into each table meet in one aggregation, so the fact table
     is scanned instead of being joined fifteen times.
     """
-    star = read_star(spark, warehouse)
     own_keys = {layout.FACT: layout.FACT_KEY} | {each.name: each.key for each in layout.DIMENSIONS}
     present = [(layout.TABLES.index(name),) for name in star]
     mentions = [small_table(spark, present, "table int, key long, own boolean")]
@@ -148,10 +149,12 @@ def verify_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def warehouse_faults(spark: SparkSession, warehouse: str) -> list[str]:
-    """What `verify_warehouse` finds wrong, in words; nothing for a sound warehouse."""
-    checks = {row.table_name: row for row in verify_warehouse(spark, warehouse).collect()}
-    faults = [f"{name} is missing" for name in layout.TABLES if name not in checks]
-    for name, check in checks.items():
+    """The missing tables and what `check_keys` finds wrong, in words; nothing if all is sound."""
+    star = read_star(spark, warehouse)
+    checks = {row.table_name: row for row in check_keys(spark, star).collect()}
+    faults = [f"{name} is missing" for name in layout.TABLES if name not in star]
+    for name in star:
+        check = checks[name]
         if check.distinct_keys != check.row_count:
             faults.append(f"{name} has {check.row_count} rows but {check.distinct_keys} keys")
         if check.dangling_keys:

@@ -33,7 +33,7 @@ def fact_crime_case(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write all thirteen tables, read them back and check their keys."""
-    return audits.verify_warehouse(spark, scratch_warehouse(spark, folder))
+    return audits.check_keys(spark, star.read_star(spark, scratch_warehouse(spark, folder)))
 
 
 def warehouse_catalogue(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
+from collections.abc import Callable, Mapping
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -68,3 +70,15 @@ def _is_close(first, second) -> bool:
     if isinstance(first, float) and isinstance(second, float):
         return math.isclose(first, second, rel_tol=1e-9, abs_tol=1e-9)
     return first == second
+
+
+def query_cases(statements: Mapping[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test once for each `query` and the `sql` that states its result."""
+    names = [query.__name__ for query in statements]
+    return pytest.mark.parametrize(("query", "sql"), list(statements.items()), ids=names)
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as sorted tuples, nulls first."""
+    rows = (result.select(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
