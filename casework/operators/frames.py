@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -40,14 +40,13 @@ def booleans_as_integers(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is evaluated once per row.
 
     A later filter on a plain projection is pushed below it with a copy of the expression for
     every mention, which would parse a message dozens of times. Filters stay above a generator.
     """
-    computed = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(computed)))
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
 def stored_bytes(rows: DataFrame) -> int:

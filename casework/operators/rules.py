@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions.numbers import percent
+from casework.operators.frames import with_column_once
 
 ISSUE_COUNT = "blocking_issue_count"
 
@@ -17,7 +18,8 @@ ISSUE_COUNT = "blocking_issue_count"
 def apply_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add a flag of 1 or 0 per rule, and their sum. A condition that is null is no breach."""
     flags = {name: F.when(breach, 1).otherwise(0) for name, breach in rules.items()}
-    return rows.withColumns(flags).withColumn(ISSUE_COUNT, reduce(operator.add, map(F.col, rules)))
+    issue_count = reduce(operator.add, map(F.col, rules))
+    return with_column_once(rows.withColumns(flags), ISSUE_COUNT, issue_count)
 
 
 def passes_rules() -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -81,6 +82,10 @@ class Link:
     parent: Feed
     same_person: str | None = None
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.column, self.same_person) if self.same_person else (self.column,)
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -99,6 +104,20 @@ class Feed:
     def name(self) -> str:
         return self.records.sender
 
+    @cached_property
+    def rule_names(self) -> tuple[str, ...]:
+        return tuple(self.rules())
+
+    @cached_property
+    def record_columns(self) -> tuple[str, ...]:
+        """The columns of an accepted row."""
+        return (self.key, "line_id", *[name for name in self.cleaning() if name != self.key])
+
+    @property
+    def id_columns(self) -> tuple[str, ...]:
+        """The columns of a record by which later lines are checked against it."""
+        return (self.key, f"{self.person}_national_id", "ingested_at")
+
 
 def _texts(source: str, *names: str, prefix: str = "") -> dict[str, Column]:
     """Text fields of one JSON object, tidied, under their own names."""

@@ -14,7 +14,7 @@ from casework.functions.dates import parse_instant, utc_date
 from casework.functions.identity import canonical_national_id
 from casework.functions.json_text import parse_json_object
 from casework.functions.text import is_listed, tidy
-from casework.operators.frames import with_columns_once
+from casework.operators.frames import with_column_once
 from casework.operators.rules import ISSUE_COUNT, apply_rules, passes_rules, summarise_rules
 from casework.streaming.feeds import Feed
 
@@ -23,12 +23,12 @@ LATE_AFTER_DAYS = 7
 
 def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     """Add `message`: the payload as a struct, or null if it is not exactly one JSON object."""
-    return with_columns_once(lines, {"message": parse_json_object("payload", schema)})
+    return with_column_once(lines, "message", parse_json_object("payload", schema))
 
 
 def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Every line with its `message`, cleaned columns and rule flags. Unreadable ones stay too."""
-    cleaned = with_columns_once(parse_lines(lines, feed.schema), feed.cleaning())
+    cleaned = parse_lines(lines, feed.schema).withColumns(feed.cleaning())
     return apply_rules(cleaned, feed.rules())
 
 
@@ -48,14 +48,14 @@ def rule_flags(lines: DataFrame, feed: Feed) -> DataFrame:
         "line_id",
         feed.key,
         F.coalesce("event_date", utc_date("ingested_at")).alias("event_date"),
-        *feed.rules(),
+        *feed.rule_names,
         ISSUE_COUNT,
     )
 
 
 def rule_summary(lines: DataFrame, feed: Feed) -> DataFrame:
     """How many readable lines fail each rule."""
-    return summarise_rules(readable(check_lines(lines, feed)), list(feed.rules()))
+    return summarise_rules(readable(check_lines(lines, feed)), feed.rule_names)
 
 
 def national_ids(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -17,7 +17,7 @@ from casework.sources.versions import VersionedTable
 from casework.streaming import quality
 from casework.streaming.feeds import CORRECTIONS, COURT, FEEDS, POLICE, Feed
 from casework.streaming.ingest import BronzeLanding, ingest_waiting
-from casework.streaming.lake import AUDIT, BRONZE, GOLD, QUARANTINE, Lake, Layer, record_columns
+from casework.streaming.lake import AUDIT, BRONZE, GOLD, QUARANTINE, Lake, Layer
 from casework.streaming.late_parents import WaitingRoom
 from casework.streaming.live_counts import LiveCounts
 from casework.streaming.upsert import merge_court_lines
@@ -91,7 +91,7 @@ def _gold_rows(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     checkpoints = f"{lake.root}/checkpoints"
     ingest_waiting(folder, lake, checkpoints, FEEDS[: FEEDS.index(feed)], layers=())
     ingest_waiting(folder, lake, checkpoints, [feed])
-    return lake.read(GOLD, feed).select(*record_columns(feed))
+    return lake.read(GOLD, feed).select(*feed.record_columns)
 
 
 def police_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,7 +75,7 @@ BREACHES = {
 @pytest.mark.parametrize("feed", BREACHES, ids=lambda feed: feed.name)
 def test_each_rule_catches_its_own_breach(spark, feed):
     breaches = BREACHES[feed]
-    assert set(feed.rules()) <= set(breaches)
+    assert set(feed.rule_names) <= set(breaches)
     flags = rule_flags(small_table(spark, lines(0, breaches.values()), LINE_SCHEMA), feed)
-    found = flags.select("line_id", broken_rules(list(feed.rules())))
+    found = flags.select("line_id", broken_rules(feed.rule_names))
     assert rows_of(found) == list(enumerate(breaches))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casework.operators import frames, skew
+from casework.operators import frames, silhouette, skew
 from casework.operators.density import density_clusters
 from casework.operators.keys import hashed_key
 from casework.operators.numbering import number_list, number_rows
@@ -118,9 +118,9 @@ def test_an_empty_table_of_figures_gives_nulls(spark):
     assert rows_of(figures) == [(1, None)]
 
 
-@pytest.mark.parametrize("limit", [800, frames.SMALL_TABLE_BYTES], ids=["in blocks", "at once"])
+@pytest.mark.parametrize("limit", [2, silhouette.SUMMARIES_PER_PASS], ids=["in passes", "at once"])
 def test_silhouette_equals_its_definition(spark, monkeypatch, limit):
-    monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", limit)
+    monkeypatch.setattr(silhouette, "SUMMARIES_PER_PASS", limit)
     chance = np.random.default_rng(1)
     points = 1e6 + chance.normal(size=(60, 2))
     weights = np.append(chance.integers(1, 4, 59), 1)
