@@ -18,7 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end before the optimizing compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("casework-tests", "local[*]", settings)
