@@ -12,8 +12,8 @@ from casework.cli.options import FAILURE, SUCCESS, add_command, add_stream_optio
 from casework.sources.tables import read_parquet
 from casework.sources.versions import VersionedTable
 from casework.streaming import quality
-from casework.streaming.feeds import COURT, FEEDS_BY_NAME
-from casework.streaming.ingest import start_ingest
+from casework.streaming.feeds import COURT, FEEDS, FEEDS_BY_NAME
+from casework.streaming.ingest import readmit_orphans, start_ingest
 from casework.streaming.lake import Lake
 from casework.streaming.late_parents import WaitingRoom
 from casework.streaming.live_counts import LiveCounts
@@ -42,6 +42,7 @@ def add_commands(commands) -> None:
     parser.add_argument("feed", choices=FEEDS_BY_NAME)
     add_stream_options(parser)
 
+    add_command(commands, "readmit", readmit, ["lake"], ["stored"])
     locations = ["feeds", "state", "checkpoint"]
     add_stream_options(add_command(commands, "hold-cases", hold_cases, locations, ["stored"]))
     locations = ["source", "state", "checkpoint"]
@@ -71,6 +72,14 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     ).awaitTermination()
 
 
+def readmit(spark: SparkSession, options: Namespace) -> None:
+    """While the ingests are stopped, add the quarantined orphans whose parent has come."""
+    lake = Lake(spark, options.lake, options.stored)
+    for feed in FEEDS:
+        if feed.link:
+            readmit_orphans(feed, lake)
+
+
 def hold_cases(spark: SparkSession, options: Namespace) -> None:
     """Hold court lines until their crime is known; STATE/admitted is a feed of those let in."""
     room = WaitingRoom(spark, options.state, options.stored)

@@ -161,9 +161,19 @@ CORRECTIONS_RECORDS = RecordTable(
 )
 
 
+@dataclass(frozen=True)
+class HotIds:
+    """The ids that link the tables and have too many rows in one of them for a single task."""
+
+    crimes_in_police: HotKeys
+    crimes_in_court: HotKeys
+    cases_in_court: HotKeys
+    cases_in_corrections: HotKeys
+
+
 @dataclass(frozen=True, eq=False)
 class Records:
-    """The three conformed tables, and the ids in them that are too frequent for one task."""
+    """The three conformed tables. Their hot ids are looked for once, when a join first asks."""
 
     police: DataFrame
     court: DataFrame
@@ -187,18 +197,14 @@ class Records:
         return self.police.sparkSession
 
     @cached_property
-    def hot_in_police(self) -> dict[str, HotKeys]:
-        return find_hot_keys(self.police, "crime_id", "victim_national_id")
-
-    @cached_property
-    def hot_in_court(self) -> dict[str, HotKeys]:
-        return find_hot_keys(
-            self.court, "case_id", "linked_crime_id", "defendant_national_id", "judge_id"
-        )
-
-    @cached_property
-    def hot_in_corrections(self) -> dict[str, HotKeys]:
-        return find_hot_keys(self.corrections, "linked_case_id")
+    def hot(self) -> HotIds:
+        probes = [
+            (self.police, "crime_id"),
+            (self.court, "linked_crime_id", "case_id"),
+            (self.corrections, "linked_case_id"),
+        ]
+        found = concurrently(self.spark, lambda probe: find_hot_keys(*probe), probes)
+        return HotIds(*[keys for of_table in found for keys in of_table.values()])
 
 
 def read_records(spark: SparkSession, stored: str | None, gold: str | None = None) -> Records:

@@ -20,7 +20,7 @@ def broken_links(records: Records) -> DataFrame:
 
     One row per problem, own id and linked id. A case's defendant is that of its earliest row.
     """
-    crimes = records.police.select(F.col("crime_id").alias("linked_crime_id")).distinct()
+    crimes = records.police.select(F.col("crime_id").alias("linked_crime_id")).dropna().distinct()
     links = records.court.select("case_id", "linked_crime_id")
     unprosecuted = crimes.join(links.drop("case_id").distinct(), "linked_crime_id", "left_anti")
     without_crime = salted_join(
@@ -28,7 +28,7 @@ def broken_links(records: Records) -> DataFrame:
         crimes.withColumn("found", F.lit(True)),
         "linked_crime_id",
         "left",
-        hot_left=records.hot_in_court["linked_crime_id"],
+        hot_left=records.hot.crimes_in_court,
     ).where(F.isnull("found"))
 
     defendants = records.court.groupBy(F.col("case_id").alias("linked_case_id")).agg(
@@ -41,7 +41,7 @@ def broken_links(records: Records) -> DataFrame:
         defendants,
         "linked_case_id",
         "left",
-        hot_left=records.hot_in_corrections["linked_case_id"],
+        hot_left=records.hot.cases_in_corrections,
     ).where(~F.coalesce(same_person, F.lit(False)))
     stay_problem = F.when(F.isnull("found"), "record_without_case").otherwise("defendant_mismatch")
 
@@ -70,7 +70,7 @@ def spine_fanout(records: Records) -> DataFrame:
         F.count("*").alias("copies")
     )
     trials = (
-        salted_join(hearings, stays, "case_id", "left", hot_left=records.hot_in_court["case_id"])
+        salted_join(hearings, stays, "case_id", "left", hot_left=records.hot.cases_in_court)
         .fillna(1, ["stay_rows", "stay_ids"])
         .groupBy("crime_id")
         .agg(

@@ -51,7 +51,7 @@ def prosecuted_crimes(records: Records, *columns: str) -> DataFrame:
         "crime_id",
         records.court,
         "linked_crime_id",
-        hot=records.hot_in_police["crime_id"],
+        hot=records.hot.crimes_in_police,
     )
 
 
@@ -102,7 +102,7 @@ def resolve_defendants(records: Records, age_on: str = "crime_date") -> DataFram
         "defendant_date_of_birth",
         "defendant_age",
     )
-    hot_crimes = records.hot_in_court["linked_crime_id"]
+    hot_crimes = records.hot.crimes_in_court
     in_court = (
         salted_join(hearings, crime_dates, "linked_crime_id", hot_left=hot_crimes)
         .groupBy("defendant_national_id")

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from casework.functions.dates import duration_in_months
 from casework.operators.frames import is_small
-from casework.operators.skew import HotKeys, having_hot_key, salted_join, total_pieces
+from casework.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    having_hot_key,
+    salted_join,
+    total_pieces,
+)
 from casework.sources.records import Records
 from casework.warehouse.cases import WEIGHT, Cases
 from casework.warehouse.people import (
@@ -139,11 +145,10 @@ class LinkedCases(Cases):
 
     def _may_fan_out(self) -> bool:
         """Merging doubles the shuffles, so large tables skip it unless one of their ids is hot."""
-        records = self.records
+        records, hot = self.records, self.records.hot
         if is_small(records.police) or is_small(records.court):
             return True
-        hot_in_court = [records.hot_in_court[name] for name in ("case_id", "linked_crime_id")]
-        return any([records.hot_in_police["crime_id"], *hot_in_court])
+        return any((hot.crimes_in_police, hot.crimes_in_court, hot.cases_in_court))
 
     def _wanted(self, attributes: Collection[str]) -> set[str]:
         """The attributes to carry through the joins: those asked for and those tested after."""
@@ -160,7 +165,7 @@ class LinkedCases(Cases):
             *[F.col(name).alias(f"_police_{name}") for name in SHARED_ATTRIBUTES if name in wanted],
             *_pick(POLICE_ATTRIBUTES, derived, wanted | _ids_for(wanted, _VICTIM)),
         )
-        return self._with_person(rows, _VICTIM, self.records.hot_in_police, wanted)
+        return self._with_person(rows, _VICTIM, self.records.police, wanted)
 
     def _court(self, wanted: set[str]) -> DataFrame:
         derived = {"is_missing_verdict_flag": F.isnull("verdict_date")}
@@ -176,7 +181,7 @@ class LinkedCases(Cases):
             ),
         )
         for person in (_JUDGE, _DEFENDANT):
-            rows = self._with_person(rows, person, self.records.hot_in_court, wanted)
+            rows = self._with_person(rows, person, self.records.court, wanted)
         return rows
 
     def _prison(self, wanted: set[str]) -> DataFrame:
@@ -200,23 +205,24 @@ class LinkedCases(Cases):
         return rows
 
     def _with_person(
-        self, rows: DataFrame, person: _Person, hot: Mapping[str, HotKeys], wanted: set[str]
+        self, rows: DataFrame, person: _Person, table: DataFrame, wanted: set[str]
     ) -> DataFrame:
         attributes = [name for name in person.attributes if name in wanted]
         if not attributes:
             return rows
         key = person.id_column
         people = person.resolve(self.records).select(key, *attributes)
-        rows = salted_join(rows, people, key, "left", hot_left=hot[key])
+        rows = salted_join(rows, people, key, "left", hot_left=find_hot_keys(table, key)[key])
         return rows if key in wanted else rows.drop(key)
 
     def _with_stays(self, court: DataFrame, stays: DataFrame) -> DataFrame:
-        hot_in_court = self.records.hot_in_court["case_id"]
-        hot_in_prison = self.records.hot_in_corrections["linked_case_id"]
-        return salted_join(court, stays, "case_id", "left", hot_in_court, hot_in_prison)
+        hot = self.records.hot
+        return salted_join(
+            court, stays, "case_id", "left", hot.cases_in_court, hot.cases_in_corrections
+        )
 
     def _with_crimes(self, trials: DataFrame, crimes: DataFrame, wanted: set[str]) -> DataFrame:
-        hot_in_police = self.records.hot_in_police["crime_id"]
+        hot_in_police = self.records.hot.crimes_in_police
         cases = salted_join(crimes, trials, "crime_id", "inner", hot_in_police, self._hot_crimes())
         settled = {name: F.coalesce(f"_police_{name}", name) for name in SHARED_ATTRIBUTES}
         settled |= {name: F.coalesce(name, F.lit(False)) for name in _FALSE_WITHOUT_PRISON}
@@ -228,8 +234,8 @@ class LinkedCases(Cases):
     def _hot_crimes(self) -> HotKeys:
         """Crimes with very many court rows, or with a case that has very many prison records."""
         records = self.records
-        hot = records.hot_in_court["linked_crime_id"]
-        hot_cases = records.hot_in_corrections["linked_case_id"]
+        hot = records.hot.crimes_in_court
+        hot_cases = records.hot.cases_in_corrections
         if not hot_cases:
             return hot
         heaviest = (

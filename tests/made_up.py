@@ -41,8 +41,8 @@ def write_tables(folder: Path, with_samples: bool = False, **tables: Sequence[di
 def lines(batch_id: int, payloads: Iterable[str | None]) -> list[dict]:
     """The lines of one delivery batch."""
     return [
-        {"line_id": batch_id * 10**9 + at, "batch_id": batch_id, "arrived_at": LATER, "payload": text}
-        for at, text in enumerate(payloads)
+        {"line_id": line_id, "batch_id": batch_id, "arrived_at": LATER, "payload": payload}
+        for line_id, payload in enumerate(payloads, start=batch_id * 10**9)
     ]
 
 

@@ -18,6 +18,7 @@ from tests.made_up import (
     case_id,
     corrections_message,
     court_message,
+    crime,
     deliver,
     incident,
     land,
@@ -77,6 +78,18 @@ def test_held_cases_reach_gold_once_their_crime_has(run, written, tmp_path):
     assert rows_of(written("lake/gold/court"), "case_id") == [(case_id(1),)]
 
 
+def test_orphans_are_readmitted_once_when_their_parent_has_come(run, written, tmp_path):
+    messages = {"corrections": corrections_message, "court": court_message}
+    for feed, message in messages.items():
+        source = deliver(tmp_path, feed, 1, [message(1), message(1), message(2)])
+        assert run(f"ingest {feed} --source {source} --lake @/lake --checkpoint @/{feed}") == 0
+    write_tables(tmp_path, police_records=[crime(1)])
+    for _ in range(2):
+        assert run("readmit --lake @/lake --stored @") == 0
+    assert rows_of(written("lake/gold/court"), "case_id") == [(case_id(1),)]
+    assert rows_of(written("lake/gold/corrections"), "linked_case_id") == [(case_id(1),)]
+
+
 def test_commands_on_one_feed(run, written, tmp_path):
     police = deliver(tmp_path, "police", 1, [police_message(1), police_message(2, crime_type="X")])
     court = deliver(tmp_path, "court", 1, [court_message(1)])

@@ -79,7 +79,7 @@ def test_the_sweep_selects_by_silhouette_and_cases_go_to_the_nearest_centre(spar
 
     cases = queries.case_cluster_assignments(spark, odd_tables).collect()
     points, labels = (np.array([row[name] for row in cases]) for name in ("features", "cluster_id"))
-    centres = np.array([centre for _, centre in sorted({(r.cluster_id, tuple(r.centre)) for r in cases})])
+    centres = np.unique([[row.cluster_id, *row.centre] for row in cases], axis=0)[:, 1:]
     distances = brute_force.squared_distances(points, centres)
     assert {row.k for row in cases} == {best.k} == {len(centres)}
     assert (distances.argmin(axis=1) == labels).all()
@@ -104,7 +104,9 @@ def test_scaling_changes_the_points_but_not_the_cases(spark, warehouse):
 def test_a_cluster_is_described_by_its_commonest_values(spark):
     rows = [(0, "Theft", None, 20.0, 30.0)] * 2 + [(0, "Fraud", "Ashby", 50.0, 0.0)]
     rows += [(1, "Theft", None, 10.0, 10.0), (1, "Fraud", "Brill", 20.0, 10.0)]
-    schema = "cluster_id int, crime_type string, city string, victim_age double, defendant_age double"
+    schema = """
+        cluster_id int, crime_type string, city string, victim_age double, defendant_age double
+    """
     assert rows_of(profile_clusters(small_table(spark, rows, schema))) == [
         (0, 3, 60.0, "Theft", None, 30.0, 20.0),
         (1, 2, 40.0, "Fraud", "Brill", 15.0, 10.0),
@@ -118,15 +120,16 @@ def test_the_forest_beats_a_constant_guess_on_held_out_cases(spark, tables):
         FROM ({duckdb_sql.STRATIFIED_SPLIT}) WHERE split = 'test'
     """
     assert_same_rows(predictions.drop_columns("predicted_verdict"), run_sql(held_out, tables))
-    actual, predicted = (np.array(predictions[f"{side}_verdict"]) for side in ("actual", "predicted"))
+    actual = np.array(predictions["actual_verdict"])
+    predicted = np.array(predictions["predicted_verdict"])
     recalls = [(predicted[actual == verdict] == verdict).mean() for verdict in set(actual)]
     assert set(predicted) <= set(actual)
     assert np.mean(recalls) >= 1.2 / len(recalls)
 
 
 def test_prison_records_are_among_the_most_important_inputs(spark, tables):
-    ranked = rows_of(queries.verdict_feature_importance(spark, tables), "rank", "feature", "importance")
-    ranks, features, importances = zip(*ranked)
+    ranked = queries.verdict_feature_importance(spark, tables)
+    ranks, features, importances = zip(*rows_of(ranked, "rank", "feature", "importance"))
     assert ranks == tuple(range(1, 16)) and set(features) == set(FOREST_INPUTS)
     assert list(importances) == sorted(importances, reverse=True)
     assert sum(importances) == pytest.approx(1)

@@ -150,8 +150,8 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filters(spark, tables, c
     selected = Selection(countries=["Isenwall"]).of(linked_cases(spark, tables))
     geography.top_cities(selected).explain("formatted")
     plan = capsys.readouterr().out
-    scans = {frozenset(re.findall(r"(\w+):", scan)) for scan in re.findall("ReadSchema: (.*)", plan)}
-    assert scans == {
+    scans = re.findall("ReadSchema: (.*)", plan)
+    assert {frozenset(re.findall(r"(\w+):", scan)) for scan in scans} == {
         frozenset({"crime_id", "crime_type", "crime_date", "country", "city"}),
         frozenset({"case_id", "linked_crime_id", "crime_type"}),
         frozenset({"linked_case_id"}),

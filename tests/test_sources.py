@@ -19,7 +19,8 @@ from tests.odd_rows import AWKWARD_TEXT
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    texts = [None, "", " ", AWKWARD_TEXT, '"', '""', "\\", '\\"', "a\r\nb", "\r", "#", "\\N", "null"]
+    texts = [None, "", " ", AWKWARD_TEXT, '"', '""', "\\", '\\"', "a\r\nb", "\r"]
+    texts += ["#", "\\N", "null"]
     rows = small_table(spark, [(a, b) for a in texts for b in texts], "a string, b string")
     csv_files.write_csv(rows, str(tmp_path / "csv"))
     assert_same_rows(csv_files.read_written_csv(spark, str(tmp_path / "csv"), rows.schema), rows)
@@ -43,8 +44,8 @@ def test_a_topic_is_read_from_its_oldest_record(spark):
 def test_batch_and_payload_survive_the_form_of_kafka_records(spark):
     schema = "message_key string, payload string, batch_id long"
     sent = kafka.messages_as_records(small_table(spark, [("key", AWKWARD_TEXT, 7)], schema))
-    from_broker = {"partition": F.lit(1), "offset": F.lit(0).cast("long"), "timestamp": F.lit(STAMP)}
-    received = sent.withColumns({"value": F.col("value").cast("binary"), **from_broker})
+    placement = {"partition": F.lit(1), "offset": F.lit(0).cast("long"), "timestamp": F.lit(STAMP)}
+    received = sent.withColumns({"value": F.col("value").cast("binary"), **placement})
     assert rows_of(kafka.records_as_lines(received)) == [(1, 7, AWKWARD_TEXT)]
 
     unlabelled = received.withColumn("headers", F.slice("headers", 1, 0))

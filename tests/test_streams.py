@@ -185,7 +185,8 @@ def test_live_counts_take_late_reports_and_ignore_resent_ones(spark, tmp_path, c
 def test_merging_in_any_order_or_again_gives_the_same_cases(spark, tmp_path):
     amendments = lines(1, odd_rows.COURT_PAYLOADS + [court_message(109, verdict="Not Guilty")])
     folder = write_tables(tmp_path, court_feed=amendments, **STORED)
-    table, stored = VersionedTable(spark, str(tmp_path / "cases")), COURT.records.read(spark, folder)
+    table = VersionedTable(spark, str(tmp_path / "cases"))
+    stored = COURT.records.read(spark, folder)
     expected = run_sql(duckdb_sql.LATEST_CASES, folder).drop_columns("action")
 
     for part in (amendments[-1:], amendments[3:-1], amendments[:3]):

@@ -69,8 +69,8 @@ def test_a_rebuild_by_another_plan_replaces_all_tables_and_keeps_all_keys(
 ):
     rebuilt = str(shutil.copytree(warehouse, tmp_path / "rebuilt"))
     records = read_records(spark, odd_tables)
-    shuffled = [rows.repartition(3) for rows in (records.police, records.court, records.corrections)]
-    assert write_warehouse(Records.of(*shuffled), rebuilt)
+    sources = (records.police, records.court, records.corrections)
+    assert write_warehouse(Records.of(*[rows.repartition(3) for rows in sources]), rebuilt)
     first, second = read_star(spark, warehouse), read_star(spark, rebuilt)
     for name in layout.TABLES:
         assert_same_rows(second[name], first[name])
@@ -92,7 +92,7 @@ def test_a_huge_fan_out_is_counted_without_being_produced(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         police_records=[crime(1)] * 3_000,
-        court_records=[case(number % 1_500, linked_crime_id=crime_id(1)) for number in range(3_000)],
+        court_records=[case(at % 1_500, linked_crime_id=crime_id(1)) for at in range(3_000)],
         corrections_records=[stay(number, linked_case_id=case_id(1)) for number in range(3_000)],
     )
     weighted = queries.linked_cases(spark, folder).weighted("city", "verdict", "release_reason")
@@ -106,7 +106,8 @@ def test_a_defendants_age_can_be_taken_at_the_verdict(spark, tmp_path):
     born = crime(1)["crime_date"].replace(year=1990, month=4)
     hearing = case(1, defendant_date_of_birth=born, defendant_age=34)
     folder = write_tables(tmp_path, police_records=[crime(1)], court_records=[hearing])
-    records, columns = read_records(spark, folder), ("defendant_age", "defendant_is_age_corrected_flag")
+    records = read_records(spark, folder)
+    columns = ("defendant_age", "defendant_is_age_corrected_flag")
     assert rows_of(people.resolve_defendants(records), *columns) == [(33, True)]
     assert rows_of(people.resolve_defendants(records, "verdict_date"), *columns) == [(34, False)]
 
