@@ -11,15 +11,18 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is exactly one JSON object; false for null.
 
-    Spark's parsers stop after the first value and so accept an object followed by anything. Here
-    the text is made the first element of an array whose second element carries the text's hash.
-    The parser reaches that element in second place only if the text is one complete value.
+    Spark's parsers stop after the first value and so accept an object followed by anything. Inside
+    an array the text has to be exactly one element, unless it closes that array itself. Text with a
+    closing bracket must therefore also leave room for a second element.
     """
-    marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":"'), marker, F.lit('"}]'))
-    elements = F.from_json(wrapped, "array<struct<_end:string>>", _STANDARD_JSON)
-    ends_second = F.array_position(elements["_end"], marker) == 2
-    return F.coalesce(F.regexp_like(text, F.lit(r"\A\s*\{")) & ends_second, F.lit(False))
+
+    def elements(ending: str) -> Column:
+        wrapped = F.concat(F.lit("["), text, F.lit(ending))
+        return F.array_size(F.from_json(wrapped, "array<struct<>>", _STANDARD_JSON))
+
+    opens_object = F.startswith(text, F.lit("{")) | F.regexp_like(text, F.lit(r"\A\s+\{"))
+    stays_inside = ~F.contains(text, F.lit("]")) | (elements(",{}]") == 2)
+    return F.coalesce(opens_object & (elements("]") == 1) & stays_inside, F.lit(False))
 
 
 def parse_json_object(text: Column | str, schema: str) -> Column:

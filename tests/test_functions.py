@@ -1,6 +1,8 @@
 """Column functions, on hand-written values. The ids and the broken JSON are made up."""
 
 import datetime as dt
+import json
+import random
 from math import inf, nan
 
 import pytest
@@ -88,6 +90,25 @@ def test_only_exactly_one_json_object_is_readable(check):
     check(json_text.is_json_object, "raw string", expected)
 
 
+def test_randomly_damaged_messages_are_judged_as_a_strict_parser_judges_them(check):
+    chance = random.Random(4)
+    whole = '{"a": [1.5e3, {"b": "x\\"]"}, null], "c": {"d": true}, "e": "é"}'
+
+    def damaged():
+        start = chance.randrange(len(whole) + 1)
+        filling = "".join(chance.choices('{}[]",:\\ \t\n0-.e', k=chance.randrange(3)))
+        return whole[:start] + filling + whole[start + chance.choice([0, 1, 2, 99]) :]
+
+    def is_object(raw):
+        try:
+            return isinstance(json.loads(raw), dict)
+        except ValueError:
+            return False
+
+    texts = [damaged() for _ in range(5_000)]
+    check(json_text.is_json_object, "raw string", {raw: is_object(raw) for raw in texts})
+
+
 def test_a_mistyped_field_does_not_cost_the_others(check):
     expected = {
         '{"inner": {"n": "seven", "t": "kept"}, "t": 7}': ((None, "kept"), "7"),
