@@ -1,8 +1,8 @@
 """The audits of the exports, stated in plain DuckDB SQL. The tests compare them with Spark's."""
 
-from casework.warehouse.duckdb_sql import FACT_VALUES, TABLE_TOTALS
+from casework.warehouse.duckdb_sql import FACT_VALUES, TABLE_TOTALS, WRITTEN_TOTALS
 
-CSV_CONTROL_TOTALS = TABLE_TOTALS
+CSV_CONTROL_TOTALS = WRITTEN_TOTALS
 
 LOAD_AUDIT = f"""
 SELECT table_name, if(row_count > 0, 'loaded', 'skipped') AS status, row_count,

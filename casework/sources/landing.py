@@ -2,6 +2,8 @@
 
 ID is a number, or a UTC time such as 20260105T093000Z with any suffix after an underscore.
 Folders that Spark wrote, `batch_id=ID/feed=FEED/*.json`, are read as well.
+
+A file is read once, so it must appear whole: senders write it under another ending and rename it.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ def read_landing(
     """The landed files of one batch or of all, as a stream of `text` lines with their origin."""
     if not exists(spark, landing):
         raise FileNotFoundError(f"no landing area at {landing}")
-    batches = "batch_*" if batch is None else f"batch_{{{batch},id={batch}}}"
+    batches = "batch_*" if batch is None else f"batch_{{{batch},{batch}_*,id={batch}}}"
     file = F.col("_metadata.file_path")
     batch_digits = F.translate(F.regexp_extract(file, _FOLDERS, 1), "TZ", "")
     return (

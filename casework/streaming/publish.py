@@ -80,6 +80,10 @@ class Publisher:
     def published(self) -> DataFrame:
         """The messages of all feeds in a target folder."""
         tables = {feed: self._table(feed).read() for feed in FEEDS_BY_NAME}
-        parts = [rows.withColumn("feed", F.lit(feed)) for feed, rows in tables.items() if rows]
+        parts = [
+            rows.withColumn("feed", F.lit(feed))
+            for feed, rows in tables.items()
+            if rows is not None
+        ]
         messages = union_all([empty_table(self.spark, _PUBLISHED_SCHEMA), *parts])
         return messages.withColumnRenamed("payload", "message")

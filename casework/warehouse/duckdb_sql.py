@@ -204,9 +204,12 @@ FROM (VALUES ('dim_crime_type'), ('dim_court'), ('dim_sentence_type'), ('dim_ver
 LEFT JOIN ({VALUE_LISTS}) USING (dimension) GROUP BY dimension
 """
 
+# Without any case, no table is written.
+WRITTEN_TOTALS = f"SELECT * FROM ({TABLE_TOTALS}) WHERE EXISTS ({CASE_SPINE})"
+
 KEY_CHECK = f"""
 SELECT table_name, row_count, row_count AS distinct_keys, 0::BIGINT AS dangling_keys
-FROM ({TABLE_TOTALS})
+FROM ({WRITTEN_TOTALS})
 """
 
 BROKEN_LINKS = """

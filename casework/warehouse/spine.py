@@ -22,7 +22,7 @@ from casework.operators.skew import (
     total_pieces,
 )
 from casework.sources.records import Records
-from casework.warehouse.cases import WEIGHT, Cases
+from casework.warehouse.cases import WEIGHT, Cases, as_weighted
 from casework.warehouse.people import (
     prosecuted_crimes,
     resolve_defendants,
@@ -108,32 +108,19 @@ class LinkedCases(Cases):
     def weighted(self, *attributes: str) -> DataFrame:
         """Count the fan-out of the joins instead of producing it.
 
-        Rows that agree in their id and in the wanted attributes are merged before each join and
-        their weights multiplied after it. A crime with a million police rows and a million court
-        rows is thereby a handful of rows, not a trillion.
+        Rows that agree in their id and in the wanted attributes are merged before a join and their
+        weights multiplied after it. A crime with a million police rows and a million court rows is
+        thereby a handful of rows, not a trillion. Where one side is down to a row per id, the
+        other needs no merging.
         """
         wanted = self._wanted(attributes)
-        may_fan_out = self._may_fan_out()
-        one = F.lit(1).cast("long")
-
-        hearings = self._court(wanted).withColumn(WEIGHT, one)
-        stays = _merge_equal_rows(self._prison(wanted).withColumn("_stays", one), "_stays")
-        if stays.columns == ["case_id", "_stays"]:
-            stays = stays.where(F.col("_stays") > 1)
-        elif may_fan_out:
-            hearings = _merge_equal_rows(hearings, WEIGHT)
-        trials = (
-            self._with_stays(hearings, stays)
-            .withColumn(WEIGHT, F.col(WEIGHT) * F.coalesce("_stays", one))
-            .drop("_stays", *{"case_id"} - wanted)
-        )
-
-        crimes = self._police(wanted).withColumn("_reports", one)
-        if may_fan_out:
-            trials = _merge_equal_rows(trials, WEIGHT)
+        trials = self._weighted_trials(wanted)
+        crimes = as_weighted(self._police(wanted))
+        if self._may_fan_out():
+            trials = _merge_equal_rows(trials)
             if trials.columns != ["crime_id", WEIGHT]:
-                crimes = _merge_equal_rows(crimes, "_reports")
-        cases = self._with_crimes(trials, crimes, wanted)
+                crimes = _merge_equal_rows(crimes)
+        cases = self._with_crimes(trials, crimes.withColumnRenamed(WEIGHT, "_reports"), wanted)
         return cases.select(*attributes, (F.col(WEIGHT) * F.col("_reports")).alias(WEIGHT))
 
     def cities(self) -> DataFrame:
@@ -143,6 +130,17 @@ class LinkedCases(Cases):
     def judges(self) -> DataFrame:
         return resolve_judges(self.records.court)
 
+    def _weighted_trials(self, wanted: set[str]) -> DataFrame:
+        """The court rows with their prison records, weighted."""
+        hearings, stays = as_weighted(self._court(wanted)), as_weighted(self._prison(wanted))
+        if stays.columns == ["case_id", WEIGHT]:
+            stays = _merge_equal_rows(stays).where(F.col(WEIGHT) > 1)
+        elif self._may_fan_out():
+            hearings, stays = _merge_equal_rows(hearings), _merge_equal_rows(stays)
+        trials = self._with_stays(hearings, stays.withColumnRenamed(WEIGHT, "_stays"))
+        trials = trials.withColumn(WEIGHT, F.col(WEIGHT) * F.coalesce("_stays", F.lit(1)))
+        return trials.drop("_stays") if "case_id" in wanted else trials.drop("_stays", "case_id")
+
     def _may_fan_out(self) -> bool:
         """Merging doubles the shuffles, so large tables skip it unless one of their ids is hot."""
         records, hot = self.records, self.records.hot
@@ -260,6 +258,5 @@ def _ids_for(wanted: set[str], *people: _Person) -> set[str]:
     return {person.id_column for person in people if wanted.intersection(person.attributes)}
 
 
-def _merge_equal_rows(rows: DataFrame, weight: str) -> DataFrame:
-    keys = [name for name in rows.columns if name != weight]
-    return rows.groupBy(*keys).agg(F.sum(weight).alias(weight))
+def _merge_equal_rows(weighted: DataFrame) -> DataFrame:
+    return weighted.groupBy(*weighted.drop(WEIGHT).columns).agg(F.sum(WEIGHT).alias(WEIGHT))

@@ -209,6 +209,8 @@ def test_landed_lines_are_published_once_and_in_order(spark, tmp_path, crash, ca
     crash("police_feed", lambda: publisher.start(str(landing), progress, batch="1"))
     assert set(rows_of(publisher.published(), "feed")) == {("police",)}
     land(landing, "20260105T093000Z_x", "police", "a", police_message(3))
+    publisher.start(str(landing), progress, batch="20260105T093000Z").awaitTermination()
+    assert publisher.published().count() == 5
     for _ in range(2):
         publisher.start(str(landing), progress).awaitTermination()
 
