@@ -19,6 +19,9 @@ from casework.sources.tables import DONE_MARKER, WRITE_DONE_MARKER, read_optiona
 
 LINE_SCHEMA = "line_id long, batch_id long, payload string"
 
+# One task can write a load of this many lines, even if they are all of one date.
+SMALL_LOAD_LINES = 200_000
+
 
 def feed_location(spark: SparkSession, feeds: str, feed: str) -> str:
     """Where a feed is: topic `PREFIX.police` or table `police_feed` of a folder, and so on."""
@@ -59,11 +62,16 @@ class Load:
 
     stream_id: str
     number: int
+    line_count: int | None = None
 
     @property
     def name(self) -> str:
         return f"{self.stream_id}-{self.number:09d}"
 
+    @property
+    def is_small(self) -> bool:
+        return self.line_count is not None and self.line_count <= SMALL_LOAD_LINES
+
 
 def start_stream(
     lines: DataFrame,
@@ -97,12 +105,15 @@ class LoadTable:
     date_column: str | None = None
 
     def append(self, rows: DataFrame, load: Load) -> None:
-        """Add a load. Rebalancing gives a date one file, or several if it has very many rows."""
-        if self.date_column:
-            writer = rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column)
+        """Add a load, with one file per date, or several if a date has very many rows."""
+        dates = [self.date_column] if self.date_column else []
+        if dates and load.is_small:
+            # Its cost lies in the files, and rebalancing by size would leave them to one task.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *dates)
         else:
-            writer = rows.hint("rebalance").write
-        writer.options(**WRITE_DONE_MARKER).mode("overwrite").parquet(self._folder(load))
+            rows = rows.hint("rebalance", *dates)
+        writer = rows.write.options(**WRITE_DONE_MARKER).mode("overwrite")
+        writer.partitionBy(*dates).parquet(self._folder(load))
 
     def has(self, load: Load) -> bool:
         """Whether the load has been written completely."""

@@ -4,6 +4,7 @@ import pytest
 
 from casework.operators import frames, history, skew
 from casework.session import build_session
+from casework.sources import streams
 from casework.sources.records import read_records
 from casework.warehouse.build import write_warehouse
 from tests.made_up import given_tables, write_tables
@@ -59,6 +60,7 @@ def as_if_large(spark, monkeypatch):
     """Send small tables down the paths for large ones: no broadcasts, and ten rows are hot."""
     monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(history, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(streams, "SMALL_LOAD_LINES", 0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
