@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,8 +47,11 @@ def concurrently(
     """Run `action` on every item in threads and return the results in the items' order.
 
     Independent writes and fits then share the cluster instead of each leaving it idle between
-    stages. The threads inherit the caller's job group and scheduler pool.
+    stages. The threads inherit the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]

@@ -9,9 +9,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The scratch folders made so far in the innermost `scratch_scope`, if there is one.
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -30,11 +34,23 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file that this job has just written its final name."""
+    file_system, path = _locate(spark, location)
+    if not file_system.rename(path, _locate(spark, new_location)[1]):
+        raise OSError(f"could not rename {location} to {new_location}")
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write one small file in place of an earlier one."""
     file_system, path = _locate(spark, location)
     with closing(file_system.create(path, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """`write_bytes` for a text, in UTF-8."""
+    write_bytes(spark, location, text.encode())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,11 +61,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="casework-"))
+    own_folder = tempfile.mkdtemp(prefix="casework-")
+    file_system, path = _locate(spark, own_folder)
+    file_system.deleteOnExit(path)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def application_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
     location = f"{shared_folder(spark).rstrip('/')}/casework-{purpose}-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, location)
@@ -58,6 +77,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return location
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An `application_folder` that is removed earlier if a `scratch_scope` ends around it."""
+    location = application_folder(spark, purpose)
+    if (made := _scoped_folders.get()) is not None:
+        made.append(location)
+    return location
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders and materialized tables made within a block when it ends.
+
+    For jobs that write their results elsewhere: no DataFrame over those tables may leave it.
+    """
+    made: list[str] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for location in made:
+            file_system, path = _locate(spark, location)
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, keeping their partitions and order."""
     context = rows.sparkSession.sparkContext
