@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casework.operators.frames import broadcast_if_small
+from casework.operators.frames import is_small
 from casework.sources.storage import materialize
 
 
@@ -68,6 +68,8 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def _match(docs: DataFrame, stored_keys: DataFrame, how: str) -> DataFrame:
+    """If the keys are too many to broadcast, each task hashes its share, and no text is sorted."""
     key = unused_name(docs, "key")
-    keys = broadcast_if_small(stored_keys.select(F.col("key").alias(key)))
+    keys = stored_keys.select(F.col("key").alias(key))
+    keys = keys.hint("broadcast" if is_small(keys) else "shuffle_hash")
     return docs.join(keys, document_key() == F.col(key), how)
