@@ -28,10 +28,6 @@ ITERATIONS = 20
 SEED = 42
 TERMS_PER_TOPIC = 5
 
-# Each iteration learns from a share of the documents, so that all iterations together make about
-# one pass. In a small corpus that share would be too few, and at least this many are taken.
-_MIN_DOCUMENTS_PER_ITERATION = 1_000
-
 
 def english_stop_words(spark: SparkSession) -> DataFrame:
     """Spark's list of English function words, for users who keep no table of their own."""
@@ -179,8 +175,8 @@ def fit_topics(
     vectors = checkpoint(vectorizer.transform(ordered))
     if vectorizer.model is None:
         return TopicModel(vectorizer, topics, None), vectors
-    share = min(1.0, max(1 / ITERATIONS, _MIN_DOCUMENTS_PER_ITERATION / vectors.count()))
-    lda = LDA(k=topics, maxIter=ITERATIONS, seed=SEED, optimizer="online", subsamplingRate=share)
+    # Every iteration draws on the whole corpus, where Spark's default would take 5% of it.
+    lda = LDA(k=topics, maxIter=ITERATIONS, seed=SEED, optimizer="online", subsamplingRate=1.0)
     return TopicModel(vectorizer, topics, lda.fit(vectors)), vectors
 
 

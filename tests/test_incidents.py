@@ -152,6 +152,13 @@ def test_topics_are_named_by_different_terms_of_the_vocabulary(spark, tables, ca
     assert "log_perplexity=" in caplog.text
 
 
+def test_a_large_corpus_is_not_sampled_for_its_topics(spark, monkeypatch):
+    monkeypatch.setattr(narratives, "ITERATIONS", 1)
+    incidents = spark.range(21_000).selectExpr("string(id) AS crime_id", "'bank loan' AS narrative")
+    topics, _ = narratives.fit_topics(incidents, narratives.english_stop_words(spark), topics=2)
+    assert topics.model.getSubsamplingRate() == 1
+
+
 def test_every_document_gets_its_mixture_of_topics(spark, tables):
     documents = queries.narrative_topic_assignment(spark, tables).toArrow()
     totals = f"""

@@ -151,6 +151,21 @@ def test_unseen_categories_lose_no_row_however_few_there_are_to_learn_from(spark
     assert set(predicted) <= {("Rare",), ("Usual",)}
 
 
+def test_each_of_1500_cities_has_its_own_code(spark):
+    city = F.col("id") % 1_500
+    cases = spark.range(15_000).withColumns(
+        {
+            "verdict": F.when(city % 2 == 0, "Even").otherwise("Odd"),
+            **{name: city.cast("string") for name in CATEGORY_INPUTS},
+            **{name: F.lit(0.0) for name in NUMBER_INPUTS},
+        }
+    )
+    split = stratified_split(cases, ["id"])
+    forest = train_forest(split, trees=7, max_depth=1)
+    assert [len(values) for values in forest.indexer.labelsArray] == [2, *[1_500] * 5]
+    assert forest.predict(split).where("verdict != predicted_verdict").isEmpty()
+
+
 def test_scores_follow_from_the_confusion_matrix(spark):
     pairs = [("a", "a")] * 3 + [("a", "b"), ("b", "b"), ("c", "a"), ("c", "never true")]
     predictions = small_table(spark, pairs, "actual_verdict string, predicted_verdict string")
