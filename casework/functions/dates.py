@@ -16,7 +16,13 @@ _FIELD_SHAPES = {
     "dd": "[0-9]{2}",
 }
 _LOCAL_TIME_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_INSTANT_SHAPE = _LOCAL_TIME_SHAPE + r"(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+_ZONE_SHAPE = "(Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_INSTANT_SHAPE = _LOCAL_TIME_SHAPE + r"(\.[0-9]+)?" + _ZONE_SHAPE
+# ISO 8601 also allows leaving out the separators, the seconds or the minutes, and a decimal comma.
+_OTHER_INSTANT_SHAPE = (
+    "(?!0000)([0-9]{4})-?([0-9]{2})-?([0-9]{2})"
+    "T([0-9]{2})(?::?([0-9]{2})(?::?([0-9]{2})(?:[.,]([0-9]+))?)?)?" + _ZONE_SHAPE
+)
 _SECONDS_PER_DAY = 86_400
 
 
@@ -44,7 +50,10 @@ def parse_utc_time(text: Column | str) -> Column:
 def parse_instant(text: Column | str) -> Column:
     """The instant that an ISO 8601 time with `Z` or an offset names; otherwise null."""
     trimmed = F.trim(text)
-    return F.when(has_shape(trimmed, _INSTANT_SHAPE), trimmed.try_cast("timestamp"))
+    with_gaps = F.regexp_replace(trimmed, _OTHER_INSTANT_SHAPE, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+    spelled_out = F.regexp_replace(with_gaps, r":(?=[:.])", ":00")
+    usual = F.when(has_shape(trimmed, _INSTANT_SHAPE), trimmed)
+    return usual.when(has_shape(trimmed, _OTHER_INSTANT_SHAPE), spelled_out).try_cast("timestamp")
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -70,6 +70,19 @@ def test_stamps_are_dated_in_utc(check):
     check(lambda raw: dates.utc_date(dates.parse_instant(raw)), "raw string", expected)
 
 
+def test_short_and_comma_forms_of_iso_8601_name_the_same_instants(check):
+    ten = int(dt.datetime(2026, 1, 5, 10, tzinfo=dt.UTC).timestamp() * 1_000)
+    expected = {
+        "2026-01-05T10:00Z": ten,
+        "2026-01-05T12+02": ten,
+        "20260105T093000-0030": ten,
+        "2026-01-05T11:00:00,5+01:00": ten + 500,
+        "2026-01-05T10:61Z": None,
+        "2026-01-05T10:00": None,
+    }
+    check(lambda raw: F.unix_millis(dates.parse_instant(raw)), "raw string", expected)
+
+
 def test_parts_that_make_no_date_give_null(check):
     refused = [(2023, 2, 29), (2024, 13, 1), (2024, 1, 0), (None, 1, 1)]
     expected = {(2024, 2, 29): dt.date(2024, 2, 29)} | dict.fromkeys(refused)
