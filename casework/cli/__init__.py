@@ -13,6 +13,7 @@ from casework.cli.options import FAILURE, SUCCESS
 from casework.operators.frames import SchemaError
 from casework.plans.refresh import StageFailed
 from casework.session import build_session
+from casework.sources.manifest import ConcurrentWrite
 
 log = logging.getLogger("casework")
 
@@ -37,6 +38,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(master=options.master)
     try:
         return options.run(spark, options) or SUCCESS
-    except (FileNotFoundError, SchemaError, StageFailed) as error:
+    except (ConcurrentWrite, FileNotFoundError, SchemaError, StageFailed) as error:
         log.error("%s", error)
         return FAILURE

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from casework.cli.options import LOCATIONS, add_command, deliver
 from casework.incidents import hotspots, job, narratives, regions
-from casework.incidents.extract import read_extract
-from casework.reports import courts, dashboard, geography, people, prisons, trends
+from casework.incidents.extract import DECLARED_TYPES, import_extract, read_extract
+from casework.reports import courts, dashboard, geography, outcomes, people, prisons, trends
 from casework.reports.headline import headline_report
+from casework.reports.pages import PAGES
 from casework.reports.selection import DATE_ROLES, EVERYTHING, Selection
 from casework.serving.load import served_cases
 from casework.sources.records import read_records
@@ -65,23 +66,34 @@ PANELS = {
     "ages-by-type-and-role": dashboard.ages_by_type_and_role,
 }
 
+# Functions of the stored records, which also follow the crimes that have no case.
+FOLLOW_UPS = {"attrition": outcomes.attrition_funnel, "reoffending": outcomes.reoffending}
+
 
 def add_commands(commands) -> None:
     add_command(commands, "headline", headline, ["warehouse"], ["output"])
 
     parser = add_command(commands, "report", report, optional=["output"])
     parser.add_argument("name", choices=[*REPORTS, *PANELS], metavar="NAME", help="%(choices)s")
-    source = parser.add_mutually_exclusive_group(required=True)
-    for location in ("warehouse", "serving", "stored"):
-        source.add_argument(f"--{location}", help=LOCATIONS[location])
-    parser.add_argument("--years", type=int, nargs="+", default=())
-    for attribute in ("crime-types", "countries", "cities"):
-        parser.add_argument(f"--{attribute}", nargs="+", default=())
-    parser.add_argument("--date-role", choices=DATE_ROLES, default=EVERYTHING.date_role)
+    _add_case_options(parser)
     parser.add_argument(
         "--month", type=int, choices=range(1, 13), metavar="1..12", help="for month-drilldown"
     )
 
+    parser = add_command(commands, "page", page, optional=["charts"])
+    parser.add_argument("name", choices=PAGES)
+    _add_case_options(parser)
+    parser = add_command(commands, "follow-up", follow_up, ["stored"], ["output"])
+    parser.add_argument("name", choices=FOLLOW_UPS)
+
+    parser = add_command(commands, "import-extract", import_csv, ["csv", "table"])
+    parser.add_argument(
+        "--declare", nargs="+", default=(), metavar="COLUMN=TYPE", help="types not to infer"
+    )
+    parser.add_argument(
+        "--single-line", action="store_true", help="no field has a line break; files can be split"
+    )
+
     locations = ["extract", "models", "labelled"]
     parser = add_command(commands, "fit-incidents", fit_incidents, locations, ["stop-words"])
     parser.add_argument("--regions", type=int, default=regions.REGIONS)
@@ -97,6 +109,16 @@ def add_commands(commands) -> None:
     parser.add_argument("--summary", action="store_true", help="a row per hotspot, not per place")
 
 
+def _add_case_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    for location in ("warehouse", "serving", "stored"):
+        source.add_argument(f"--{location}", help=LOCATIONS[location])
+    parser.add_argument("--years", type=int, nargs="+", default=())
+    for attribute in ("crime-types", "countries", "cities"):
+        parser.add_argument(f"--{attribute}", nargs="+", default=())
+    parser.add_argument("--date-role", choices=DATE_ROLES, default=EVERYTHING.date_role)
+
+
 def headline(spark: SparkSession, options: Namespace) -> None:
     """Open the warehouse as SQL views, describe them, and give the headline figures."""
     deliver(headline_report(spark, options.warehouse), options.output)
@@ -104,10 +126,7 @@ def headline(spark: SparkSession, options: Namespace) -> None:
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Answer one of the analysts' or the dashboard's questions, under optional filters."""
-    cases = _cases(spark, options)
-    selection = Selection(
-        options.years, options.crime_types, options.countries, options.cities, options.date_role
-    )
+    cases, selection = _cases(spark, options), _selection(options)
     if options.name in REPORTS:
         rows = REPORTS[options.name](cases if selection == EVERYTHING else selection.of(cases))
     else:
@@ -118,6 +137,25 @@ def report(spark: SparkSession, options: Namespace) -> None:
     deliver(rows, options.output)
 
 
+def page(spark: SparkSession, options: Namespace) -> None:
+    """Give the figures and all chart tables of one dashboard page, under optional filters."""
+    tables = PAGES[options.name].tables(_cases(spark, options), _selection(options))
+    for name, rows in tables.items():
+        print(name)
+        deliver(rows, options.charts and f"{options.charts}/{name}")
+
+
+def follow_up(spark: SparkSession, options: Namespace) -> None:
+    """Follow crimes through trial and prison, or released people to their next conviction."""
+    deliver(FOLLOW_UPS[options.name](read_records(spark, options.stored)), options.output)
+
+
+def _selection(options: Namespace) -> Selection:
+    return Selection(
+        options.years, options.crime_types, options.countries, options.cities, options.date_role
+    )
+
+
 def _cases(spark: SparkSession, options: Namespace) -> Cases:
     if options.warehouse:
         return StarCases.open(spark, options.warehouse)
@@ -126,6 +164,12 @@ def _cases(spark: SparkSession, options: Namespace) -> Cases:
     return LinkedCases(read_records(spark, options.stored))
 
 
+def import_csv(spark: SparkSession, options: Namespace) -> None:
+    """Store a CSV extract, unchanged, as the typed table that the incident jobs read."""
+    declared = DECLARED_TYPES | dict(each.split("=", 1) for each in options.declare)
+    import_extract(spark, options.csv, options.table, declared, not options.single_line)
+
+
 def fit_incidents(spark: SparkSession, options: Namespace) -> None:
     """Fit and save the region and topic models of an extract, and write its labelled rows."""
     if options.stop_words:

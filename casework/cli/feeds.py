@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import json
 import time
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
 from casework.cli.options import FAILURE, SUCCESS, add_command, add_stream_options, deliver
+from casework.sources.table_set import TARGET_FILE_BYTES
 from casework.sources.tables import read_parquet
-from casework.sources.versions import VersionedTable
-from casework.streaming import quality
+from casework.streaming import quality, upkeep
 from casework.streaming.feeds import COURT, FEEDS, FEEDS_BY_NAME
-from casework.streaming.ingest import readmit_orphans, start_ingest
+from casework.streaming.ingest import FeedIngest
 from casework.streaming.lake import Lake
 from casework.streaming.late_parents import WaitingRoom
 from casework.streaming.live_counts import LiveCounts
 from casework.streaming.publish import Publisher
+from casework.streaming.side_by_side import ingest_side_by_side
 from casework.streaming.upsert import merge_court_lines
 
 FEED_REPORTS = {
@@ -42,9 +42,13 @@ def add_commands(commands) -> None:
     parser.add_argument("feed", choices=FEEDS_BY_NAME)
     add_stream_options(parser)
 
+    locations = ["feeds", "lake", "checkpoint"]
+    add_stream_options(add_command(commands, "ingest-all", ingest_all, locations, ["stored"]))
     add_command(commands, "readmit", readmit, ["lake"], ["stored"])
     locations = ["feeds", "state", "checkpoint"]
-    add_stream_options(add_command(commands, "hold-cases", hold_cases, locations, ["stored"]))
+    parser = add_command(commands, "hold-cases", hold_cases, locations, ["stored"])
+    parser.add_argument("--with-stays", action="store_true", help="hold prison lines as well")
+    add_stream_options(parser)
     locations = ["source", "state", "checkpoint"]
     add_stream_options(add_command(commands, "live-counts", live_counts, locations, ["output"]))
     add_command(commands, "merge-cases", merge_cases, ["source", "state"], ["stored"])
@@ -53,7 +57,11 @@ def add_commands(commands) -> None:
     parser.add_argument("feed", choices=FEEDS_BY_NAME)
     parser.add_argument("report", choices=FEED_REPORTS)
     add_command(commands, "batch-audit", batch_audit, ["lake"], ["output"])
-    parser = add_command(commands, "health", health, ["lake"])
+    parser = add_command(commands, "compact", compact, ["lake"], ["output"])
+    parser.add_argument(
+        "--target-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="default: %(default)s"
+    )
+    parser = add_command(commands, "health", health, ["lake"], ["stored"])
     parser.add_argument("--wait", type=float, default=30, metavar="SECONDS", help="default: 30")
 
 
@@ -67,22 +75,31 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Stream one feed through its rules and link checks into the lake."""
     feed, lake = FEEDS_BY_NAME[options.feed], Lake(spark, options.lake, options.stored)
-    start_ingest(
-        feed, options.source, lake, options.checkpoint, options.every, options.batch_limit
-    ).awaitTermination()
+    job = FeedIngest(feed, lake)
+    stream = job.start(options.source, options.checkpoint, options.every, options.batch_limit)
+    stream.awaitTermination()
+
+
+def ingest_all(spark: SparkSession, options: Namespace) -> int:
+    """Stream the three feeds side by side, and fail if a layer of one ends up without rows."""
+    lake = Lake(spark, options.lake, options.stored)
+    empty_tables = ingest_side_by_side(
+        options.feeds, lake, options.checkpoint, options.every, options.batch_limit
+    )
+    return FAILURE if empty_tables else SUCCESS
 
 
 def readmit(spark: SparkSession, options: Namespace) -> None:
-    """While the ingests are stopped, add the quarantined orphans whose parent has come."""
+    """Check all quarantined orphans again, as after a backfill of the stored records."""
     lake = Lake(spark, options.lake, options.stored)
     for feed in FEEDS:
-        if feed.link:
-            readmit_orphans(feed, lake)
+        FeedIngest(feed, lake).settle(all_orphans=True)
 
 
 def hold_cases(spark: SparkSession, options: Namespace) -> None:
-    """Hold court lines until their crime is known; STATE/admitted is a feed of those let in."""
-    room = WaitingRoom(spark, options.state, options.stored)
+    """Hold lines until their parent is known; STATE/admitted* are feeds of those let in."""
+    feeds = FEEDS if options.with_stays else FEEDS[:-1]
+    room = WaitingRoom(spark, options.state, options.stored, feeds)
     stream = room.start(options.feeds, options.checkpoint, options.every, options.batch_limit)
     stream.awaitTermination()
 
@@ -99,7 +116,7 @@ def merge_cases(spark: SparkSession, options: Namespace) -> None:
     """Merge court lines into a table of the latest version of every case."""
     merged = merge_court_lines(
         read_parquet(spark, options.source),
-        VersionedTable(spark, options.state),
+        options.state,
         COURT.records.read_or_empty(spark, options.stored),
     )
     deliver(merged.groupBy("action").count())
@@ -116,11 +133,14 @@ def batch_audit(spark: SparkSession, options: Namespace) -> None:
     deliver(Lake(spark, options.lake).batch_audit().orderBy("feed", "batch_id"), options.output)
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the lake's small files, and show the files of each layer and date before and after."""
+    deliver(upkeep.compact_lake(Lake(spark, options.lake), options.target_mb << 20), options.output)
+
+
 def health(spark: SparkSession, options: Namespace) -> int:
     """Watch the gold layer for a while, and fail if no feed adds a row to it."""
-    lake = Lake(spark, options.lake)
-    before = lake.gold_sizes()
-    time.sleep(options.wait)
-    growth = lake.gold_growth(before)
-    print(json.dumps({"rows_before": before, "growth": growth}))
-    return SUCCESS if any(growth.values()) else FAILURE
+    lake = Lake(spark, options.lake, options.stored)
+    check = upkeep.watch_gold(lake, lambda: time.sleep(options.wait))
+    deliver(upkeep.growth_report(spark, check))
+    return SUCCESS if upkeep.is_healthy(check) else FAILURE

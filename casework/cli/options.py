@@ -27,6 +27,9 @@ LOCATIONS = {
     "export": "folder to hold one CSV folder per table",
     "site": "folder to hold the lake, checkpoints, warehouse, model results and serving tables",
     "extract": "police extract: Parquet, or CSV if the name ends in .csv",
+    "csv": "CSV file or folder with a header",
+    "table": "Parquet table to write",
+    "charts": "folder to hold one Parquet table per chart; without it the first rows are printed",
     "stop-words": "Parquet table with a column `word`; by default Spark's English list",
     "models": "folder of the saved incident models",
     "rows": "Parquet table with the columns latitude and longitude",

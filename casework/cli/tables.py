@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from casework.cli.options import FAILURE, SUCCESS, add_command, deliver
 from casework.models.export import export_metrics
@@ -16,6 +19,7 @@ from casework.sources.records import Records, read_records
 from casework.streaming.lake import Lake
 from casework.warehouse import audits
 from casework.warehouse.build import write_warehouse
+from casework.warehouse.update import update_warehouse
 
 RECORD_AUDITS = {
     "links": audits.broken_links,
@@ -25,11 +29,13 @@ RECORD_AUDITS = {
 
 
 def add_commands(commands) -> None:
-    parser = add_command(commands, "build", build, ["warehouse"], ["stored", "lake"])
+    _add_measures_option(add_command(commands, "build", build, ["warehouse"], ["stored", "lake"]))
+    parser = add_command(commands, "update", update, ["warehouse"], ["stored", "lake"])
     parser.add_argument(
-        "--sentence-measures",
-        action="store_true",
-        help="also keep bail, fine and the sentence in months in the fact table",
+        "--since",
+        type=dt.datetime.fromisoformat,
+        metavar="TIME",
+        help="no new record is stamped earlier, 2026-01-05T00:00Z, say; else all are looked at",
     )
     add_command(commands, "verify", verify, ["warehouse"])
     parser = add_command(commands, "audit", audit, optional=["stored", "lake", "output"])
@@ -37,7 +43,8 @@ def add_commands(commands) -> None:
 
     _add_model_options(add_command(commands, "train", train, ["warehouse", "results"]))
     add_command(commands, "export-metrics", write_metrics, ["results", "document"])
-    add_command(commands, "serve", serve, ["warehouse", "serving"], ["results"])
+    parser = add_command(commands, "serve", serve, ["warehouse", "serving"], ["results"])
+    _add_measures_option(parser)
     parser = add_command(commands, "export-csv", write_csv, ["warehouse", "export"])
     parser.add_argument(
         "--single-file", action="store_true", help="one file per table; for small warehouses only"
@@ -49,6 +56,15 @@ def add_commands(commands) -> None:
         "--retry-delay", type=float, default=0, metavar="SECONDS", help="pause before a retry"
     )
     _add_model_options(parser)
+    _add_measures_option(parser)
+
+
+def _add_measures_option(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--sentence-measures",
+        action="store_true",
+        help="also keep bail, fine and the sentence in months in the fact table",
+    )
 
 
 def _add_model_options(parser: ArgumentParser) -> None:
@@ -76,8 +92,9 @@ def _model_settings(options: Namespace) -> ModelSettings:
 def _records(spark: SparkSession, options: Namespace) -> Records:
     if not (options.stored or options.lake):
         raise FileNotFoundError("name the records with --stored, --lake or both")
-    gold = Lake(spark, options.lake).gold_folder if options.lake else None
-    return read_records(spark, options.stored, gold)
+    if options.lake:
+        return Lake(spark, options.lake, options.stored).records()
+    return read_records(spark, options.stored)
 
 
 def build(spark: SparkSession, options: Namespace) -> int:
@@ -87,6 +104,14 @@ def build(spark: SparkSession, options: Namespace) -> int:
     return SUCCESS if written else FAILURE
 
 
+def update(spark: SparkSession, options: Namespace) -> None:
+    """Bring the warehouse up to date with new records, keeping its keys."""
+    records = new = _records(spark, options)
+    if options.since:
+        new = records.where(F.isnull("ingested_at") | (F.col("ingested_at") >= options.since))
+    print(json.dumps(update_warehouse(records, new, options.warehouse).counts()))
+
+
 def verify(spark: SparkSession, options: Namespace) -> int:
     """Read the warehouse back, and fail on a missing table or a repeated or dangling key."""
     faults = audits.warehouse_faults(spark, options.warehouse)
@@ -111,7 +136,9 @@ def write_metrics(spark: SparkSession, options: Namespace) -> None:
 
 def serve(spark: SparkSession, options: Namespace) -> int:
     """Reload the typed serving tables, and fail if any of them could not be loaded."""
-    loads = load_serving(spark, options.warehouse, options.serving, options.results)
+    loads = load_serving(
+        spark, options.warehouse, options.serving, options.results, options.sentence_measures
+    )
     deliver(load_audit(spark, loads))
     return FAILURE if any(load.status == ERROR for load in loads) else SUCCESS
 
@@ -127,6 +154,6 @@ def refresh_site(spark: SparkSession, options: Namespace) -> int:
     """Ingest what is waiting, rebuild the warehouse, run the models and reload the store."""
     site = Site(options.feeds, options.stored, options.site)
     models = None if options.skip_models else _model_settings(options)
-    loads = refresh(spark, site, models, options.retry_delay).loads
+    loads = refresh(spark, site, models, options.retry_delay, options.sentence_measures).loads
     deliver(load_audit(spark, loads))
     return SUCCESS if loads else FAILURE

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ from casework.operators.resolve import distinct_rows
 from casework.sources.csv_files import read_csv
 from casework.sources.tables import read_parquet
 
+log = logging.getLogger(__name__)
+
+# Text that looks like a number or a time, and would lose its leading zeros or gain a date.
+DECLARED_TYPES = {"victim_national_id": "string", "crime_time": "string"}
+
 # Columns that name people, the source or the time of day. They are dropped where present.
 PRIVATE_COLUMNS = (
     "officer_id",
@@ -37,13 +45,30 @@ _NUMBER_TYPES = {
 }
 
 
+def import_extract(
+    spark: SparkSession,
+    csv: str,
+    table: str,
+    declared: Mapping[str, str] = DECLARED_TYPES,
+    has_line_breaks: bool = True,
+) -> DataFrame:
+    """Replace the Parquet `table` by the unchanged rows of a CSV file or folder, and return it.
+
+    The jobs read an extract several times, so it pays to parse the CSV once. See `read_csv`.
+    """
+    read_csv(spark, csv, declared, has_line_breaks).write.mode("overwrite").parquet(table)
+    stored = read_parquet(spark, table)
+    log.info("imported %d rows of %d columns", stored.count(), len(stored.columns))
+    return stored
+
+
 def read_extract(spark: SparkSession, location: str) -> DataFrame:
     """An extract in Parquet or, if its name ends in .csv, in CSV with header and inferred types.
 
     One stray word makes a reader infer text, so the numbers that the models need are cast.
     """
     is_csv = location.rstrip("/").lower().endswith(".csv")
-    extract = read_csv(spark, location) if is_csv else read_parquet(spark, location)
+    extract = read_csv(spark, location, DECLARED_TYPES) if is_csv else read_parquet(spark, location)
     required = ["crime_id", "victim_nationality", "narrative", *_NUMBER_TYPES]
     require_columns(extract, required, "the police extract")
     numbers = {name: F.col(name).try_cast(kind) for name, kind in _NUMBER_TYPES.items()}

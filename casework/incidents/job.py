@@ -19,7 +19,7 @@ from casework.incidents.narratives import (
 )
 from casework.incidents.regions import METHODS, REGIONS, RegionFit, RegionModel, fit_regions
 from casework.session import concurrently
-from casework.sources.storage import materialize
+from casework.sources.storage import materialize, scratch_scope
 from casework.sources.tables import small_table
 
 
@@ -99,9 +99,10 @@ def run_incident_clustering(
     settings: IncidentSettings = DEFAULT_SETTINGS,
 ) -> IncidentModels:
     """Replace the saved `models`, and the table `labelled` of distinct cleaned incidents."""
-    incidents = materialize(clean_extract(extract))
-    fitted = fit_incident_models(incidents, stop_words, settings)
-    fitted.save(models)
-    rows = label_incidents(incidents.distinct(), [fit.regions for fit in fitted.region_fits])
-    rows.write.mode("overwrite").parquet(labelled)
+    with scratch_scope(extract.sparkSession):
+        incidents = materialize(clean_extract(extract))
+        fitted = fit_incident_models(incidents, stop_words, settings)
+        fitted.save(models)
+        rows = label_incidents(incidents.distinct(), [fit.regions for fit in fitted.region_fits])
+        rows.write.mode("overwrite").parquet(labelled)
     return fitted

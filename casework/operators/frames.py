@@ -64,6 +64,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Asking for it by number rules out coalescing."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Repartition a small scan that may keep fewer tasks busy than the cluster has cores.
 

@@ -3,34 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Among a trillion distinct values, about 54,000 pairs share a 63-bit hash.
-MAX_COLLISIONS = 500_000
+from casework.operators.skew import look_up
+from casework.sources.storage import materialize
 
 
-def hashed_key(population: DataFrame, columns: Sequence[str], bits: int = 63) -> Column:
-    """An expression that gives every distinct value of `columns` in `population` its own key.
+@dataclass(frozen=True)
+class HashedKey:
+    """Gives every distinct value of some columns in a population its own key.
 
-    A dimension and its fact table evaluate the same expression, so the fact table is never
-    shuffled to meet a large dimension, and keys stay the same as the data grows.
+    A dimension and its fact table compute the same key, so the fact table is never shuffled to
+    meet a large dimension, and keys stay the same as the data grows.
 
     The key is a non-negative hash. With billions of values some of these do collide, so one
     aggregation finds the hashes under which a second, independent hash varies. Those few values
     take the second hash instead, in the negative range that no other key uses.
     """
-    first = F.xxhash64(*columns).bitwiseAND((1 << bits) - 1)
-    second = F.xxhash64(F.lit("second"), *columns).bitwiseOR(-(1 << 63))
-    collisions = (
-        population.groupBy(first.alias("hash"))
-        .agg((F.min(second) != F.max(second)).alias("shared"))
-        .where("shared")
-        .take(MAX_COLLISIONS + 1)
-    )
-    if len(collisions) > MAX_COLLISIONS:
-        raise ValueError(f"too many distinct values of {', '.join(columns)} for {bits}-bit keys")
-    if not collisions:
-        return first
-    return F.when(first.isin([row.hash for row in collisions]), second).otherwise(first)
+
+    name: str
+    first: Column
+    second: Column
+    collisions: DataFrame | None
+
+    @classmethod
+    def of(
+        cls,
+        population: DataFrame,
+        columns: Sequence[str],
+        name: str,
+        is_known: Column | None = None,
+        bits: int = 63,
+    ) -> HashedKey:
+        """The key `name`, which is null in rows that are not `is_known`.
+
+        Rows of the population that have a key under this name already keep it in a collision.
+        """
+        first = F.xxhash64(*columns).bitwiseAND((1 << bits) - 1)
+        first = first if is_known is None else F.when(is_known, first)
+        second = F.xxhash64(F.lit("second"), *columns).bitwiseOR(-(1 << 63))
+        given = F.col(name) if name in population.columns else F.lit(None).cast("long")
+        collisions = (
+            population.groupBy(F.when(given >= 0, given).otherwise(first).alias("_hash"))
+            .agg(
+                (F.min(second) != F.max(second)).alias("is_shared"),
+                F.max(F.when(given >= 0, second)).alias("_holder"),
+            )
+            .where(F.col("is_shared") & F.isnotnull("_hash"))
+            .select("_hash", F.coalesce("_holder", F.lit(0)).alias("_holder"))
+        )
+        return cls(name, first, second, None if collisions.isEmpty() else materialize(collisions))
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add the key to rows whose values are in the population."""
+        if self.collisions is None:
+            return rows.withColumn(self.name, self.first)
+        marked = look_up(rows.withColumn("_hash", self.first), self.collisions, "_hash")
+        key = F.when(F.col("_holder") != self.second, self.second).otherwise(self.first)
+        return marked.withColumn(self.name, key).drop("_hash", "_holder")

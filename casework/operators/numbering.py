@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casework.operators.frames import broadcast_if_small, is_small
+from casework.operators.frames import broadcast_if_small, is_small, shuffle_partitions
 from casework.sources.storage import materialize
 
+# One task makes up to this many copies of a row by itself.
+MAX_LOCAL_COPIES = 1_000
+
 
 def number_rows(
     rows: DataFrame,
@@ -63,3 +66,20 @@ def number_list(
         return number_rows(stored, order, into, within)
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return stored.coalesce(1).withColumn(into, position.cast("long"))
+
+
+def repeat_rows(stored: DataFrame, times: str, into: str) -> DataFrame:
+    """Each row of a stored table as often as its column `times` says, numbered from 1 in `into`.
+
+    A row with very many copies is first cut into runs, which are spread over all tasks.
+    """
+    count = F.col(times)
+    runs = stored.where(count <= MAX_LOCAL_COPIES).withColumns({"_first": F.lit(1), "_last": count})
+    heavy = stored.where(count > MAX_LOCAL_COPIES)
+    if not heavy.isEmpty():
+        length = F.ceil(F.sqrt(count))
+        heavy = heavy.withColumn("_first", F.explode(F.sequence(F.lit(1), count, length)))
+        heavy = heavy.withColumn("_last", F.least(F.col("_first") + length - 1, count))
+        runs = runs.unionByName(heavy.repartition(shuffle_partitions(stored), *heavy.columns))
+    copies = runs.withColumn(into, F.explode(F.sequence("_first", "_last")))
+    return copies.drop(times, "_first", "_last")

@@ -14,7 +14,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.operators.frames import is_small
+from casework.operators.frames import is_small, shuffle_partitions, union_all
 from casework.sources.tables import small_table
 
 # For each hot key, the number of pieces into which its rows are cut.
@@ -26,6 +26,9 @@ MIN_HOT_ROWS = 10_000
 PROBE_FRACTION = 0.005
 PIECES_PER_TASK = 8
 
+# A key that is repeated on both sides of a join is cut until a piece gives about this many rows.
+ROWS_PER_PIECE = 250_000
+
 _EVERY_ROW = "_every_row"
 
 
@@ -62,6 +65,39 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
     return hot
 
 
+def find_fan_out_keys(*joins: tuple[DataFrame, DataFrame]) -> list[HotKeys]:
+    """For joins of two single columns of one type, the keys whose rows multiply into very many.
+
+    Such a key may be a small part of either table. Its pieces are for both sides, so their square
+    is the number of parts into which its output falls. One sampled scan covers all the joins.
+    """
+    hits = union_all(
+        keys.toDF("key").sample(PROBE_FRACTION, seed=side).withColumns(labels)
+        for number, join in enumerate(joins)
+        for side, keys in enumerate(join)
+        for labels in [{"join": F.lit(number), "is_left": F.lit(side == 0)}]
+    )
+    output = F.count_if("is_left") * F.count_if(~F.col("is_left")) / PROBE_FRACTION**2
+    most = total_pieces(hits.sparkSession)
+    largest = (
+        hits.dropna()
+        .groupBy("join", "key")
+        .agg((output / ROWS_PER_PIECE).alias("parts"))
+        .where(F.col("parts") > 1)
+        .orderBy(F.desc("parts"))
+        .take(most)
+    )
+    found: list[dict] = [{} for _ in joins]
+    for number, key, parts in largest:
+        found[number][key] = math.ceil(math.sqrt(min(parts, most)))
+    return found
+
+
+def with_more_pieces(hot: HotKeys, more: HotKeys) -> HotKeys:
+    """The keys of both, each with the larger of its numbers of pieces."""
+    return {key: max(hot.get(key, 1), more.get(key, 1)) for key in {**hot, **more}}
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -90,6 +126,10 @@ def salted_join(
 
     right, left = _salt(right.drop("_pieces"), left, key, hot_right, "_right_piece")
     salts.append("_right_piece")
+    if hot_left.keys() & hot_right.keys():
+        # The output may be huge although the inputs are small enough to be left in one task.
+        left = left.repartition(shuffle_partitions(left), key, *salts)
+        right = right.repartition(shuffle_partitions(left), key, *salts)
     return (
         left.join(right.withColumn("_matched", F.lit(True)), [key, *salts], how)
         .where(F.isnotnull("_matched") | (F.col("_pieces") == 1))

@@ -363,17 +363,24 @@ SELECT crime_type, 'Defendant', {mean_sql("defendant_age", 1)} FROM aged GROUP B
 """
 
 SENTENCE_LENGTH_BY_TYPE = f"""
-WITH sentences AS (
-    SELECT coalesce(p.crime_type, c.crime_type) AS crime_type,
+WITH stays AS (
+    SELECT case_id, coalesce(p.crime_type, c.crime_type) AS crime_type, imprisonment_start_date,
            try_cast(sentence_duration::BIGINT * CASE
                WHEN lower(trim(sentence_unit, ' ')) IN ('year', 'years') THEN 12
                WHEN lower(trim(sentence_unit, ' ')) IN ('month', 'months') THEN 1
            END AS INT) AS months,
-           if(release_date >= imprisonment_start_date, release_date - imprisonment_start_date, NULL)
-               AS days
+           max(release_date - imprisonment_start_date)
+               FILTER (release_date >= imprisonment_start_date) AS stay_days
     FROM police_records p
     JOIN court_records c ON crime_id = linked_crime_id
     LEFT JOIN corrections_records ON linked_case_id = case_id
+    GROUP BY ALL
+),
+sentences AS (
+    SELECT crime_type, months,
+           if(bool_or(imprisonment_start_date IS NOT NULL AND stay_days IS NULL),
+              NULL, sum(stay_days)) AS days
+    FROM stays GROUP BY case_id, crime_type, months
 )
 SELECT crime_type, count(*) AS sentenced_cases, {mean_sql("months")} AS avg_sentence_months,
        count(days) AS ended_cases,
@@ -388,12 +395,84 @@ stays AS (
     FROM cases
     WHERE imprisonment_start_date <= coalesce(release_date, imprisonment_start_date)
 ),
-months AS (SELECT DISTINCT unnest([first_month, last_month]) AS month_end FROM stays)
+months AS (
+    SELECT last_day(unnest(generate_series(
+        date_trunc('month', min(first_month)), greatest(max(first_month), max(last_month)),
+        INTERVAL 1 MONTH))) AS month_end
+    FROM stays
+)
 SELECT year(month_end)::INT AS year, month(month_end)::INT AS month,
        (SELECT count(*) FROM stays WHERE first_month = month_end) AS admissions,
        (SELECT count(*) FROM stays WHERE last_month = month_end) AS releases,
        (SELECT count(*) FROM stays
         WHERE first_month <= month_end AND (last_month > month_end OR last_month IS NULL))
            AS held_cases
-FROM months WHERE month_end IS NOT NULL
+FROM months
+"""
+
+
+def selected_sql(panel: str, condition: str) -> str:
+    """A dashboard panel's statement over only the cases that meet a condition."""
+    shown = "shown AS (\n    SELECT * FROM facts\n    WHERE"
+    return panel.replace(shown, f"{shown} ({condition}) AND")
+
+
+def _page_figures(name: str, lists: str, years: str = "IS NOT NULL") -> str:
+    panels = (OVERVIEW_KPIS, GEOGRAPHY_KPIS, JUDICIARY_KPIS, CORRECTIONS_KPIS)
+    figures = [selected_sql(panel, f"{lists} AND year {years}") for panel in panels]
+    figures.append(
+        f"""{_WITH} SELECT count(*) AS released_cases FROM facts
+        WHERE {lists} AND year(release_date) {years}
+          AND crime_type IS NOT NULL AND city IS NOT NULL AND country IS NOT NULL"""
+    )
+    single_rows = " POSITIONAL JOIN ".join(f"({each})" for each in figures)
+    return f"SELECT '{name}' AS selection, * FROM {single_rows}"
+
+
+PAGE_FIGURES = " UNION ALL ".join(
+    [
+        _page_figures("all", "true"),
+        _page_figures("property", "crime_type IN ('Theft', 'Burglary', 'Robbery')", "IN (2024, 2025)"),
+        _page_figures(
+            "coast", "country IN ('Isenwall', 'Castrelle') AND city IN ('Port Averil', 'L''Esquerel')"
+        ),
+        _page_figures("crossed", "country = 'Norvane' AND city = 'Port Averil'"),
+    ]
+)
+
+_LATEST = """
+WITH crimes AS (SELECT DISTINCT ON (crime_id) * FROM police_records ORDER BY ingested_at DESC),
+trials AS (SELECT DISTINCT ON (case_id) * FROM court_records ORDER BY ingested_at DESC),
+stays AS (SELECT DISTINCT ON (record_id) * FROM corrections_records ORDER BY ingested_at DESC),
+convictions AS (SELECT * FROM trials WHERE verdict LIKE 'Guilty%')"""
+
+ATTRITION_FUNNEL = f"""{_LATEST}
+SELECT *, 100 * tried_crimes / reported_crimes AS tried_pct,
+       100 * convicted_crimes / reported_crimes AS convicted_pct,
+       100 * imprisoned_crimes / reported_crimes AS imprisoned_pct
+FROM (
+    SELECT crime_type, year(crime_date)::INT AS year, count(*) AS reported_crimes,
+           count(*) FILTER (crime_id IN (SELECT linked_crime_id FROM trials)) AS tried_crimes,
+           count(*) FILTER (crime_id IN (SELECT linked_crime_id FROM convictions))
+               AS convicted_crimes,
+           count(*) FILTER (crime_id IN (
+               SELECT linked_crime_id FROM convictions JOIN stays ON case_id = linked_case_id
+               WHERE imprisonment_start_date IS NOT NULL)) AS imprisoned_crimes
+    FROM crimes GROUP BY 1, 2
+)
+"""
+
+REOFFENDING = f"""{_LATEST},
+releases AS (
+    SELECT year(release_date)::INT AS release_year, release_reason,
+           (SELECT min(crime_date) FROM convictions c JOIN crimes ON crime_id = linked_crime_id
+            WHERE c.defendant_national_id = s.defendant_national_id AND case_id <> linked_case_id
+              AND crime_date - release_date BETWEEN 1 AND 365) - release_date AS days
+    FROM stays s
+    WHERE defendant_national_id IS NOT NULL AND release_date >= imprisonment_start_date
+      AND release_date + 365 <= (SELECT max(crime_date) FROM crimes)
+)
+SELECT release_year, release_reason, count(*) AS releases, count(days) AS reoffended,
+       100 * count(days) / count(*) AS reoffended_pct, avg(days) AS avg_days_to_reoffence
+FROM releases GROUP BY ALL
 """

@@ -4,8 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casework.reports import courts, dashboard, geography, headline, people, prisons, trends
+from casework.reports import (
+    courts,
+    dashboard,
+    geography,
+    headline,
+    outcomes,
+    pages,
+    people,
+    prisons,
+    trends,
+)
 from casework.reports.selection import EVERYTHING, Selection
+from casework.serving.load import served_cases
+from casework.serving.queries import scratch_serving
+from casework.sources.records import read_records
 from casework.warehouse.queries import linked_cases, scratch_warehouse
 
 # The selections that the trend page offers before a user sets any filter.
@@ -16,12 +29,23 @@ SAVED_SELECTIONS = {
     "releases": Selection(years=(2023, 2024), date_role="release_date"),
 }
 
+# The selections for which the figures of all pages are prepared.
+PAGE_SELECTIONS = {
+    **{name: SAVED_SELECTIONS[name] for name in ("all", "property", "coast")},
+    "crossed": Selection(countries=("Norvane",), cities=("Port Averil",)),
+}
+
 
 def analysis_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse and answer the headline questions from SQL views over it."""
     return headline.headline_report(spark, scratch_warehouse(spark, folder))
 
 
+def dashboard_pages_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and serve the warehouse, and answer all pages from there for the `PAGE_SELECTIONS`."""
+    return pages.all_figures(served_cases(spark, scratch_serving(spark, folder)), PAGE_SELECTIONS)
+
+
 def dashboard_filtered_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Cases per month under each of the `SAVED_SELECTIONS`."""
     return dashboard.filtered_trend(linked_cases(spark, folder), SAVED_SELECTIONS)
@@ -205,3 +229,13 @@ def ages_by_type(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_people_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated numbers of different victims and defendants per country and year."""
     return people.distinct_people_estimate(linked_cases(spark, folder))
+
+
+def crime_attrition_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many reported crimes reach trial, conviction and prison, per crime type and year."""
+    return outcomes.attrition_funnel(read_records(spark, folder))
+
+
+def reoffending_after_release(spark: SparkSession, folder: str) -> DataFrame:
+    """How often released people are convicted of a new crime committed within a year."""
+    return outcomes.reoffending(read_records(spark, folder))

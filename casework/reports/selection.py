@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,16 +36,18 @@ class Selection:
 
     def conditions(self) -> dict[str, Column]:
         """The condition on each attribute."""
-        chosen = {
-            self.date_role: (F.year(self.date_role), self.years),
-            "crime_type": (F.col("crime_type"), self.crime_types),
-            "country": (F.col("country"), self.countries),
-            "city": (F.col("city"), self.cities),
-        }
-        return {
-            attribute: value.isin(*allowed) if allowed else F.isnotnull(attribute)
-            for attribute, (value, allowed) in chosen.items()
+        chosen = {"crime_type": self.crime_types, "country": self.countries, "city": self.cities}
+        conditions = {
+            attribute: F.col(attribute).isin(*allowed) if allowed else F.isnotnull(attribute)
+            for attribute, allowed in chosen.items()
         }
+        # Ranges of dates, unlike a function of the date, reach the Parquet scan.
+        in_years = [
+            F.col(self.date_role).between(dt.date(year, 1, 1), dt.date(year, 12, 31))
+            for year in self.years
+        ]
+        is_dated = reduce(operator.or_, in_years) if in_years else F.isnotnull(self.date_role)
+        return {self.date_role: is_dated, **conditions}
 
     def of(self, cases: Cases) -> Cases:
         """The selected cases."""

@@ -13,6 +13,7 @@ from casework.session import concurrently
 from casework.sources.csv_files import read_written_csv, write_csv
 from casework.sources.tables import empty_table, read_table
 from casework.warehouse.layout import TABLES
+from casework.warehouse.star import tables_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,7 @@ def export_csv(
     spark: SparkSession, warehouse: str, export: str, single_file: bool = False
 ) -> CsvExport:
     """Replace one CSV folder per table, with booleans as 1 or 0. A failing table stops no other."""
+    warehouse = tables_folder(spark, warehouse)
 
     def export_table(name: str) -> DataFrame | None:
         try:

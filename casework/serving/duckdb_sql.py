@@ -17,3 +17,18 @@ SELECT unnest(['ml_metrics', 'ml_cluster_predictions', 'ml_verdict_predictions',
                'ml_per_class_metrics', 'ml_feature_importance', 'ml_cluster_profile',
                'ml_confusion_matrix']), 'skipped', 0, 0
 """
+
+SERVED_MEASURES = """
+SELECT crime_id, case_id, coalesce(p.crime_type, c.crime_type) AS crime_type, sentence_type,
+       if(isfinite(bail_amount), bail_amount, NULL) AS bail_amount,
+       if(isfinite(fine_amount), fine_amount, NULL) AS fine_amount,
+       try_cast(sentence_duration::BIGINT * CASE
+           WHEN lower(trim(sentence_unit, ' ')) IN ('year', 'years') THEN 12
+           WHEN lower(trim(sentence_unit, ' ')) IN ('month', 'months') THEN 1
+       END AS INT) AS sentence_duration_months,
+       if(release_date >= imprisonment_start_date, release_date - imprisonment_start_date, NULL)::INT
+           AS days_served
+FROM police_records p
+JOIN court_records c ON crime_id = linked_crime_id
+LEFT JOIN corrections_records ON linked_case_id = case_id
+"""

@@ -5,11 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casework.serving.csv_export import export_csv
-from casework.serving.load import load_audit, load_serving
+from casework.serving.load import load_audit, load_serving, served_cases
 from casework.sources.storage import scratch_folder
+from casework.warehouse.layout import SENTENCE_MEASURES
 from casework.warehouse.queries import scratch_warehouse
 
 
+def scratch_serving(spark: SparkSession, folder: str, sentence_measures: bool = False) -> str:
+    """Build and load a serving store that lasts as long as the application; return its location."""
+    warehouse = scratch_warehouse(spark, folder, sentence_measures)
+    serving = scratch_folder(spark, "serving")
+    load_serving(spark, warehouse, serving, sentence_measures=sentence_measures)
+    return serving
+
+
+def serving_sentence_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every case's bail, fine, sentence months and days served, as the serving store has them."""
+    cases = served_cases(spark, scratch_serving(spark, folder, sentence_measures=True))
+    attributes = ("crime_id", "case_id", "crime_type", "sentence_type", *SENTENCE_MEASURES)
+    rows = cases.rows(*attributes, "days_served")
+    return rows.withColumnRenamed("sentence_months", "sentence_duration_months")
+
+
 def serving_store_load(spark: SparkSession, folder: str) -> DataFrame:
     """Fill a serving store and refresh it. The audit of the refresh shows that nothing doubles."""
     warehouse, serving = scratch_warehouse(spark, folder), scratch_folder(spark, "serving")

@@ -5,8 +5,10 @@ Null is an empty field and empty text is `""`.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 _DIALECT = {
     "header": True,
@@ -33,6 +35,23 @@ def read_written_csv(spark: SparkSession, location: str, schema: StructType) ->
     return reader.csv(location, nullValue=_NO_REAL_TEXT, enforceSchema=False, mode="FAILFAST")
 
 
-def read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read someone else's CSV with a header, inferring the types and the line ending."""
-    return spark.read.options(**_DIALECT, multiLine=True, inferSchema=True).csv(location)
+def read_csv(
+    spark: SparkSession,
+    location: str,
+    declared: Mapping[str, str] | None = None,
+    has_line_breaks: bool = True,
+) -> DataFrame:
+    """Read someone else's CSV with a header, inferring the line ending and the undeclared types.
+
+    If no field `has_line_breaks`, large files are split over many tasks; otherwise each file is
+    read by one. Inferring takes a pass over the files, which is saved if all types are declared.
+    """
+    declared = declared or {}
+    options = {**_DIALECT, "multiLine": has_line_breaks, "nullValue": _NO_REAL_TEXT}
+    found = spark.read.options(**options).csv(location)
+    if not declared.keys() >= set(found.columns):
+        found = spark.read.options(**options, inferSchema=True).csv(location)
+    fields = [
+        StructField(name, DataType.fromDDL(declared.get(name, kind))) for name, kind in found.dtypes
+    ]
+    return spark.read.options(**options, enforceSchema=False).csv(location, StructType(fields))

@@ -4,39 +4,48 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEME = "kafka://"
 
-_BATCH_HEADER = "batch_id"
+# Written after a topic's name, this lets a reader go on if retention removed unread records.
+SKIP_LOST = "?skip-lost-records"
+
+_HEADERS = ("line_id", "batch_id")
 _MAX_PARTITIONS = 1 << 16
+_FIRST_OFFSET_ID = 1 << 62
 
 
 @dataclass(frozen=True)
 class Topic:
-    """A topic, written `kafka://host:port[,host:port]/name`."""
+    """A topic, written `kafka://host:port[,host:port]/name[?skip-lost-records]`."""
 
     servers: str
     name: str
+    skips_lost_records: bool = False
 
     @classmethod
     def parse(cls, location: str) -> Topic | None:
         """The topic that a location names, or None if it is a path."""
         if not location.startswith(SCHEME):
             return None
-        servers, _, name = location.removeprefix(SCHEME).partition("/")
-        if not servers or not name:
-            raise ValueError(f"expected {SCHEME}host:port/topic, got {location}")
-        return cls(servers, name)
+        servers, _, name = location.removeprefix(SCHEME).removesuffix(SKIP_LOST).partition("/")
+        if not servers or not name or "?" in name:
+            raise ValueError(f"expected {SCHEME}host:port/topic[{SKIP_LOST}], got {location}")
+        return cls(servers, name, location.endswith(SKIP_LOST))
+
+    def child(self, suffix: str) -> str:
+        """The location of the topic `NAME.suffix`, with the same servers and options."""
+        return f"{SCHEME}{self.servers}/{self.name}.{suffix}{SKIP_LOST * self.skips_lost_records}"
 
     def read_options(self, max_records: int | None = None) -> dict[str, str]:
-        """Start at the oldest record, and go on if retention has removed unread ones."""
+        """Start at the oldest record, and fail if unread ones are gone unless told to skip them."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "failOnDataLoss": "false",
+            "failOnDataLoss": str(not self.skips_lost_records).lower(),
             "includeHeaders": "true",
         }
         return options | ({"maxOffsetsPerTrigger": str(max_records)} if max_records else {})
@@ -53,24 +62,32 @@ class Topic:
 
 
 def records_as_lines(records: DataFrame) -> DataFrame:
-    """Kafka records as lines. A record without a batch header belongs to the batch of its hour."""
-    headers = F.filter("headers", lambda header: header["key"] == _BATCH_HEADER)
-    stated_batch = F.get(headers, 0)["value"].cast("string").try_cast("long")
+    """Kafka records as lines, numbered by their headers, so that a resent one is the same line.
+
+    A record of another producer is numbered by its offset and belongs to the batch of its hour.
+    """
+
+    def stated(name: str) -> Column:
+        headers = F.filter("headers", lambda header: header["key"] == name)
+        return F.get(headers, 0)["value"].cast("string").try_cast("long")
+
+    place = F.col("offset") * _MAX_PARTITIONS + F.col("partition") + _FIRST_OFFSET_ID
+    hour = F.floor(F.unix_seconds("timestamp") / 3600)
     return records.select(
-        (F.col("offset") * _MAX_PARTITIONS + F.col("partition")).alias("line_id"),
-        F.coalesce(stated_batch, F.floor(F.unix_seconds("timestamp") / 3600)).alias("batch_id"),
+        F.coalesce(stated("line_id"), place).alias("line_id"),
+        F.coalesce(stated("batch_id"), hour).alias("batch_id"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
 def messages_as_records(messages: DataFrame) -> DataFrame:
-    """Rows of `message_key`, `payload` and `batch_id` in the form that the Kafka sink takes."""
-    batch_header = F.struct(
-        F.lit(_BATCH_HEADER).alias("key"),
-        F.col("batch_id").cast("string").cast("binary").alias("value"),
-    )
+    """Lines with a `message_key` in the form that the Kafka sink takes."""
+    headers = [
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in _HEADERS
+    ]
     return messages.select(
         F.col("message_key").alias("key"),
         F.col("payload").alias("value"),
-        F.array(batch_header).alias("headers"),
+        F.array(*headers).alias("headers"),
     )

@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators.frames import require_columns, union_all
-from casework.operators.skew import HotKeys, find_hot_keys
+from casework.operators.skew import HotKeys, find_fan_out_keys, find_hot_keys, with_more_pieces
 from casework.session import concurrently
 from casework.sources.tables import empty_table, read_optional_table
 
@@ -60,19 +60,20 @@ class RecordTable:
         )
 
     def read_optional(
-        self, spark: SparkSession, stored: str | None, gold: str | None = None
+        self, spark: SparkSession, stored: str | None, streamed: DataFrame | None = None
     ) -> DataFrame | None:
-        """The rows in the folder of stored records and in the gold layer; None if in neither."""
-        places = [(stored, self.name), (gold, self.sender)]
-        found = [read_optional_table(spark, folder, name) for folder, name in places if folder]
+        """The rows in the folder of stored records and the `streamed` ones; None without either."""
+        found = [read_optional_table(spark, stored, self.name) if stored else None, streamed]
         parts = [self.conform(part) for part in found if part is not None]
         return union_all(parts) if parts else None
 
-    def read(self, spark: SparkSession, stored: str | None, gold: str | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, stored: str | None, streamed: DataFrame | None = None
+    ) -> DataFrame:
         """Like `read_optional`, but a missing table is an error."""
-        rows = self.read_optional(spark, stored, gold)
+        rows = self.read_optional(spark, stored, streamed)
         if rows is None:
-            raise FileNotFoundError(f"no {self.sender} records in {stored or gold}")
+            raise FileNotFoundError(f"no {self.sender} records in {stored or 'the lake'}")
         return rows
 
     def read_or_empty(self, spark: SparkSession, stored: str | None) -> DataFrame:
@@ -170,6 +171,12 @@ class HotIds:
     cases_in_court: HotKeys
     cases_in_corrections: HotKeys
 
+    @property
+    def multiply(self) -> bool:
+        """Whether some id is hot on both sides of its join."""
+        crimes = self.crimes_in_police.keys() & self.crimes_in_court.keys()
+        return bool(crimes or self.cases_in_court.keys() & self.cases_in_corrections.keys())
+
 
 @dataclass(frozen=True, eq=False)
 class Records:
@@ -196,6 +203,20 @@ class Records:
     def spark(self) -> SparkSession:
         return self.police.sparkSession
 
+    def where(self, condition: Column) -> Records:
+        """The rows of all three tables that meet a condition, such as one on their stamp."""
+        tables = (self.police, self.court, self.corrections)
+        return Records(*[table.where(condition) for table in tables])
+
+    @cached_property
+    def hot_or_multiplying(self) -> HotIds:
+        """The `hot` ids, and those with enough rows on both sides to flood one task of a join."""
+        crimes, cases = find_fan_out_keys(
+            (self.police.select("crime_id"), self.court.select("linked_crime_id")),
+            (self.court.select("case_id"), self.corrections.select("linked_case_id")),
+        )
+        return HotIds(*map(with_more_pieces, vars(self.hot).values(), (crimes, crimes, cases, cases)))
+
     @cached_property
     def hot(self) -> HotIds:
         probes = [
@@ -207,20 +228,22 @@ class Records:
         return HotIds(*[keys for of_table in found for keys in of_table.values()])
 
 
-def read_records(spark: SparkSession, stored: str | None, gold: str | None = None) -> Records:
-    """The stored records, plus those that the streams added to the gold layer if one is named.
+def read_records(
+    spark: SparkSession, stored: str | None, streamed: Mapping[str, DataFrame | None] | None = None
+) -> Records:
+    """The stored records, plus the gold rows that are `streamed` by each sender, if any.
 
     Police and court records must exist; missing corrections records count as empty.
     """
 
     def read(table: RecordTable) -> DataFrame | None:
         reader = table.read_optional if table is CORRECTIONS_RECORDS else table.read
-        return reader(spark, stored, gold)
+        return reader(spark, stored, (streamed or {}).get(table.sender))
 
     police, court, corrections = concurrently(
         spark, read, (POLICE_RECORDS, COURT_RECORDS, CORRECTIONS_RECORDS)
     )
     if corrections is None:
-        log.warning("no corrections records in %s; going on without them", stored or gold)
+        log.warning("there are no corrections records; going on without them")
         corrections = CORRECTIONS_RECORDS.empty(spark)
     return Records(police, court, corrections)

@@ -41,6 +41,13 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
         raise OSError(f"could not rename {location} to {new_location}")
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of one small file in UTF-8."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write one small file in place of an earlier one."""
     file_system, path = _locate(spark, location)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from casework.session import concurrently
-from casework.sources.kafka import SCHEME, Topic
+from casework.sources.kafka import Topic
 from casework.sources.storage import exists, find
 from casework.sources.tables import DONE_MARKER, WRITE_DONE_MARKER, read_optional, table_path
 
@@ -25,8 +25,8 @@ SMALL_LOAD_LINES = 200_000
 
 def feed_location(spark: SparkSession, feeds: str, feed: str) -> str:
     """Where a feed is: topic `PREFIX.police` or table `police_feed` of a folder, and so on."""
-    if feeds.startswith(SCHEME):
-        return f"{feeds}.{feed}"
+    if prefix := Topic.parse(feeds):
+        return prefix.child(feed)
     return table_path(spark, feeds, f"{feed}_feed")
 
 
@@ -68,6 +68,15 @@ class Load:
     def name(self) -> str:
         return f"{self.stream_id}-{self.number:09d}"
 
+    @property
+    def folder(self) -> str:
+        return f"load={self.name}"
+
+    @property
+    def mark(self) -> dict[str, int]:
+        """What a manifest records to say that the stream has come this far."""
+        return {self.stream_id: self.number}
+
     @property
     def is_small(self) -> bool:
         return self.line_count is not None and self.line_count <= SMALL_LOAD_LINES
@@ -136,7 +145,7 @@ class LoadTable:
         return rows.drop("load")
 
     def _folder(self, load: Load) -> str:
-        return f"{self.path}/load={load.name}"
+        return f"{self.path}/{load.folder}"
 
 
 def append_all(rows: Mapping[LoadTable, DataFrame], load: Load) -> None:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,10 +25,18 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 
 def read_optional(spark: SparkSession, location: str) -> DataFrame | None:
     """The Parquet table at `location`, or None if it is missing or holds no file yet."""
-    if not exists(spark, location):
-        return None
+    return _unless_fileless(spark.read, location) if exists(spark, location) else None
+
+
+def read_paths(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame | None:
+    """Some folders or files of a partitioned table, named relative to it; None without a file."""
+    reader = spark.read.option("basePath", table)
+    return _unless_fileless(reader, *[f"{table}/{path}" for path in paths]) if paths else None
+
+
+def _unless_fileless(reader: DataFrameReader, *locations: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(location)
+        return reader.parquet(*locations)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None

@@ -1,40 +1,77 @@
-"""A table that is replaced by writing a new version beside the old one."""
+"""A keyed table that is changed by writing new versions of some of its buckets."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from casework.sources.manifest import Manifest
 from casework.sources.storage import find
-from casework.sources.tables import DONE_MARKER, WRITE_DONE_MARKER
+from casework.sources.tables import read_paths
+
+BUCKET_BYTES = 64 * 2**20
+MIN_BUCKETS, MAX_BUCKETS = 8, 2**18
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Folders `v000001`, `v000002` and so on, of which the last complete one is the table.
+    """One state of a table whose rows lie in buckets by the hash of their `key`.
 
-    A write that is stopped leaves the earlier version in force. There must be one writer at a
-    time, and old versions stay until the storage's retention rules remove them.
+    A write that is stopped leaves the earlier version in force. Replaced buckets stay until the
+    storage's retention rules remove them.
     """
 
-    spark: SparkSession
+    manifest: Manifest
     path: str
+    key: str
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, key: str) -> VersionedTable:
+        """The version in force."""
+        return cls(Manifest.latest(spark, f"{path}/manifests"), path, key)
 
+    @property
     def version(self) -> int:
-        """The number of the version in force; 0 if none has been written."""
-        markers = find(self.spark, f"{self.path}/v[0-9]*/{DONE_MARKER}")
-        return max((int(marker.split("/")[-2][1:]) for marker in markers), default=0)
-
-    def read(self) -> DataFrame | None:
-        """The version in force, or None."""
-        version = self.version()
-        return self.spark.read.parquet(self._folder(version)) if version else None
-
-    def replace(self, rows: DataFrame) -> None:
-        """Write the next version, which may be computed from the one in force."""
-        writer = rows.write.options(**WRITE_DONE_MARKER).mode("overwrite")
-        writer.parquet(self._folder(self.version() + 1))
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
+        """The number of this version; 0 if none has been written."""
+        return self.manifest.version
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame | None:
+        """All rows, or those of some buckets; None if there are none."""
+        paths = [path for at, path in self._paths().items() if buckets is None or at in buckets]
+        rows = read_paths(self.manifest.spark, self.path, paths)
+        return None if rows is None else rows.drop("write", "bucket")
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that the keys of these rows belong in."""
+        found = rows.select(self._bucket(self.manifest.marks["buckets"])).distinct().collect()
+        return {bucket for (bucket,) in found}
+
+    def create(self, rows: DataFrame, size_bytes: int) -> VersionedTable:
+        """Replace all rows, in as many buckets as suit a table of about this size."""
+        count = min(max(MIN_BUCKETS, math.ceil(size_bytes / BUCKET_BYTES)), MAX_BUCKETS)
+        return self._write(rows, count, self._paths())
+
+    def replace(self, rows: DataFrame, buckets: Collection[int]) -> VersionedTable:
+        """Replace some buckets by these rows, which may be computed from this version."""
+        return self._write(rows, self.manifest.marks["buckets"], buckets)
+
+    def _write(self, rows: DataFrame, count: int, replaced: Collection[int]) -> VersionedTable:
+        folder = f"write={self.manifest.next_name()}"
+        bucketed = rows.withColumn("bucket", self._bucket(count)).repartitionById(count, "bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        written = find(self.manifest.spark, f"{self.path}/{folder}/bucket=*")
+        paths = [path for at, path in self._paths().items() if at not in replaced]
+        paths += [f"{folder}/{path.rpartition('/')[2]}" for path in written]
+        retired = [f"{self.path}/{path}" for at, path in self._paths().items() if at in replaced]
+        manifest = self.manifest.commit({"rows": paths}, {"buckets": count}, retired)
+        return replace(self, manifest=manifest)
+
+    def _paths(self) -> dict[int, str]:
+        return {int(path.rpartition("=")[2]): path for path in self.manifest.paths.get("rows", ())}
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(count)).cast("int")

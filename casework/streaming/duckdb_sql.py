@@ -44,9 +44,12 @@ def _bad_id(column: str, prefix: str) -> str:
     return f"regexp_full_match({column}, '{prefix}-[0-9A-F]{{32}}') IS NOT TRUE"
 
 
+# DuckDB reads neither a decimal comma nor a time without seconds.
+_STAMP_TEXT = rf"""regexp_replace(
+    replace({_text("_ingested_at")}, ',', '.'), '(T[0-9]+:[0-9]+)([Z+-])', '\1:00\2')"""
 _STAMP = f"""
-    CASE WHEN regexp_matches({_text("_ingested_at")}, 'T.*(Z|[+-][0-9:]+)$')
-         THEN make_timestamp(epoch_us(try_cast({_text("_ingested_at")} AS TIMESTAMPTZ))) END"""
+    CASE WHEN regexp_matches({_STAMP_TEXT}, 'T.*(Z|[+-][0-9:]+)$')
+         THEN make_timestamp(epoch_us(try_cast({_STAMP_TEXT} AS TIMESTAMPTZ))) END"""
 
 _COLUMNS = {
     "police": f"""
@@ -285,6 +288,48 @@ FROM court_checked LEFT JOIN arrivals ON crime_id = linked_crime_id
 WHERE failed_rules IS NULL
 """
 
+LATE_CASE_OUTCOMES = f"""
+WITH {FEED_STAGES},
+first_cases AS (
+    SELECT case_id, first(arrival ORDER BY place) AS arrival,
+           first(defendant_national_id ORDER BY place) AS defendant
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY case_id ORDER BY arrival NULLS FIRST, stamp, batch_id, line_id) AS place
+        FROM (
+            SELECT case_id, defendant_national_id, NULL AS arrival, ingested_at AS stamp,
+                   NULL AS batch_id, NULL AS line_id
+            FROM court_records
+            UNION ALL
+            SELECT c.case_id, defendant_national_id, admitted_batch_id, NULL, c.batch_id, line_id
+            FROM ({LATE_PARENT_OUTCOMES}) JOIN court_checked c USING (line_id)
+            WHERE outcome <> 'orphan'
+        )
+    )
+    GROUP BY case_id
+)
+SELECT line_id, batch_id, record_id, linked_case_id,
+       CASE WHEN case_id IS NULL THEN 'orphan'
+            WHEN defendant IS DISTINCT FROM defendant_national_id THEN 'identity_mismatch'
+            WHEN arrival > batch_id THEN 'recovered' ELSE 'on_time' END AS outcome,
+       CASE outcome WHEN 'on_time' THEN batch_id WHEN 'recovered' THEN arrival END
+           AS admitted_batch_id
+FROM corrections_checked LEFT JOIN first_cases ON case_id = linked_case_id
+WHERE failed_rules IS NULL
+"""
+
+_GOLD_SIZES = _union(
+    f"SELECT '{feed}', (SELECT count(*) FROM {feed}_records), (SELECT count(*) FROM {feed}_gold)"
+    for feed in _RULES
+)
+GOLD_GROWTH = f"""
+WITH {FEED_STAGES}, sizes(feed, stored, added) AS ({_GOLD_SIZES})
+SELECT 'delivery' AS check_name, feed, stored AS rows_before, stored + added AS rows_after,
+       added AS growth, max(added) OVER () > 0 AS healthy
+FROM sizes
+UNION ALL SELECT 'idle', feed, stored + added, stored + added, 0, false FROM sizes
+"""
+
 LIVE_COUNTS = f"""
 WITH {_checked("police")}
 SELECT event_date, country, city, crime_type, count(DISTINCT crime_id) AS crime_count

@@ -113,10 +113,19 @@ class Feed:
         """The columns of an accepted row."""
         return (self.key, "line_id", *[name for name in self.cleaning() if name != self.key])
 
+    @property
+    def person_id(self) -> str:
+        """The column of the victim's or the defendant's national id."""
+        return f"{self.person}_national_id"
+
     @property
     def id_columns(self) -> tuple[str, ...]:
         """The columns of a record by which later lines are checked against it."""
-        return (self.key, f"{self.person}_national_id", "ingested_at")
+        return (self.key, self.person_id, "ingested_at")
+
+    def linked_id(self) -> Column:
+        """The id of a row's parent; null in a feed that has none."""
+        return F.col(self.link.column) if self.link else F.lit(None).cast("string")
 
 
 def _texts(source: str, *names: str, prefix: str = "") -> dict[str, Column]:

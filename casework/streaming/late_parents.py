@@ -1,7 +1,12 @@
-"""Holding court lines that arrive before their crime, and admitting them once it comes."""
+"""Holding lines that arrive before their parent, and admitting them once it comes.
+
+What is reported follows from the batch numbers of all lines so far, and not from the order in which
+the stream happened to read them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,45 +14,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casework.operators.frames import union_all, use_all_cores
-from casework.operators.history import narrow_history
+from casework.operators.history import matching, narrow_history
 from casework.operators.skew import look_up
-from casework.session import concurrently
-from casework.sources.storage import cached
-from casework.sources.streams import (
-    Load,
-    LoadTable,
-    append_all,
-    feed_location,
-    read_lines,
-    start_stream,
-)
+from casework.sources.storage import materialize, scratch_scope
+from casework.sources.streams import Load, LoadTable, feed_location, read_lines, start_stream
+from casework.sources.table_set import WITHDRAWN, Table, TableSet
 from casework.sources.tables import empty_table
-from casework.streaming.feeds import COURT, POLICE
+from casework.streaming.feeds import CORRECTIONS, COURT, POLICE, Feed
 from casework.streaming.quality import valid_lines
+from casework.streaming.triage import MISMATCH, ORPHAN
+
+ON_TIME, RECOVERED = "on_time", "recovered"
+
+# The folders of admitted lines, which an ingest can read in place of the raw feeds.
+ADMITTED = {COURT: "admitted", CORRECTIONS: "admitted_stays"}
 
-_LINK = "linked_crime_id"
-_LINE = "line_id long, batch_id long, case_id string, linked_crime_id string"
-_SCHEMAS = {
-    "crimes": "linked_crime_id string, crime_batch_id long",
-    "held": f"{_LINE}, payload string",
-    "admitted": f"{_LINE}, payload string, outcome string, admitted_batch_id long",
-}
+_TABLES = (Table("lines", None, ("own_id", "linked_id")), Table("held", None, ("linked_id",), True))
+_IDENTITY = ("feed", "line_id")
+_LINE = "feed string, line_id long, batch_id long, own_id string, linked_id string, person string"
 _BEFORE_ALL_BATCHES = -(1 << 63)
 
 
 @dataclass(frozen=True)
 class WaitingRoom:
-    """Three append-only tables under `root` that let a court line wait without a time limit.
+    """Tables under `root` that let the lines of `feeds`, parents first, wait without a time limit.
 
-    `crimes` has the batch in which each crime first came, `held` the lines whose crime was unknown
-    on arrival, and `admitted` the lines whose crime is known. A crime is new only once, so each
-    held line is released once and nothing is ever updated. The admitted lines keep their payload:
-    `root/admitted` is a feed that the court ingest can read in place of the raw one.
+    `lines` has the ids of every valid line, and `held` the lines that are not admitted yet. A line
+    is admitted once, when its parent is admitted and names the same person.
     """
 
     spark: SparkSession
     root: str
     stored: str | None = None
+    feeds: Sequence[Feed] = (POLICE, COURT)
 
     def start(
         self,
@@ -56,73 +55,117 @@ class WaitingRoom:
         every: str | None = None,
         batch_limit: int | None = None,
     ) -> StreamingQuery:
-        """Read the police and court feeds under a folder or topic prefix as one stream."""
+        """Read the feeds under a folder or topic prefix as one stream."""
         lines = union_all(
             read_lines(self.spark, feed_location(self.spark, sources, name), batch_limit).select(
                 F.lit(name).alias("feed"), "*"
             )
-            for name in (POLICE.name, COURT.name)
+            for name in (feed.name for feed in self.feeds)
         )
         return start_stream(lines, self, checkpoint, every)
 
     def __call__(self, lines: DataFrame, load: Load) -> None:
-        if self._table("admitted").has(load):
+        tables = self._tables()
+        if tables.has(load):
             return
-        police, court = (
-            valid_lines(use_all_cores(lines.where(F.col("feed") == feed.name)), feed)
-            for feed in (POLICE, COURT)
+        with scratch_scope(self.spark):
+            arrived = materialize(union_all(_arrivals(lines, feed) for feed in self.feeds))
+            rows = {"lines": arrived.drop("payload")}
+            known = self._known(tables).unionByName(rows["lines"])
+            judged = [self._admit(feed, arrived, known, tables, load) for feed in self.feeds[1:]]
+            was_held, is_admitted = F.col("was_held"), F.isnotnull("admitted_batch_id")
+            rows["held"] = union_all(judged).where(~was_held & ~is_admitted).select(*arrived.columns)
+            rows[WITHDRAWN] = union_all(judged).where(was_held & is_admitted).select(*_IDENTITY)
+            tables.append(rows, load.mark)
+
+    def outcomes(self, feed: Feed = COURT) -> DataFrame:
+        """Every valid line of a feed so far, with its outcome and the batch that admitted it."""
+        known = self._known(self._tables())
+        return self._judge(_of(known, feed), feed, known, lambda rows, _: rows).select(
+            "line_id",
+            "batch_id",
+            F.col("own_id").alias(feed.key),
+            F.col("linked_id").alias(feed.link.column),
+            "outcome",
+            "admitted_batch_id",
         )
-        reported = police.groupBy(F.col("crime_id").alias(_LINK)).agg(
-            F.min("batch_id").alias("crime_batch_id")
+
+    def _admit(
+        self, feed: Feed, arrived: DataFrame, known: DataFrame, tables: TableSet, load: Load
+    ) -> DataFrame:
+        """Judge a feed's new lines and the held ones that these may concern; pass on the admitted."""
+        lines = _of(arrived, feed).withColumn("was_held", F.lit(False))
+        if (held := tables.read("held")) is not None:
+            concerned = matching(_of(held, feed), _touched(feed.link.parent, arrived, known))
+            lines = materialize(lines.unionByName(concerned.withColumn("was_held", F.lit(True))))
+        judged = materialize(self._judge(lines, feed, known, narrow_history))
+        target = LoadTable(self.spark, f"{self.root}/{ADMITTED[feed]}")
+        if not target.has(load):
+            admitted = judged.where(F.isnotnull("admitted_batch_id"))
+            target.append(admitted.select("line_id", "batch_id", "payload"), load)
+        return judged
+
+    def _judge(
+        self,
+        lines: DataFrame,
+        feed: Feed,
+        known: DataFrame,
+        narrow: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Add `outcome` and `admitted_batch_id`, from the parent's row that was admitted first."""
+        if feed.link is None:
+            return lines.withColumn("admitted_batch_id", F.col("batch_id"))
+        parent, wanted = feed.link.parent, lines.select(F.col("linked_id").alias("own_id"))
+        stored = parent.records.read_or_empty(self.spark, self.stored).select(
+            *parent.id_columns, F.lit(_BEFORE_ALL_BATCHES)
         )
-        arrived = court.select("line_id", "batch_id", "case_id", _LINK, "payload")
-        with cached(reported), cached(arrived):
-            reported_count, arrived_count = concurrently(
-                self.spark, lambda rows: rows.count(), (reported, arrived)
-            )
-            earlier = self._earlier_crimes(load)
-            repeated = narrow_history(earlier, reported.select(_LINK), reported_count)
-            new_crimes = reported.join(repeated.select(_LINK).distinct(), _LINK, "left_anti")
-            parents = (
-                narrow_history(earlier, arrived.select(_LINK), arrived_count)
-                .unionByName(reported)
-                .groupBy(_LINK)
-                .agg(F.min("crime_batch_id").alias("crime_batch_id"))
-            )
-            matched = look_up(arrived, parents, _LINK)
-            released = look_up(self._read("held", load), new_crimes, _LINK, "inner")
-            waiting = matched.where(F.isnull("crime_batch_id")).drop("crime_batch_id")
-            append_all({self._table("crimes"): new_crimes, self._table("held"): waiting}, load)
-            admitted = matched.where(F.isnotnull("crime_batch_id")).unionByName(released)
-            self._table("admitted").append(_with_outcome(admitted), load)
-
-    def outcomes(self) -> DataFrame:
-        """Every valid court line so far: 'on_time', 'recovered', or 'orphan' while it waits."""
-        admitted = self._read("admitted")
-        orphans = self._read("held").join(admitted, "line_id", "left_anti")
-        return union_all([admitted, orphans.withColumn("outcome", F.lit("orphan"))]).select(
-            "line_id", "batch_id", "case_id", _LINK, "outcome", "admitted_batch_id"
+        stored = narrow(stored.toDF("own_id", "person", "ingested_at", "admitted_batch_id"), wanted)
+        sent = self._judge(narrow(_of(known, parent), wanted), parent, known, narrow)
+        facts = [F.min("admitted_batch_id").alias("arrival")]
+        refusal = F.when(F.isnull("arrival"), ORPHAN)
+        if feed.link.same_person:
+            order = F.struct("admitted_batch_id", "ingested_at", "batch_id", "line_id")
+            facts.append(F.min_by("person", order).alias("of_parent"))
+            refusal = refusal.when(~F.equal_null("person", "of_parent"), MISMATCH)
+        parents = (
+            union_all([stored, sent.where(F.isnotnull("admitted_batch_id"))])
+            .groupBy(F.col("own_id").alias("linked_id"))
+            .agg(*facts)
         )
-
-    def _earlier_crimes(self, load: Load) -> DataFrame:
-        stored = POLICE.records.read_or_empty(self.spark, self.stored).select(
-            F.col("crime_id").alias(_LINK), F.lit(_BEFORE_ALL_BATCHES).alias("crime_batch_id")
+        timing = F.when(F.col("arrival") <= F.col("batch_id"), ON_TIME).otherwise(RECOVERED)
+        return look_up(lines, parents, "linked_id").select(
+            *lines.columns,
+            F.coalesce(refusal, timing).alias("outcome"),
+            F.when(refusal.isNull(), F.greatest("batch_id", "arrival")).alias("admitted_batch_id"),
         )
-        return stored.unionByName(self._read("crimes", load))
 
-    def _table(self, name: str) -> LoadTable:
-        return LoadTable(self.spark, f"{self.root}/{name}")
+    def _tables(self) -> TableSet:
+        return TableSet.open(self.spark, self.root, _TABLES, identity=_IDENTITY)
+
+    def _known(self, tables: TableSet) -> DataFrame:
+        lines = tables.read("lines")
+        return empty_table(self.spark, _LINE) if lines is None else lines
+
+
+def _arrivals(lines: DataFrame, feed: Feed) -> DataFrame:
+    return valid_lines(use_all_cores(_of(lines, feed)), feed).select(
+        *_IDENTITY,
+        "batch_id",
+        F.col(feed.key).alias("own_id"),
+        feed.linked_id().alias("linked_id"),
+        F.col(feed.person_id).alias("person"),
+        "payload",
+    )
+
 
-    def _read(self, name: str, without: Load | None = None) -> DataFrame:
-        rows = self._table(name).read(without)
-        return empty_table(self.spark, _SCHEMAS[name]) if rows is None else rows
+def _touched(feed: Feed, arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """As `linked_id`, a feed's ids that have a new line or a line whose parent is touched."""
+    ids = _of(arrived, feed).select("own_id")
+    if feed.link:
+        below = matching(_of(known, feed), _touched(feed.link.parent, arrived, known))
+        ids = ids.unionByName(below.select("own_id"))
+    return ids.toDF("linked_id")
 
 
-def _with_outcome(admitted: DataFrame) -> DataFrame:
-    on_time = F.col("crime_batch_id") <= F.col("batch_id")
-    return admitted.withColumns(
-        {
-            "outcome": F.when(on_time, "on_time").otherwise("recovered"),
-            "admitted_batch_id": F.greatest("batch_id", "crime_batch_id"),
-        }
-    ).drop("crime_batch_id")
+def _of(lines: DataFrame, feed: Feed) -> DataFrame:
+    return lines.where(F.col("feed") == feed.name)

@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from casework.operators.frames import use_all_cores
 from casework.operators.history import narrow_history
 from casework.sources.storage import cached
-from casework.sources.streams import Load, LoadTable, append_all, read_lines, start_stream
+from casework.sources.streams import Load, read_lines, start_stream
+from casework.sources.table_set import Table, TableSet
 from casework.sources.tables import empty_table
 from casework.streaming.feeds import POLICE
 from casework.streaming.quality import valid_lines
 
 _GROUP = ("event_date", "country", "city", "crime_type")
+_TABLES = (Table("seen", lookup_columns=("crime_id",)), Table("counts"))
 _COUNTS_SCHEMA = "event_date date, country string, city string, crime_type string, crime_count long"
 
 
@@ -38,26 +40,28 @@ class LiveCounts:
         return start_stream(read_lines(self.spark, source, batch_limit), self, checkpoint, every)
 
     def __call__(self, lines: DataFrame, load: Load) -> None:
+        tables = self._tables()
+        if tables.has(load):
+            return
         reports = valid_lines(use_all_cores(lines), POLICE).select(*_GROUP, "crime_id").distinct()
         with cached(reports):
-            report_count = reports.count()
-            if report_count == 0:
+            if reports.count() == 0:
                 return
             unseen = reports
-            seen = self._table("seen").read(without=load)
+            seen = tables.read("seen")
             if seen is not None:
-                seen = narrow_history(seen, reports.select("crime_id"), report_count)
+                seen = narrow_history(seen, reports.select("crime_id"))
                 unseen = reports.subtract(seen.select(*reports.columns))
             with cached(unseen):
                 increments = unseen.groupBy(*_GROUP).agg(F.count("*").alias("crime_count"))
-                append_all({self._table("seen"): unseen, self._table("counts"): increments}, load)
+                tables.append({"seen": unseen, "counts": increments}, load.mark)
 
     def counts(self) -> DataFrame:
         """The number of distinct crimes so far per day, country, city and type."""
-        increments = self._table("counts").read()
+        increments = self._tables().read("counts")
         if increments is None:
             return empty_table(self.spark, _COUNTS_SCHEMA)
         return increments.groupBy(*_GROUP).agg(F.sum("crime_count").alias("crime_count"))
 
-    def _table(self, name: str) -> LoadTable:
-        return LoadTable(self.spark, f"{self.root}/{name}")
+    def _tables(self) -> TableSet:
+        return TableSet.open(self.spark, self.root, _TABLES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from casework.operators.frames import union_all
 from casework.session import concurrently
 from casework.sources.kafka import Topic
 from casework.sources.landing import number_lines, read_landing, unwrap_lines
-from casework.sources.storage import cached
+from casework.sources.storage import cached, exists, write_text
 from casework.sources.streams import Load, LoadTable, feed_location, start_stream
 from casework.sources.tables import empty_table
 from casework.streaming.feeds import FEEDS, FEEDS_BY_NAME
@@ -54,23 +55,31 @@ class Publisher:
         The three ways may share a checkpoint, which remembers the files that are done.
         """
         landed = read_landing(self.spark, landing, list(FEEDS_BY_NAME), batch)
-        return start_stream(landed, self, checkpoint, every)
+        return start_stream(landed, partial(self.publish, f"{checkpoint}/sent"), checkpoint, every)
 
-    def __call__(self, landed: DataFrame, load: Load) -> None:
+    def publish(self, receipts: str, landed: DataFrame, load: Load) -> None:
+        """Send one micro-batch, leaving in `receipts` a file for each topic that has taken it.
+
+        A replay skips those topics. If a send was cut short, its lines go out again under the
+        same line ids, by which the ingest drops them.
+        """
         lines = unwrap_lines(landed) if self.numbered else number_lines(landed, load)
         with cached(key_lines(lines)) as keyed:
             tallies = keyed.groupBy("feed").agg(F.count_if("is_readable"), F.count("*")).collect()
             feeds = [feed for feed, published, _ in tallies if published]
-            concurrently(self.spark, lambda feed: self._send(keyed, feed, load), feeds)
+            concurrently(self.spark, lambda feed: self._send(keyed, feed, load, receipts), feeds)
         for feed, published, total in sorted(tallies):
             log.info("%s: published=%d unreadable=%d", feed, published, total - published)
 
-    def _send(self, keyed: DataFrame, feed: str, load: Load) -> None:
+    def _send(self, keyed: DataFrame, feed: str, load: Load, receipts: str) -> None:
         messages = keyed.where(F.col("is_readable") & (F.col("feed") == feed)).select(
             "line_id", "batch_id", "message_key", "payload"
         )
         if topic := Topic.parse(feed_location(self.spark, self.target, feed)):
-            topic.write(messages)
+            receipt = f"{receipts}/{topic.name}/{load.name}"
+            if not exists(self.spark, receipt):
+                topic.write(messages)
+                write_text(self.spark, receipt, "")
         elif not self._table(feed).has(load):
             self._table(feed).append(messages, load)
 

@@ -6,6 +6,7 @@ What they write goes to scratch folders that last as long as the application.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,10 @@ from pyspark.sql import functions as F
 from casework.operators.frames import union_all, use_all_cores
 from casework.sources.storage import scratch_folder
 from casework.sources.streams import LINE_SCHEMA, feed_location, read_lines, start_stream
-from casework.sources.versions import VersionedTable
-from casework.streaming import quality
+from casework.streaming import quality, upkeep
 from casework.streaming.feeds import CORRECTIONS, COURT, FEEDS, POLICE, Feed
 from casework.streaming.ingest import BronzeLanding, ingest_waiting
-from casework.streaming.lake import AUDIT, BRONZE, GOLD, QUARANTINE, Lake, Layer
+from casework.streaming.lake import BRONZE, GOLD, QUARANTINE, Lake
 from casework.streaming.late_parents import WaitingRoom
 from casework.streaming.live_counts import LiveCounts
 from casework.streaming.upsert import merge_court_lines
@@ -85,12 +85,15 @@ def _scratch_lake(spark: SparkSession, folder: str) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"), stored=folder)
 
 
-def _gold_rows(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Ingest a feed into all layers. Of the feeds above it, only the id index is needed."""
+def _ingested(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> Lake:
     lake = _scratch_lake(spark, folder)
-    checkpoints = f"{lake.root}/checkpoints"
-    ingest_waiting(folder, lake, checkpoints, FEEDS[: FEEDS.index(feed)], layers=())
-    ingest_waiting(folder, lake, checkpoints, [feed])
+    ingest_waiting(folder, lake, f"{lake.root}/checkpoints", feeds)
+    return lake
+
+
+def _gold_rows(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """Ingest a feed after the feeds above it."""
+    lake = _ingested(spark, folder, FEEDS[: FEEDS.index(feed) + 1])
     return lake.read(GOLD, feed).select(*feed.record_columns)
 
 
@@ -110,20 +113,25 @@ def corrections_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _gold_rows(spark, folder, CORRECTIONS).drop("source_system")
 
 
-def _ingested(spark: SparkSession, folder: str, layer: Layer) -> Lake:
-    lake = _scratch_lake(spark, folder)
-    ingest_waiting(folder, lake, f"{lake.root}/checkpoints", layers=[layer])
-    return lake
-
-
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that does not reach gold, with the reason."""
-    return _ingested(spark, folder, QUARANTINE).read_all(QUARANTINE)
+    return _ingested(spark, folder).read_all(QUARANTINE)
 
 
 def feed_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What became of the lines of every delivered batch."""
-    return _ingested(spark, folder, AUDIT).batch_audit()
+    return _ingested(spark, folder).batch_audit()
+
+
+def gold_growth_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How gold grows while the ingests take in their feeds, and while they have nothing new."""
+    lake = _scratch_lake(spark, folder)
+    ingest = partial(ingest_waiting, folder, lake, f"{lake.root}/checkpoints")
+    checks = {name: upkeep.watch_gold(lake, ingest) for name in ("delivery", "idle")}
+    return union_all(
+        upkeep.growth_report(spark, check).select(F.lit(name).alias("check_name"), "*")
+        for name, check in checks.items()
+    )
 
 
 def _bronze_rows(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -155,6 +163,13 @@ def court_late_parent_retry(spark: SparkSession, folder: str) -> DataFrame:
     return room.outcomes()
 
 
+def corrections_late_parent_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """For each valid prison line, whether its case came in time or at all, with the same person."""
+    room = WaitingRoom(spark, scratch_folder(spark, "waiting-room"), folder, FEEDS)
+    room.start(folder, f"{room.root}/checkpoint").awaitTermination()
+    return room.outcomes(CORRECTIONS)
+
+
 def live_crime_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The daily crime counts per city and type after the whole police stream."""
     live = LiveCounts(spark, scratch_folder(spark, "live-counts"))
@@ -167,7 +182,7 @@ def court_records_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every case after merging the court feed into the stored records."""
     merged = merge_court_lines(
         feed_table(spark, folder, COURT),
-        VersionedTable(spark, scratch_folder(spark, "court-cases")),
+        scratch_folder(spark, "court-cases"),
         COURT.records.read(spark, folder),
     )
     return merged.select(

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casework.operators.frames import union_all, use_all_cores
-from casework.operators.history import fits_broadcast
+from casework.operators.frames import stored_bytes, union_all, use_all_cores
 from casework.operators.resolve import last_row
 from casework.sources.records import COURT_RECORDS
-from casework.sources.storage import materialize
+from casework.sources.storage import materialize, scratch_scope
+from casework.sources.tables import empty_table
 from casework.sources.versions import VersionedTable
 from casework.streaming.feeds import COURT
 from casework.streaming.quality import valid_lines
@@ -17,27 +17,34 @@ from casework.streaming.quality import valid_lines
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
-def merge_court_lines(lines: DataFrame, table: VersionedTable, stored: DataFrame) -> DataFrame:
-    """Write the next version of `table` and return it. The first version starts from `stored`.
+def merge_court_lines(lines: DataFrame, folder: str, stored: DataFrame) -> DataFrame:
+    """Write the next version of the cases in `folder` and return it. The first starts from `stored`.
 
     Every case has one row, with the `action` that this merge took and the `line_id` that the row
-    came from. After the first merge, a small batch shuffles only the cases that it touches.
+    came from. A later merge reads and rewrites only the buckets that its cases are in.
     """
-    amendments = _amendments(lines)
-    current = table.read()
-    if current is None:
-        table.replace(latest_versions(COURT_RECORDS.conform(stored), amendments))
-        return table.read()
+    table = VersionedTable.open(lines.sparkSession, folder, "case_id")
+    this_merge = F.lit(table.version + 1)
 
-    current, amendments = current.drop("action"), materialize(amendments)
-    if fits_broadcast(amendments.count()):
-        touched = F.broadcast(amendments.select("case_id"))
-        others = current.join(touched, "case_id", "left_anti").withColumn("action", F.lit(KEPT))
-        merged = latest_versions(current.join(touched, "case_id", "left_semi"), amendments)
-        table.replace(merged.unionByName(others, allowMissingColumns=True))
-    else:
-        table.replace(latest_versions(current, amendments))
-    return table.read()
+    def merged(current: DataFrame, amendments: DataFrame) -> DataFrame:
+        return latest_versions(current, amendments).withColumn("merge", this_merge)
+
+    with scratch_scope(lines.sparkSession):
+        if table.version:
+            amendments = materialize(_amendments(lines))
+            touched = table.buckets_of(amendments)
+            current = table.read(touched)
+            current = amendments.limit(0) if current is None else current.drop("action", "merge")
+            table = table.replace(merged(current, amendments), touched)
+        else:
+            amendments = _amendments(lines)
+            size = stored_bytes(stored) + stored_bytes(lines)
+            table = table.create(merged(COURT_RECORDS.conform(stored), amendments), size)
+    cases = table.read()
+    if cases is None:
+        return empty_table(lines.sparkSession, amendments.withColumn("action", F.lit(KEPT)).schema)
+    action = F.when(F.col("merge") == this_merge, F.col("action")).otherwise(KEPT)
+    return cases.withColumn("action", action).drop("merge")
 
 
 def _amendments(lines: DataFrame) -> DataFrame:

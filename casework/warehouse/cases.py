@@ -66,6 +66,32 @@ class Cases(ABC):
         return known.groupBy(*attributes).agg(case_count().alias(into))
 
 
+@dataclass(frozen=True, eq=False)
+class StoredCases(Cases):
+    """Some attributes of the cases of an `origin`, joined once for many questions."""
+
+    table: DataFrame
+    origin: Cases
+
+    def has(self, attribute: str) -> bool:
+        return attribute in self.table.columns
+
+    def rows(self, *attributes: str) -> DataFrame:
+        rows = self.table
+        for _, condition in self.conditions:
+            rows = rows.where(condition)
+        return rows.select(*attributes)
+
+    def weighted(self, *attributes: str) -> DataFrame:
+        return as_weighted(self.rows(*attributes))
+
+    def cities(self) -> DataFrame:
+        return self.origin.cities()
+
+    def judges(self) -> DataFrame:
+        return self.origin.judges()
+
+
 def case_count(condition: Column | None = None) -> Column:
     """Aggregate over weighted rows: the number of cases, or of those that meet a condition."""
     counted = F.col(WEIGHT) if condition is None else F.when(condition, F.col(WEIGHT))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions.dates import day_name, month_name
-from casework.operators.keys import hashed_key
+from casework.operators.frames import union_all
+from casework.operators.keys import HashedKey
 from casework.operators.numbering import number_list
 from casework.sources.records import Records
+from casework.sources.storage import materialize
 from casework.warehouse import layout, people
 from casework.warehouse.layout import Dimension, ForeignKey
 
@@ -24,18 +26,36 @@ def attributes_of(*dimensions: Dimension) -> list[str]:
     return [name for key in _keys_into(dimensions) for name in key.attributes]
 
 
-def number_entries(cases: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+def number_entries(
+    cases: DataFrame,
+    dimensions: Sequence[Dimension],
+    earlier: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """The distinct values of several numbered dimensions, found in one pass over the cases.
 
     A row has the `dimension`, a `day` or a text `value` with its `qualifier` (a city's country),
-    and a `value_key` that numbers the dimension's rows in ascending order.
+    and a `value_key` that numbers the dimension's rows in ascending order. The rows of the
+    `earlier` tables are included under their keys, and new values are numbered after them.
     """
     entries = (
         cases.select(F.inline(F.array(*[_entry(key) for key in _keys_into(dimensions)])))
         .where(F.isnotnull("day") | F.isnotnull("value"))
         .distinct()
     )
-    return number_list(entries, list(_ENTRY_TYPES), "value_key", within=["dimension"])
+    if not earlier:
+        return number_list(entries, list(_ENTRY_TYPES), "value_key", within=["dimension"])
+    known = [
+        earlier[each.name].select(
+            F.lit(each.name).alias("dimension"),
+            *[F.col(name).alias(slot) for slot, name in zip(_slots(each), each.natural_key)],
+            F.col(each.key).alias("earlier_key"),
+        )
+        for each in dimensions
+    ]
+    merged = union_all([entries, *known]).groupBy(*entries.columns)
+    merged = merged.agg(F.min("earlier_key").alias("earlier_key"))
+    order = [F.asc_nulls_last("earlier_key"), *_ENTRY_TYPES]
+    return number_list(merged, order, "value_key", within=["dimension"]).drop("earlier_key")
 
 
 def entry_keys(entries: DataFrame, dimension: Dimension) -> DataFrame:
@@ -79,42 +99,43 @@ def _entry(key: ForeignKey) -> Column:
     )
 
 
-def key_expression(source: DataFrame, dimension: Dimension) -> Column:
-    """The key of a hashed dimension, for rows with values from `source`; null without a value."""
+def key_of(population: DataFrame, dimension: Dimension) -> HashedKey:
+    """The key of a hashed dimension, for rows with values of `population`; null without a value."""
     if dimension is layout.GEOLOCATION:
         parts = [F.isnotnull(name) & ~F.isnan(name) for name in dimension.natural_key]
     else:
         parts = [F.isnotnull(name) for name in dimension.natural_key]
     is_known = reduce(operator.and_, parts)
-    return F.when(is_known, hashed_key(source.where(is_known), dimension.natural_key))
-
+    return HashedKey.of(population, dimension.natural_key, dimension.key, is_known)
 
-def source_of(records: Records, dimension: Dimension) -> DataFrame:
-    """The records that hold all values of a hashed dimension."""
-    return records.court if dimension in (layout.JUDGE, layout.DEFENDANT) else records.police
 
+def with_key(members: DataFrame, dimension: Dimension, key: HashedKey | None = None) -> DataFrame:
+    """A hashed dimension table: the members that have a key, with it after their natural key.
 
-def with_key(members: DataFrame, dimension: Dimension, key: Column) -> DataFrame:
-    """A hashed dimension table: the members that have a key, with it after their natural key."""
+    Without a `key` at hand, the members are stored and searched for collisions.
+    """
+    if key is None:
+        members = materialize(members)
+        key = key_of(members, dimension)
     details = [name for name in members.columns if name not in dimension.natural_key]
-    keyed = members.select(*dimension.natural_key, key.alias(dimension.key), *details)
+    keyed = key.add_to(members).select(*dimension.natural_key, dimension.key, *details)
     return keyed.where(F.isnotnull(dimension.key))
 
 
-def hashed_dimension(
-    records: Records, dimension: Dimension, key: Column | None = None
-) -> DataFrame:
-    """One of the dimensions that grow with the data. Pass `key` if it is at hand already."""
-    if key is None:
-        key = key_expression(source_of(records, dimension), dimension)
-    members = {
+def members_of(records: Records, dimension: Dimension) -> DataFrame:
+    """The rows of one of the dimensions that grow with the data, without their keys."""
+    return {
         layout.GEOLOCATION: _coordinates,
         layout.OFFICER: lambda records: people.resolve_officers(records.police),
         layout.JUDGE: lambda records: people.resolve_judges(records.court),
         layout.VICTIM: people.resolve_victims,
         layout.DEFENDANT: people.resolve_defendants,
     }[dimension](records)
-    return with_key(members, dimension, key)
+
+
+def hashed_dimension(records: Records, dimension: Dimension) -> DataFrame:
+    """One of the dimensions that grow with the data."""
+    return with_key(members_of(records, dimension), dimension)
 
 
 def _coordinates(records: Records) -> DataFrame:

@@ -81,6 +81,9 @@ FOREIGN_KEYS = (
     ForeignKey("release_reason_key", RELEASE_REASON, ("release_reason",)),
 )
 
+# The key by which every file of facts is sorted.
+FACT_ORDER = next(key for key in FOREIGN_KEYS if key.name == "crime_date_key")
+
 # The fact table's column for each case attribute that it holds itself. Its sentence_duration is
 # the days spent in prison, not the length of the sentence.
 MEASURES = {"days_served": "sentence_duration", **{flag: flag for flag in FLAGS}}

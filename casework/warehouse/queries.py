@@ -9,10 +9,10 @@ from casework.sources.storage import scratch_folder
 from casework.warehouse import audits, build, dimensions, layout, people, spine, star
 
 
-def scratch_warehouse(spark: SparkSession, folder: str) -> str:
+def scratch_warehouse(spark: SparkSession, folder: str, sentence_measures: bool = False) -> str:
     """Build a warehouse that lasts as long as the application, and return its location."""
     warehouse = scratch_folder(spark, "warehouse")
-    build.write_warehouse(read_records(spark, folder), warehouse)
+    build.write_warehouse(read_records(spark, folder), warehouse, sentence_measures)
     return warehouse
 
 
@@ -69,15 +69,13 @@ def dim_geolocation(spark: SparkSession, folder: str) -> DataFrame:
 def dim_officer(spark: SparkSession, folder: str) -> DataFrame:
     """One resolved record per officer."""
     police = POLICE_RECORDS.read(spark, folder)
-    key = dimensions.key_expression(police, layout.OFFICER)
-    return dimensions.with_key(people.resolve_officers(police), layout.OFFICER, key)
+    return dimensions.with_key(people.resolve_officers(police), layout.OFFICER)
 
 
 def dim_judge(spark: SparkSession, folder: str) -> DataFrame:
     """One resolved record per judge."""
     court = COURT_RECORDS.read(spark, folder)
-    key = dimensions.key_expression(court, layout.JUDGE)
-    return dimensions.with_key(people.resolve_judges(court), layout.JUDGE, key)
+    return dimensions.with_key(people.resolve_judges(court), layout.JUDGE)
 
 
 def dim_victim(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from casework.functions.dates import duration_in_months
 from casework.operators.frames import is_small
+from casework.operators.numbering import repeat_rows
 from casework.operators.skew import (
     HotKeys,
     find_hot_keys,
@@ -21,7 +22,8 @@ from casework.operators.skew import (
     salted_join,
     total_pieces,
 )
-from casework.sources.records import Records
+from casework.sources.records import HotIds, Records
+from casework.sources.storage import materialize
 from casework.warehouse.cases import WEIGHT, Cases, as_weighted
 from casework.warehouse.people import (
     prosecuted_crimes,
@@ -62,6 +64,8 @@ SPINE_ATTRIBUTES = (
     *COURT_ATTRIBUTES,
     *PRISON_ATTRIBUTES,
 )
+# The senders' stamps, which tell the versions of a record apart.
+STAMPS = ("police_stamp", "court_stamp", "prison_stamp")
 _FALSE_WITHOUT_PRISON = ("has_corrections_record_flag", "is_still_incarcerated_flag")
 
 
@@ -101,27 +105,35 @@ class LinkedCases(Cases):
         return attribute not in PRISON_ATTRIBUTES or attribute in self.records.corrections.columns
 
     def rows(self, *attributes: str) -> DataFrame:
+        hot = self.records.hot_or_multiplying
+        if hot.multiply:
+            # No salt can part equal rows, so they are joined as one and copied afterwards.
+            weighted = materialize(self._weighted(attributes, hot, merge=True))
+            return repeat_rows(weighted, WEIGHT, "_copy").select(*attributes)
         wanted = self._wanted(attributes)
-        trials = self._with_stays(self._court(wanted), self._prison(wanted))
-        return self._with_crimes(trials, self._police(wanted), wanted).select(*attributes)
+        trials = self._with_stays(self._court(wanted), self._prison(wanted), hot)
+        return self._with_crimes(trials, self._police(wanted), wanted, hot).select(*attributes)
 
     def weighted(self, *attributes: str) -> DataFrame:
         """Count the fan-out of the joins instead of producing it.
 
         Rows that agree in their id and in the wanted attributes are merged before a join and their
         weights multiplied after it. A crime with a million police rows and a million court rows is
-        thereby a handful of rows, not a trillion. Where one side is down to a row per id, the
-        other needs no merging.
+        thereby a handful of rows, not a trillion. Merging doubles the shuffles, so large tables
+        skip it unless one of their ids is hot.
         """
-        wanted = self._wanted(attributes)
-        trials = self._weighted_trials(wanted)
-        crimes = as_weighted(self._police(wanted))
-        if self._may_fan_out():
-            trials = _merge_equal_rows(trials)
-            if trials.columns != ["crime_id", WEIGHT]:
-                crimes = _merge_equal_rows(crimes)
-        cases = self._with_crimes(trials, crimes.withColumnRenamed(WEIGHT, "_reports"), wanted)
-        return cases.select(*attributes, (F.col(WEIGHT) * F.col("_reports")).alias(WEIGHT))
+        records = self.records
+        if is_small(records.police) or is_small(records.court):
+            return self._weighted(attributes, records.hot, merge=True)
+        hot = records.hot_or_multiplying
+        is_hot = any((hot.crimes_in_police, hot.crimes_in_court, hot.cases_in_court))
+        return self._weighted(attributes, hot, merge=is_hot)
+
+    def merged(self, *attributes: str) -> DataFrame:
+        """Weighted rows, one for each combination of the attributes."""
+        hot = self.records.hot_or_multiplying
+        rows = self._weighted(attributes, hot, True) if hot.multiply else self.rows(*attributes)
+        return _merge_equal_rows(as_weighted(rows))
 
     def cities(self) -> DataFrame:
         places = prosecuted_crimes(self.records, "city", "country").drop("crime_id")
@@ -130,24 +142,29 @@ class LinkedCases(Cases):
     def judges(self) -> DataFrame:
         return resolve_judges(self.records.court)
 
-    def _weighted_trials(self, wanted: set[str]) -> DataFrame:
+    def _weighted(self, attributes: Collection[str], hot: HotIds, merge: bool) -> DataFrame:
+        """Where one side of a join is down to a row per id, the other needs no merging."""
+        wanted = self._wanted(attributes)
+        trials = self._weighted_trials(wanted, hot, merge)
+        crimes = as_weighted(self._police(wanted))
+        if merge:
+            trials = _merge_equal_rows(trials)
+            if trials.columns != ["crime_id", WEIGHT]:
+                crimes = _merge_equal_rows(crimes)
+        cases = self._with_crimes(trials, crimes.withColumnRenamed(WEIGHT, "_reports"), wanted, hot)
+        return cases.select(*attributes, (F.col(WEIGHT) * F.col("_reports")).alias(WEIGHT))
+
+    def _weighted_trials(self, wanted: set[str], hot: HotIds, merge: bool) -> DataFrame:
         """The court rows with their prison records, weighted."""
         hearings, stays = as_weighted(self._court(wanted)), as_weighted(self._prison(wanted))
         if stays.columns == ["case_id", WEIGHT]:
             stays = _merge_equal_rows(stays).where(F.col(WEIGHT) > 1)
-        elif self._may_fan_out():
+        elif merge:
             hearings, stays = _merge_equal_rows(hearings), _merge_equal_rows(stays)
-        trials = self._with_stays(hearings, stays.withColumnRenamed(WEIGHT, "_stays"))
+        trials = self._with_stays(hearings, stays.withColumnRenamed(WEIGHT, "_stays"), hot)
         trials = trials.withColumn(WEIGHT, F.col(WEIGHT) * F.coalesce("_stays", F.lit(1)))
         return trials.drop("_stays") if "case_id" in wanted else trials.drop("_stays", "case_id")
 
-    def _may_fan_out(self) -> bool:
-        """Merging doubles the shuffles, so large tables skip it unless one of their ids is hot."""
-        records, hot = self.records, self.records.hot
-        if is_small(records.police) or is_small(records.court):
-            return True
-        return any((hot.crimes_in_police, hot.crimes_in_court, hot.cases_in_court))
-
     def _wanted(self, attributes: Collection[str]) -> set[str]:
         """The attributes to carry through the joins: those asked for and those tested after."""
         return {*attributes, *[name for name, _ in self._late_conditions()]}
@@ -157,8 +174,15 @@ class LinkedCases(Cases):
         return [(name, condition) for name, condition in self.conditions if name not in early]
 
     def _police(self, wanted: set[str]) -> DataFrame:
-        derived = {"is_missing_location_flag": F.isnull("latitude") | F.isnull("longitude")}
-        rows = self._meeting_conditions(self.records.police, POLICE_ATTRIBUTES).select(
+        derived = {
+            "is_missing_location_flag": F.isnull("latitude") | F.isnull("longitude"),
+            "police_stamp": F.col("ingested_at"),
+        }
+        rows = self._meeting_conditions(self.records.police, POLICE_ATTRIBUTES)
+        for name, condition in self.conditions:
+            if name in SHARED_ATTRIBUTES:
+                rows = rows.where(condition | F.isnull(name))
+        rows = rows.select(
             "crime_id",
             *[F.col(name).alias(f"_police_{name}") for name in SHARED_ATTRIBUTES if name in wanted],
             *_pick(POLICE_ATTRIBUTES, derived, wanted | _ids_for(wanted, _VICTIM)),
@@ -166,7 +190,10 @@ class LinkedCases(Cases):
         return self._with_person(rows, _VICTIM, self.records.police, wanted)
 
     def _court(self, wanted: set[str]) -> DataFrame:
-        derived = {"is_missing_verdict_flag": F.isnull("verdict_date")}
+        derived = {
+            "is_missing_verdict_flag": F.isnull("verdict_date"),
+            "court_stamp": F.col("ingested_at"),
+        }
         if "sentence_months" in wanted:
             derived["sentence_months"] = duration_in_months("sentence_duration", "sentence_unit")
         rows = self._meeting_conditions(self.records.court, COURT_ATTRIBUTES).select(
@@ -190,6 +217,7 @@ class LinkedCases(Cases):
             "is_duration_invalid_flag": days < 0,
             "has_corrections_record_flag": F.lit(True),
             "is_still_incarcerated_flag": still_held,
+            "prison_stamp": F.col("ingested_at"),
         }
         return self.records.corrections.select(
             F.col("linked_case_id").alias("case_id"),
@@ -213,15 +241,16 @@ class LinkedCases(Cases):
         rows = salted_join(rows, people, key, "left", hot_left=find_hot_keys(table, key)[key])
         return rows if key in wanted else rows.drop(key)
 
-    def _with_stays(self, court: DataFrame, stays: DataFrame) -> DataFrame:
-        hot = self.records.hot
+    def _with_stays(self, court: DataFrame, stays: DataFrame, hot: HotIds) -> DataFrame:
         return salted_join(
             court, stays, "case_id", "left", hot.cases_in_court, hot.cases_in_corrections
         )
 
-    def _with_crimes(self, trials: DataFrame, crimes: DataFrame, wanted: set[str]) -> DataFrame:
-        hot_in_police = self.records.hot.crimes_in_police
-        cases = salted_join(crimes, trials, "crime_id", "inner", hot_in_police, self._hot_crimes())
+    def _with_crimes(
+        self, trials: DataFrame, crimes: DataFrame, wanted: set[str], hot: HotIds
+    ) -> DataFrame:
+        hot_in_trials = self._hot_crimes(hot)
+        cases = salted_join(crimes, trials, "crime_id", "inner", hot.crimes_in_police, hot_in_trials)
         settled = {name: F.coalesce(f"_police_{name}", name) for name in SHARED_ATTRIBUTES}
         settled |= {name: F.coalesce(name, F.lit(False)) for name in _FALSE_WITHOUT_PRISON}
         cases = cases.withColumns({name: settled[name] for name in settled if name in wanted})
@@ -229,11 +258,10 @@ class LinkedCases(Cases):
             cases = cases.where(condition)
         return cases
 
-    def _hot_crimes(self) -> HotKeys:
+    def _hot_crimes(self, ids: HotIds) -> HotKeys:
         """Crimes with very many court rows, or with a case that has very many prison records."""
         records = self.records
-        hot = records.hot.crimes_in_court
-        hot_cases = records.hot.cases_in_corrections
+        hot, hot_cases = ids.crimes_in_court, ids.cases_in_corrections
         if not hot_cases:
             return hot
         heaviest = (

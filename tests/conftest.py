@@ -59,6 +59,7 @@ def warehouse(spark, odd_tables, tmp_path_factory):
 def as_if_large(spark, monkeypatch):
     """Send small tables down the paths for large ones: no broadcasts, and ten rows are hot."""
     monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(history, "MAX_PUSHED_IDS", 2)
     monkeypatch.setattr(history, "MAX_BROADCAST_IDS", 0)
     monkeypatch.setattr(streams, "SMALL_LOAD_LINES", 0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)

@@ -46,14 +46,16 @@ def lines(batch_id: int, payloads: Iterable[str | None]) -> list[dict]:
     ]
 
 
-def deliver(feeds: Path, feed: str, batch_id: int, payloads: Iterable[str | None]) -> str:
-    """Add one batch to a feed's folder, as a file that is younger than those of lower batches."""
+def deliver(
+    feeds: Path, feed: str, batch_id: int, payloads: Iterable[str | None], in_order: bool = True
+) -> str:
+    """Add one batch to a feed's folder, as a file younger, or else older, than lower batches."""
     folder = feeds / f"{feed}_feed.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     file = folder / f"{batch_id}.parquet"
     schema = sample_table(f"{feed}_feed").schema
     pq.write_table(pa.Table.from_pylist(lines(batch_id, payloads), schema), file)
-    os.utime(file, (STAMP.timestamp() + batch_id,) * 2)
+    os.utime(file, (STAMP.timestamp() + (batch_id if in_order else -batch_id),) * 2)
     return str(folder)
 
 

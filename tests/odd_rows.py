@@ -52,6 +52,8 @@ POLICE_PAYLOADS = [
     police_message(106, crime_date="2025-02-29T10:00:00"),
     police_message(107, crime_date=" 2025-03-01T10:00:00", crime_type="theft"),
     police_message(108, crime_id=crime_id(108) + "\n"),
+    police_message(113, _ingested_at="2026-01-05T10:00Z"),
+    police_message(114, _ingested_at="2026-01-05T00:00:00,5+01:00"),
 ]
 
 COURT_PAYLOADS = [

@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 
 from casework import cli
-from casework.reports.duckdb_sql import HEADLINE_FIGURES, TOP_CITIES
+from casework.reports.duckdb_sql import ATTRITION_FUNNEL, HEADLINE_FIGURES, TOP_CITIES
 from casework.serving.load import read_serving
 from casework.sources.tables import read_parquet
 from casework.warehouse.duckdb_sql import BROKEN_LINKS
+from casework.warehouse.layout import FACT, FACT_KEY
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import (
     case_id,
@@ -54,8 +55,13 @@ def test_from_landed_files_to_a_served_report(spark, run, written, tmp_path, cap
     assert run("refresh --feeds @/feeds --site @/site --trees 2 --cluster-counts 2") == 0
     assert "gold grew by {'police': 6, 'court': 6, 'corrections': 1}" in caplog.text
     assert read_serving(spark, f"{tmp_path}/site/serving", "ml_cluster_predictions").count() == 6
-    assert run("refresh --feeds @/feeds --site @/site --skip-models") == 0
+    assert run("compact --lake @/site/lake") == 0
+    assert run("refresh --feeds @/feeds --site @/site --skip-models --sentence-measures") == 0
     assert "gold grew by {'police': 0, 'court': 0, 'corrections': 0}" in caplog.text
+    assert run("report bail-fine-by-type --serving @/site/serving --output @/out") == 0
+    assert rows_of(written(), "avg_bail", "bail_cases") == [(100.0, 6)]
+    assert run("page corrections --serving @/site/serving --years 2025 --charts @/charts") == 0
+    assert rows_of(written("charts/release_trend")) == [(2025, 12, "December", 1)]
 
     assert run("report monthly-trend --serving @/site/serving --cities Ashby --output @/out") == 0
     assert rows_of(written()) == [(2025, 3, 6)]
@@ -65,6 +71,18 @@ def test_from_landed_files_to_a_served_report(spark, run, written, tmp_path, cap
     assert len(json.loads((tmp_path / "metrics.json").read_text())["cluster_stats"]) == 2
     assert run("health --lake @/site/lake --wait 0") == 1
 
+    land(landing, 3, "police", "a", police_message(0))
+    land(landing, 3, "court", "a", court_message(0))
+    assert run("publish --landing @/landing --feeds @/feeds --checkpoint @/published") == 0
+    assert run("ingest-all --feeds @/feeds --lake @/site/lake --checkpoint @/site/checkpoints") == 0
+    assert run("update --lake @/site/lake --warehouse @/site/warehouse") == 0
+    assert run("serve --warehouse @/site/warehouse --serving @/site/serving") == 0
+    facts, predictions = (
+        set(rows_of(read_serving(spark, f"{tmp_path}/site/serving", name), FACT_KEY, "case_id"))
+        for name in (FACT, "ml_cluster_predictions")
+    )
+    assert len(facts) == 7 and predictions < facts
+
 
 def test_held_cases_reach_gold_once_their_crime_has(run, written, tmp_path):
     hold = "hold-cases --feeds @ --state @/room --checkpoint @/held"
@@ -98,7 +116,7 @@ def test_commands_on_one_feed(run, written, tmp_path):
     assert run(f"live-counts --source {police} --state @/live --checkpoint @/c --output @/out") == 0
     assert rows_of(written(), "city", "crime_count") == [("Ashby", 1)]
     assert run(f"merge-cases --source {court} --state @/cases") == 0
-    assert rows_of(written("cases/v000001"), "action") == [("inserted",)]
+    assert rows_of(written(next(tmp_path.glob("cases/write=*"))), "action") == [("inserted",)]
 
 
 def test_commands_on_the_warehouse(run, written, odd_tables, tmp_path):
@@ -112,6 +130,8 @@ def test_commands_on_the_warehouse(run, written, odd_tables, tmp_path):
     assert rows_of(written()) == [(2019, 1, 3, 1)]
     assert run(f"audit links --stored {odd_tables} --output @/out") == 0
     assert_matches_sql(written(), BROKEN_LINKS, odd_tables)
+    assert run(f"follow-up attrition --stored {odd_tables} --output @/out") == 0
+    assert_matches_sql(written(), ATTRITION_FUNNEL, odd_tables)
     assert run("train --warehouse @/w --results @/r --trees 2 --cluster-counts 4") == 0
     assert rows_of(written("r/metrics"), "k", "num_trees") == [(None, 2), (4, None)]
 
@@ -133,6 +153,9 @@ def test_commands_on_an_extract(run, written, tmp_path):
     assert rows_of(written("again"), *labels) == rows_of(written(), *labels)
     assert run(f"hotspots --extract {extract} --summary --output @/out") == 0
     assert rows_of(written(), "incidents") == [(10,), (10,)]
+    (tmp_path / "a.csv").write_text("victim_national_id,badge_number,victim_age\n007,008,9\n")
+    assert run("import-extract --csv @/a.csv --table @/out --declare badge_number=string") == 0
+    assert rows_of(written()) == [("007", "008", 9)]
 
 
 def test_missing_input_is_an_error_message_and_a_failure(run, caplog):

@@ -30,6 +30,8 @@ from tests.made_up import corrections_message, court_message, crime_id, lines, p
         queries.feed_quarantine: duckdb_sql.QUARANTINE,
         queries.feed_batch_audit: duckdb_sql.BATCH_AUDIT,
         queries.court_late_parent_retry: duckdb_sql.LATE_PARENT_OUTCOMES,
+        queries.corrections_late_parent_retry: duckdb_sql.LATE_CASE_OUTCOMES,
+        queries.gold_growth_check: duckdb_sql.GOLD_GROWTH,
         queries.live_crime_counts: duckdb_sql.LIVE_COUNTS,
         queries.court_records_upsert: duckdb_sql.LATEST_CASES,
     }

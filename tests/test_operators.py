@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from casework.operators import frames, silhouette, skew
 from casework.operators.density import density_clusters
-from casework.operators.keys import hashed_key
-from casework.operators.numbering import number_list, number_rows
+from casework.operators.keys import HashedKey
+from casework.operators.numbering import number_list, number_rows, repeat_rows
 from casework.operators.resolve import distinct_rows, first_known
 from casework.operators.silhouette import best_position, silhouette_scores
 from casework.operators.summaries import commonest, fill_grid, side_by_side
@@ -83,10 +83,23 @@ def test_lists_are_numbered_alike_whatever_their_length(spark, monkeypatch, limi
 
 def test_values_whose_hashes_collide_still_get_keys_of_their_own(spark):
     values = spark.range(1_000).select((F.col("id") % 500).alias("value"))
-    keys = values.select("value", hashed_key(values, ["value"], bits=8).alias("key")).distinct()
+    keys = HashedKey.of(values, ["value"], "key", bits=8).add_to(values).distinct()
     assert keys.count() == keys.select("key").distinct().count() == 500
     assert keys.where("key < 0").count() > 0
 
+    more = spark.range(700).toDF("value")
+    grown = HashedKey.of(frames.union_all([keys, more]), ["value"], "key", bits=8).add_to(more)
+    assert grown.select("key").distinct().count() == 700
+    assert_same_rows(grown.where("value < 500"), keys)
+
+
+def test_the_copies_of_a_heavy_row_are_made_by_many_tasks(spark):
+    rows = small_table(spark, [("light", 2), ("heavy", 5_003)], "name string, times long")
+    copies = repeat_rows(rows, "times", "copy").withColumn("task", F.spark_partition_id())
+    expected = [("heavy", at + 1) for at in range(5_003)] + [("light", 1), ("light", 2)]
+    assert rows_of(copies, "name", "copy") == expected
+    assert len(set(rows_of(copies, "task"))) > 4
+
 
 def test_narrow_distinct_equals_distinct(spark):
     rows = [("a", 0.0, None, "x"), ("a", -0.0, None, "x"), ("a", 0.0, "x", None)]

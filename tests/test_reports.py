@@ -1,5 +1,6 @@
 """The reports against SQL, whether they read records or the warehouse."""
 
+import datetime as dt
 import re
 import shutil
 
@@ -7,6 +8,7 @@ import pytest
 
 from casework.reports import courts, dashboard, duckdb_sql, geography, people, prisons, queries
 from casework.reports.headline import headline_report
+from casework.reports.pages import PAGES
 from casework.reports.selection import Selection
 from casework.sources.records import read_records
 from casework.warehouse import layout
@@ -15,6 +17,7 @@ from casework.warehouse.duckdb_sql import CASES
 from casework.warehouse.queries import linked_cases
 from casework.warehouse.star import StarCases
 from tests.compare import assert_matches_sql, query_cases, rows_of, run_sql
+from tests.made_up import LATER, case, case_id, crime, stay, write_tables
 
 FIGURES = {
     queries.dashboard_star_status: duckdb_sql.STAR_STATUS,
@@ -56,6 +59,9 @@ TABLES = {
     queries.release_reason_counts: duckdb_sql.RELEASE_REASON_COUNTS,
     queries.release_trend: duckdb_sql.RELEASE_TREND,
     queries.ages_by_type: duckdb_sql.AGES_BY_TYPE,
+    queries.dashboard_pages_run: duckdb_sql.PAGE_FIGURES,
+    queries.crime_attrition_funnel: duckdb_sql.ATTRITION_FUNNEL,
+    queries.reoffending_after_release: duckdb_sql.REOFFENDING,
 }
 
 
@@ -158,3 +164,79 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filters(spark, tables, c
     }
     assert "EqualTo(country,Isenwall)" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_years_and_crime_types_reach_the_scans(spark, odd_tables, warehouse, capsys):
+    selection = Selection(years=[2024], crime_types=["Theft"])
+    for cases in (linked_cases(spark, odd_tables), StarCases.open(spark, warehouse)):
+        dashboard.monthly_trend(cases, selection).explain("formatted")
+    pushed = " ".join(re.findall("PushedFilters: (.*)", capsys.readouterr().out))
+    assert "GreaterThanOrEqual(crime_date,2024-01-01)" in pushed
+    assert "Or(EqualTo(crime_type,Theft),IsNull(crime_type))" in pushed
+    assert "GreaterThanOrEqual(crime_date_key," in pushed
+
+
+@query_cases(
+    {
+        dashboard.overview_kpis: duckdb_sql.OVERVIEW_KPIS,
+        dashboard.geography_kpis: duckdb_sql.GEOGRAPHY_KPIS,
+        dashboard.judiciary_kpis: duckdb_sql.JUDICIARY_KPIS,
+        dashboard.corrections_kpis: duckdb_sql.CORRECTIONS_KPIS,
+        dashboard.month_drilldown: duckdb_sql.MONTH_DRILLDOWN,
+        dashboard.city_type_grid: duckdb_sql.CITY_TYPE_GRID,
+        dashboard.top_courts_by_year: duckdb_sql.TOP_COURTS_BY_YEAR,
+        dashboard.type_verdict_matrix: duckdb_sql.TYPE_VERDICT_MATRIX,
+        dashboard.type_release_matrix: duckdb_sql.TYPE_RELEASE_MATRIX,
+        dashboard.ages_by_type_and_role: duckdb_sql.AGES_BY_TYPE_AND_ROLE,
+    }
+)
+def test_selected_panel_matches_sql_from_either_source(spark, odd_tables, warehouse, query, sql):
+    lists = (2022, 2024), ("Theft", "Assault", "Fraud"), ("Norland", "Isenwall", "Castrelle")
+    condition = "year IN {} AND crime_type IN {} AND country IN {}".format(*lists)
+    selected = duckdb_sql.selected_sql(sql, condition)
+    assert 0 < run_sql(selected, odd_tables).num_rows and selected != sql
+    for cases in (linked_cases(spark, odd_tables), StarCases.open(spark, warehouse)):
+        assert_matches_sql(query(cases, Selection(*lists)), selected, odd_tables)
+
+
+def test_every_chart_of_every_page_follows_the_selection(spark, warehouse):
+    cases, nowhere = StarCases.open(spark, warehouse), Selection(cities=["Nowhere"])
+    for page in PAGES.values():
+        assert all(chart(cases, nowhere).isEmpty() for chart in page.charts.values())
+
+
+def test_two_half_stays_are_a_whole_sentence_and_quiet_months_are_listed(spark, tmp_path):
+    def term(number, first_year, **changes):
+        start, end = dt.date(first_year, 1, 1), dt.date(first_year + 2, 1, 1)
+        dates = {"imprisonment_start_date": start, "release_date": end}
+        return stay(number, **{"linked_case_id": case_id(1), **dates, **changes})
+
+    folder = write_tables(
+        tmp_path,
+        police_records=[crime(1), crime(2)],
+        court_records=[case(at, sentence_duration=4, sentence_unit="years") for at in (1, 2)],
+        corrections_records=[
+            *[term(1, 2020)] * 2,
+            term(2, 2022),
+            term(3, 2020, linked_case_id=case_id(2)),
+            term(4, 2023, linked_case_id=case_id(2), release_date=None),
+        ],
+    )
+    assert rows_of(queries.sentence_length_by_type(spark, folder)) == [("Theft", 2, 48.0, 1, 100.0)]
+    months = rows_of(queries.prison_population(spark, folder))
+    assert [held for *_, held in months] == [3] * 24 + [1] * 12 + [2] * 12 + [1]
+    assert months[23:26] == [(2021, 12, 0, 0, 3), (2022, 1, 1, 3, 1), (2022, 2, 0, 0, 1)]
+
+
+def test_a_reoffence_is_a_conviction_in_another_case_within_365_days(spark, tmp_path):
+    released = stay(1)["release_date"]
+    days = {1: 3, 2: 0, 3: 365, 4: 10, 5: 366}
+    folder = write_tables(
+        tmp_path,
+        police_records=[crime(at, crime_date=released + dt.timedelta(days[at])) for at in days],
+        court_records=[*map(case, days), case(4, verdict="Not Guilty", ingested_at=LATER)],
+        corrections_records=[stay(1), stay(2), stay(3, defendant_national_id="000000021")],
+    )
+    [row] = rows_of(queries.reoffending_after_release(spark, folder))
+    assert row == (2024, "Early Parole", 3, 2, 200 / 3, (365 + 3) / 2)

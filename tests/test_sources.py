@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from casework.operators.frames import SchemaError
 from casework.sources import csv_files, kafka, storage
+from casework.sources.manifest import ConcurrentWrite, Manifest
 from casework.sources.records import COURT_RECORDS, read_records
 from casework.sources.streams import Load, LoadTable, feed_location
 from casework.sources.tables import read_optional, read_table, small_table
@@ -26,30 +27,44 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert_same_rows(csv_files.read_written_csv(spark, str(tmp_path / "csv"), rows.schema), rows)
 
 
+def test_declared_types_are_kept_and_a_file_without_line_breaks_is_split(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,age\r\n" + "007,41\r\n" * 1_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = csv_files.read_csv(spark, str(tmp_path), {"id": "string"}, has_line_breaks=False)
+        assert rows.rdd.getNumPartitions() > 1
+        assert rows_of(rows) == [("007", 41)] * 1_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_a_topic_is_read_from_its_oldest_record(spark):
     topic = kafka.Topic.parse(feed_location(spark, "kafka://a:9092,b:9092/justice", "court"))
     assert topic.read_options(500) == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "justice.court",
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         "includeHeaders": "true",
         "maxOffsetsPerTrigger": "500",
     }
+    lenient = kafka.Topic.parse(feed_location(spark, f"kafka://a:1/b{kafka.SKIP_LOST}", "court"))
+    assert (lenient.name, lenient.read_options()["failOnDataLoss"]) == ("b.court", "false")
     assert kafka.Topic.parse("/feeds") is None
     with pytest.raises(ValueError, match="expected kafka://"):
         kafka.Topic.parse("kafka://a:9092")
 
 
-def test_batch_and_payload_survive_the_form_of_kafka_records(spark):
-    schema = "message_key string, payload string, batch_id long"
-    sent = kafka.messages_as_records(small_table(spark, [("key", AWKWARD_TEXT, 7)], schema))
+def test_a_line_survives_the_form_of_kafka_records(spark):
+    schema = "message_key string, payload string, batch_id long, line_id long"
+    sent = kafka.messages_as_records(small_table(spark, [("key", AWKWARD_TEXT, 7, 42)], schema))
     placement = {"partition": F.lit(1), "offset": F.lit(0).cast("long"), "timestamp": F.lit(STAMP)}
     received = sent.withColumns({"value": F.col("value").cast("binary"), **placement})
-    assert rows_of(kafka.records_as_lines(received)) == [(1, 7, AWKWARD_TEXT)]
+    assert rows_of(kafka.records_as_lines(received)) == [(42, 7, AWKWARD_TEXT)]
 
     unlabelled = received.withColumn("headers", F.slice("headers", 1, 0))
-    assert rows_of(kafka.records_as_lines(unlabelled), "batch_id") == [(STAMP.timestamp() // 3600,)]
+    by_place_and_hour = (2**62 + 1, STAMP.timestamp() // 3600)
+    assert rows_of(kafka.records_as_lines(unlabelled).drop("payload")) == [by_place_and_hour]
 
 
 def test_a_replayed_load_replaces_its_first_attempt(spark, tmp_path):
@@ -66,13 +81,24 @@ def test_a_replayed_load_replaces_its_first_attempt(spark, tmp_path):
 
 
 def test_a_failed_write_leaves_the_earlier_version_in_force(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    table.replace(spark.range(3))
+    table = VersionedTable.open(spark, str(tmp_path), "id").create(spark.range(3), 0)
+    buckets = table.buckets_of(table.read())
     with pytest.raises(Exception, match="planned failure"):
-        table.replace(table.read().where(F.raise_error("planned failure").isNull()))
+        table.replace(table.read().where(F.raise_error("planned failure").isNull()), buckets)
+    table = VersionedTable.open(spark, str(tmp_path), "id")
     assert table.read().count() == 3
-    table.replace(table.read().where("id > 0"))
-    assert (table.version(), table.read().count()) == (2, 2)
+    table.replace(table.read().where("id > 0"), buckets)
+    table = VersionedTable.open(spark, str(tmp_path), "id")
+    assert (table.version, table.read().count()) == (2, 2)
+
+
+def test_the_latest_manifest_is_found_and_a_stale_one_cannot_commit(spark, tmp_path):
+    for version in range(10):
+        stale = Manifest.latest(spark, str(tmp_path))
+        assert (stale.version, stale.marks.get("count", 0)) == (version, version)
+        stale.commit({}, {"count": version + 1})
+    with pytest.raises(ConcurrentWrite):
+        stale.commit({})
 
 
 def test_a_missing_or_fileless_table_reads_as_none(spark, tmp_path):

@@ -6,12 +6,12 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from casework.sources.kafka import Topic
 from casework.sources.streams import LINE_SCHEMA, LoadTable, read_lines, start_stream
 from casework.sources.tables import small_table
-from casework.sources.versions import VersionedTable
 from casework.streaming import duckdb_sql
-from casework.streaming.feeds import COURT, POLICE
-from casework.streaming.ingest import ingest_waiting, start_ingest
+from casework.streaming.feeds import CORRECTIONS, COURT, FEEDS, POLICE
+from casework.streaming.ingest import FeedIngest, ingest_waiting
 from casework.streaming.lake import GOLD, QUARANTINE, SILVER, Lake
 from casework.streaming.late_parents import WaitingRoom
 from casework.streaming.live_counts import LiveCounts
@@ -20,7 +20,9 @@ from casework.streaming.upsert import merge_court_lines
 from tests import odd_rows
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.made_up import (
+    case,
     case_id,
+    corrections_message,
     court_message,
     crime,
     crime_id,
@@ -54,7 +56,8 @@ def crash(monkeypatch):
     return run_until
 
 
-def test_feeds_cut_into_micro_batches_give_the_same_lake(spark, tmp_path):
+@pytest.mark.parametrize("in_order", [True, False], ids=["in order", "reversed"])
+def test_feeds_cut_into_micro_batches_give_the_same_lake(spark, tmp_path, in_order):
     folder = write_tables(tmp_path / "tables", **STORED)
     payloads = {
         "police": odd_rows.POLICE_PAYLOADS,
@@ -62,8 +65,8 @@ def test_feeds_cut_into_micro_batches_give_the_same_lake(spark, tmp_path):
         "corrections": odd_rows.CORRECTIONS_PAYLOADS,
     }
     for feed, messages in payloads.items():
-        deliver(tmp_path / "tables", feed, 1, messages[:3])
-        deliver(tmp_path / "tables", feed, 2, messages[3:] + odd_rows.UNREADABLE)
+        deliver(tmp_path / "tables", feed, 1, messages[:3], in_order)
+        deliver(tmp_path / "tables", feed, 2, messages[3:] + odd_rows.UNREADABLE, in_order)
     lake = Lake(spark, str(tmp_path / "lake"), folder)
     ingest_waiting(folder, lake, str(tmp_path / "progress"), batch_limit=1)
 
@@ -81,7 +84,7 @@ def test_a_large_batch_with_hot_ids_is_triaged_alike(spark, tmp_path):
     messages = of_one_crime + [court_message(1)] * 25 + [court_message(77)] * 15
     lake = Lake(spark, str(tmp_path / "lake"), folder)
     source = deliver(tmp_path, "court", 0, messages)
-    start_ingest(COURT, source, lake, str(tmp_path / "progress")).awaitTermination()
+    FeedIngest(COURT, lake).start(source, str(tmp_path / "progress")).awaitTermination()
     assert rows_of(lake.read(GOLD, COURT), "line_id") == [(line,) for line in range(30)]
     reasons = lake.read(QUARANTINE, COURT).groupBy("reason").count()
     assert rows_of(reasons) == [("duplicate", 25), ("orphan", 15)]
@@ -93,7 +96,7 @@ def test_a_restart_leaves_each_row_once_in_every_layer(spark, tmp_path, crash, l
     source = deliver(tmp_path, "police", 1, [police_message(1), police_message(1), "{}", None])
 
     def start():
-        return start_ingest(POLICE, source, lake, str(tmp_path / "progress"))
+        return FeedIngest(POLICE, lake).start(source, str(tmp_path / "progress"))
 
     crash(last_written, start)
     deliver(tmp_path, "police", 2, [police_message(1), police_message(2)])
@@ -106,7 +109,7 @@ def test_a_restart_leaves_each_row_once_in_every_layer(spark, tmp_path, crash, l
 
 def test_an_empty_batch_writes_nothing(spark, tmp_path):
     source, lake = deliver(tmp_path, "police", 1, []), Lake(spark, str(tmp_path / "lake"))
-    start_ingest(POLICE, source, lake, str(tmp_path / "progress")).awaitTermination()
+    FeedIngest(POLICE, lake).start(source, str(tmp_path / "progress")).awaitTermination()
     assert not (tmp_path / "lake").exists()
     assert lake.read(GOLD, POLICE).isEmpty()
 
@@ -115,7 +118,7 @@ def test_without_any_crimes_every_case_is_an_orphan(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "casework")
     source = deliver(tmp_path, "court", 1, [court_message(1), "{}"])
     lake = Lake(spark, str(tmp_path / "lake"), str(tmp_path / "absent"))
-    start_ingest(COURT, source, lake, str(tmp_path / "progress")).awaitTermination()
+    FeedIngest(COURT, lake).start(source, str(tmp_path / "progress")).awaitTermination()
     assert lake.gold_sizes() == {"police": 0, "court": 0, "corrections": 0}
     assert "seen=2 passed=1 matched=0 accepted=0 dropped=2" in caplog.text
     assert "orphan=1" in caplog.text
@@ -152,7 +155,7 @@ def test_court_lines_wait_across_restarts_until_their_crime_comes(spark, tmp_pat
     assert room.outcomes().where("outcome = 'orphan'").count() == 3
 
     deliver(tmp_path, "police", 2, [police_message(3)])
-    crash("crimes", start)
+    crash("admitted", start)
     deliver(tmp_path, "police", 3, [police_message(3)])
     deliver(tmp_path, "court", 3, [court_message(3)])
     start().awaitTermination()
@@ -164,6 +167,41 @@ def test_court_lines_wait_across_restarts_until_their_crime_comes(spark, tmp_pat
         (case_id(3), 3, "on_time", 3),
         (case_id(4), 1, "orphan", None),
     ]
+    assert spark.read.parquet(f"{room.root}/admitted").count() == 5
+
+
+def test_late_parents_have_the_same_outcomes_when_batches_are_read_backwards(spark, tmp_path):
+    folder = write_tables(tmp_path, **STORED)
+    other = {"defendant": {"national_id": "000000021"}}
+    batches = {
+        "police": [[police_message(201)], [police_message(201), police_message(202)]],
+        "court": [map(court_message, [201, 202, 203]), [court_message(201, **other)]],
+        "corrections": [map(corrections_message, [201, 202, 203]), [corrections_message(201, **other)]],
+    }
+    for feed, payloads in batches.items():
+        for batch_id, batch in enumerate(payloads, start=1):
+            deliver(tmp_path, feed, batch_id, batch, in_order=False)
+    room = WaitingRoom(spark, str(tmp_path / "room"), folder, FEEDS)
+    room.start(folder, str(tmp_path / "progress"), batch_limit=1).awaitTermination()
+
+    assert_matches_sql(room.outcomes(), duckdb_sql.LATE_PARENT_OUTCOMES, folder)
+    assert [row[-2:] for row in rows_of(room.outcomes(CORRECTIONS))] == [
+        ("on_time", 1),
+        ("recovered", 2),
+        ("orphan", None),
+        ("identity_mismatch", None),
+    ]
+
+
+def test_a_crime_releases_its_case_and_that_its_stay_once(spark, tmp_path):
+    room = WaitingRoom(spark, str(tmp_path / "room"), feeds=FEEDS)
+    deliver(tmp_path, "court", 1, [court_message(1)])
+    deliver(tmp_path, "corrections", 1, [corrections_message(1)])
+    for batch_id, crimes in enumerate([[], [1], [1]], start=1):
+        deliver(tmp_path, "police", batch_id, map(police_message, crimes))
+    room.start(str(tmp_path), str(tmp_path / "progress"), batch_limit=1).awaitTermination()
+    admitted = spark.read.parquet(str(tmp_path / "room/admitted_stays"))
+    assert rows_of(admitted, "payload") == [(corrections_message(1),)]
 
 
 def test_live_counts_take_late_reports_and_ignore_resent_ones(spark, tmp_path, crash):
@@ -185,7 +223,7 @@ def test_live_counts_take_late_reports_and_ignore_resent_ones(spark, tmp_path, c
 def test_merging_in_any_order_or_again_gives_the_same_cases(spark, tmp_path):
     amendments = lines(1, odd_rows.COURT_PAYLOADS + [court_message(109, verdict="Not Guilty")])
     folder = write_tables(tmp_path, court_feed=amendments, **STORED)
-    table = VersionedTable(spark, str(tmp_path / "cases"))
+    table = str(tmp_path / "cases")
     stored = COURT.records.read(spark, folder)
     expected = run_sql(duckdb_sql.LATEST_CASES, folder).drop_columns("action")
 
@@ -198,6 +236,36 @@ def test_merging_in_any_order_or_again_gives_the_same_cases(spark, tmp_path):
     assert set(rows_of(merged, "action")) == {("kept",)}
 
 
+def test_merging_one_line_rewrites_one_bucket(spark, tmp_path):
+    folder = write_tables(tmp_path, court_records=[case(number) for number in range(100)])
+    stored, table = COURT.records.read(spark, folder), str(tmp_path / "cases")
+    for number in (1, 200):
+        amendment = lines(number, [court_message(number, _ingested_at="2027-01-01T00:00Z")])
+        merged = merge_court_lines(small_table(spark, amendment, LINE_SCHEMA), table, stored)
+    first, second = sorted(tmp_path.glob("cases/write=*"))
+    assert [len(list(write.glob("bucket=*/*.parquet"))) for write in (first, second)] == [8, 1]
+    assert rows_of(merged.groupBy("action").count()) == [("inserted", 1), ("kept", 100)]
+
+
+def test_a_replayed_publish_skips_the_topics_that_took_it(spark, tmp_path, monkeypatch):
+    sent, failures = [], ["justice.court"]
+
+    def write(topic, messages):
+        if topic.name in failures:
+            raise RuntimeError(f"planned failure of {failures.pop()}")
+        sent.append((topic.name, messages.count()))
+
+    monkeypatch.setattr(Topic, "write", write)
+    land(tmp_path / "landing", 1, "police", "a", police_message(1))
+    land(tmp_path / "landing", 1, "court", "a", court_message(1))
+    publisher = Publisher(spark, "kafka://nowhere:9092/justice")
+    locations = (str(tmp_path / "landing"), str(tmp_path / "progress"))
+    with pytest.raises(StreamingQueryException, match="planned failure"):
+        publisher.start(*locations).awaitTermination()
+    publisher.start(*locations).awaitTermination()
+    assert sent == [("justice.police", 1), ("justice.court", 1)]
+
+
 def test_landed_lines_are_published_once_and_in_order(spark, tmp_path, crash, caplog):
     caplog.set_level(logging.INFO, "casework")
     landing, progress = tmp_path / "landing", str(tmp_path / "progress")

@@ -1,6 +1,7 @@
 """The spine, the dimensions, the fact table and the audits."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from casework.warehouse import audits, duckdb_sql, layout, people, queries
 from casework.warehouse.build import write_warehouse
 from casework.warehouse.cases import WEIGHT
 from casework.warehouse.star import StarCases, read_star
+from casework.warehouse.update import update_warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, query_cases, rows_of, run_sql
-from tests.made_up import case, case_id, crime, crime_id, stay, write_tables
+from tests.made_up import LATER, case, case_id, crime, crime_id, stay, write_tables
 
 JOINS = {
     queries.case_spine: duckdb_sql.CASE_SPINE,
@@ -102,6 +104,60 @@ def test_a_huge_fan_out_is_counted_without_being_produced(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("rows", ["different", "copies"])
+def test_a_crime_with_thousands_of_rows_on_both_sides_is_joined_by_many_tasks(spark, tmp_path, rows):
+    numbers = [at if rows == "different" else 0 for at in range(2_000)]
+    folder = write_tables(
+        tmp_path,
+        police_records=[crime(1, officer_id=f"OFC-{at}") for at in numbers],
+        court_records=[case(at, linked_crime_id=crime_id(1)) for at in numbers],
+    )
+    spine = queries.case_spine(spark, folder)
+    sizes = [size for _, size in spine.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000**2 and max(sizes) < sum(sizes) / 2
+    assert spine.select("officer_id", "case_id").distinct().count() == len(set(numbers)) ** 2
+
+
+def test_a_build_leaves_no_scratch_table_and_a_new_case_changes_no_fact_key(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch, keys = set(shared.glob("casework-table-*")), []
+    for numbers in ([5, 5, 6], [1, 5, 5, 6]):
+        tables = {"police_records": map(crime, numbers), "court_records": map(case, numbers)}
+        write_warehouse(read_records(spark, write_tables(tmp_path, **tables)), f"{tmp_path}/w")
+        facts = read_table(spark, f"{tmp_path}/w", layout.FACT)
+        keys.append(set(rows_of(facts, layout.FACT_KEY, "case_id")))
+    assert len(keys[0]) == 5 and keys[0] < keys[1]
+    assert set(shared.glob("casework-table-*")) == scratch
+
+
+def test_an_update_equals_a_full_build_and_keeps_the_keys(
+    spark, odd_tables, warehouse, tmp_path, monkeypatch
+):
+    records, folder = read_records(spark, odd_tables), str(tmp_path)
+    is_new = (F.xxhash64("ingested_at") % 4 == 0) | (F.col("ingested_at") == LATER)
+    write_warehouse(records.where(~is_new), folder)
+    with monkeypatch.context() as patch:
+        patch.setattr(people, "resolve_victims", None)
+        with pytest.raises(TypeError):
+            update_warehouse(records, records.where(is_new), folder)
+    assert audits.warehouse_faults(spark, folder) == []
+
+    update = update_warehouse(records, records.where(is_new), folder)
+    assert min(update.counts().values()) > 0
+    expected = run_sql(duckdb_sql.FACT_VALUES, odd_tables)
+    assert_same_rows(StarCases.open(spark, folder).rows(*expected.column_names), expected)
+    for dimension in layout.DIMENSIONS:
+        before, after = (tables[dimension.name] for tables in (update.before, update.after))
+        full = read_table(spark, warehouse, dimension.name)
+        assert_same_rows(after.drop(dimension.key), full.drop(dimension.key))
+        keyed = (*dimension.natural_key, dimension.key)
+        assert set(rows_of(before, *keyed)) <= set(rows_of(after, *keyed))
+
+    again = update_warehouse(records, records.where(is_new), folder)
+    for name in layout.TABLES:
+        assert_same_rows(again.after[name], update.after[name])
+
+
 def test_a_defendants_age_can_be_taken_at_the_verdict(spark, tmp_path):
     born = crime(1)["crime_date"].replace(year=1990, month=4)
     hearing = case(1, defendant_date_of_birth=born, defendant_age=34)
