@@ -29,7 +29,7 @@ from casework.sources.storage import materialize, scratch_scope
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 2_000
 FOLDS = 3
-PENALTY = 1e-4
+PENALTY = 2e-5
 MAX_ITERATIONS = 30
 
 # A word becomes a feature if its G statistic for "more often in toxic texts" reaches this.
@@ -194,7 +194,8 @@ def _telling_terms(
     def choose(view: int) -> set[str]:
         rate = (totals[f"toxic_{view}"] + 1) / (totals[f"all_{view}"] + 2)
         total, toxic = F.col(f"all_{view}"), F.col(f"toxic_{view}")
-        evidence = 2 * (_surprise(toxic, total * rate) + _surprise(total - toxic, total * (1 - rate)))
+        expected = total * rate
+        evidence = 2 * (_surprise(toxic, expected) + _surprise(total - toxic, total - expected))
         best = by_term.where((toxic > total * rate) & (toxic > 1) & (evidence >= MIN_EVIDENCE))
         best = best.orderBy(evidence.desc(), "term").limit(max_terms)
         return {row.term for row in best.select("term").collect()}
