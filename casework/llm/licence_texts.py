@@ -87,7 +87,9 @@ PASSAGES = {
     "GPL": (_FREE_SOFTWARE.format("program", ""),),
     "LGPL": (_FREE_SOFTWARE.format("library", "Lesser "),),
     "AGPL": (_FREE_SOFTWARE.format("program", "Affero "),),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "This work has been dedicated to the public domain.",
@@ -188,6 +190,6 @@ def starter_examples(spark: SparkSession, seed: int = 0) -> DataFrame:
 
 def _variant(text: str, chance: random.Random) -> str:
     """Only plain lower-case words are lost, since a licence's name is what tells its family."""
-    words = [word for word in text.split() if not word.islower() or chance.random() > WORD_DROP_RATE]
+    words = [w for w in text.split() if not w.islower() or chance.random() > WORD_DROP_RATE]
     before, after = (chance.choice(LOOK_ALIKES) * (chance.random() < 0.2) for _ in range(2))
     return " ".join([before, *(words if len(words) > 3 else [text]), after]).strip()

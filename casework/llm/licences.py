@@ -163,9 +163,11 @@ def find_notices(docs: DataFrame, model: LicenceModel, templates: DataFrame) ->
     def compare(template: Column) -> Column:
         size = F.size(template["terms"])
         shared = F.size(F.array_intersect(template["terms"], "terms"))
-        return F.struct(F.try_divide(shared, size).alias("share"), size, template["text"].alias("text"))
+        share = F.try_divide(shared, size).alias("share")
+        return F.struct(share, size, template["text"].alias("text"))
 
-    compared = look_up(classified.where(F.col("family") != UNKNOWN), materialize(by_family), "family")
+    notices = classified.where(F.col("family") != UNKNOWN)
+    compared = look_up(notices, materialize(by_family), "family")
     similarity = F.coalesce("best.share", F.lit(0.0))
     return compared.withColumn("best", F.array_max(F.transform("wordings", compare))).select(
         "doc_id",

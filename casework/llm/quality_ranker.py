@@ -102,11 +102,12 @@ def document_features(docs: DataFrame) -> DataFrame:
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(FEATURES), values)
 
     features = per_text(docs.sparkSession, as_lists, "array<double>").alias("features")
-    return docs.select("doc_id", features).groupBy("doc_id").agg(F.min("features").alias("features"))
+    by_id = docs.select("doc_id", features).groupBy("doc_id")
+    return by_id.agg(F.min("features").alias("features"))
 
 
 def preferences_from_labels(sample: DataFrame, rivals: int = RIVALS_PER_EXAMPLE) -> DataFrame:
-    """Pairs of `better` and `worse` ids: each of a bounded sample meets a few of the other label."""
+    """Pairs of `better` and `worse` ids: each of a bounded sample meets some of the other label."""
     peers = Window.partitionBy("quality")
     numbered = sample.select(
         "doc_id", "quality", (F.row_number().over(peers.orderBy("doc_id")) - 1).alias("place")

@@ -142,7 +142,8 @@ def _words_in_repeats(windows: Column) -> Column:
 
     placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("place")))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(let(F.sort_array(placed), repeated_places), covered)).otherwise(0)
+    places = let(F.sort_array(placed), repeated_places)
+    return F.when(has_repeats, let(places, covered)).otherwise(0)
 
 
 def signal_sketches(measured: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The corpus operators with their production settings, as functions of a session and a folder."""
+"""The corpus operators with their production settings, as functions of a session and a folder.
+
+A cache, archive or index that is given no folder of its own lasts as long as the application.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from casework.llm.archive import ContentArchive
 from casework.llm.decontamination import contamination
 from casework.llm.labels import is_held_out
 from casework.llm.packing import pack_documents
-from casework.llm.positional_index import build_index
+from casework.llm.positional_index import INDEX_SCHEMA, build_index
 from casework.llm.quality_ranker import QualityModel, fit_quality_model
 from casework.llm.quality_rules import judge_documents
 from casework.llm.secret_examples import starter_findings
@@ -22,8 +25,8 @@ from casework.llm.simhash import near_duplicate_groups
 from casework.llm.token_counts import count_tokens
 from casework.llm.tokenizer import TokenizerFile
 from casework.operators.frames import use_all_cores
-from casework.sources.storage import materialize, scratch_folder, scratch_scope
-from casework.sources.tables import read_table
+from casework.sources.storage import exists, scratch_folder, scratch_scope
+from casework.sources.tables import DONE_MARKER, WRITE_DONE_MARKER, read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
@@ -43,9 +46,9 @@ def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~is_held_out())
 
 
-def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's bytes and tokens, counted through a new cache, and whether it is too long."""
-    cache = scratch_folder(spark, "token-counts")
+def token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than a sequence."""
+    cache = cache or scratch_folder(spark, "token-counts")
     counts = count_tokens(_documents(spark, folder), default_tokenizer(), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
@@ -77,9 +80,9 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the pages as WARC files, take those into an archive, and describe what it gives back."""
-    archive = ContentArchive(spark, scratch_folder(spark, "archive"))
+def warc_round_trip(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Write the pages as WARC files, take those into an archive, and describe what it returns."""
+    archive = ContentArchive(spark, store or scratch_folder(spark, "archive"))
     with scratch_scope(spark):
         files = f"{scratch_folder(spark, 'warc')}/files"
         warc.write_warc(warc.page_records(read_table(spark, folder, "pages")), files)
@@ -123,9 +126,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_contamination(
+    spark: SparkSession, folder: str, index_folder: str | None = None
+) -> DataFrame:
     """How many of each document's words lie in passages of the benchmark, and of which items."""
-    index = materialize(build_index(_documents(spark, folder)))
+    index_folder = index_folder or f"{scratch_folder(spark, 'index')}/postings"
+    if not exists(spark, f"{index_folder}/{DONE_MARKER}"):
+        postings = build_index(_documents(spark, folder))
+        postings.write.options(**WRITE_DONE_MARKER).parquet(index_folder)
+    index = spark.read.schema(INDEX_SCHEMA).parquet(index_folder)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return contamination(index, read_table(spark, folder, "benchmark")).select(
         "doc_id",

@@ -77,7 +77,9 @@ def _values() -> dict[str, Column]:
     prefix = _one_of(KEY_PREFIXES[1:], "prefix")
     return {
         "hex": _in_any_case(F.left(hexadecimal, _one_of(("24", "32", "40", "64"), "size"))),
-        "uuid": F.regexp_replace(hexadecimal, "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
+        "uuid": F.regexp_replace(
+            hexadecimal, "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"
+        ),
         "random": F.left(random, size + 8),
         "prefixed": F.concat(prefix, _in_any_case(F.left(F.translate(random, "+/", ""), size))),
         "key_block": F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), F.repeat(random, size - 15)),

@@ -172,7 +172,7 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = RECORDS_
 
 
 def _gzip_member(record: pa.Buffer) -> bytes:
-    """A member ends with its size, whose last byte is zero below 16 MB; else an empty one follows."""
+    """A member ends with its size, whose last byte is 0 below 16 MB; else an empty one follows."""
     member = zlib.compress(record, level=1, wbits=31)
     return member + zlib.compress(b"", wbits=31) if member[-1] else member
 

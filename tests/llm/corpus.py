@@ -21,7 +21,7 @@ _SYLLABLES = "ba ko mi ne ra su ti vo wen dor".split()
 
 
 def prose(seed: int, n_words: int = 120) -> str:
-    """Plain text in lines of twelve words. Texts of different seeds have next to nothing in common."""
+    """Plain text in lines of twelve words. Texts of different seeds have little in common."""
     chance = random.Random(seed)
     words = ["".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(n_words)]
     lines = [" ".join(words[first : first + 12]) for first in range(0, n_words, 12)]
@@ -34,7 +34,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two Words",
-    "ÄÖ İ ẞ ǅ no break here \x00 \x1c\x85 😀 漢字 end ",
+    "ÄÖ İ ẞ ǅ no\u00a0break\u2028here \x00 \x1c\x85 😀 漢字 end ",
     "before <|endoftext|> after  <|endoftext|>\n\n it's   they'RE.\n\nNext ,!",
     "same line\nsame line\r\n\n \nsame line\n" + "a b c d e f g h " * 3,
     "x" * 5_000,

@@ -5,12 +5,14 @@ import random
 import pytest
 
 from casework.llm import duckdb_sql, queries
+from casework.llm.__main__ import main
 from casework.llm.decontamination import contamination, drop_contaminated
 from casework.llm.positional_index import build_index, find_matches
 from casework.sources.storage import materialize
 from casework.sources.tables import small_table
 from tests.compare import assert_matches_sql, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
+from tests.made_up import write_tables
 
 ITEMS = "item_id string, text string"
 
@@ -21,6 +23,15 @@ def test_contamination_matches_sql(spark, odd_corpus):
     assert rows_of(report.where("doc_id = 2000"), "n_hit", "n_items") == [(120, 2)] * 3
 
 
+def test_the_command_searches_a_stored_index_without_the_documents(spark, odd_corpus, tmp_path):
+    only_items = write_tables(tmp_path / "later", benchmark=[{"item_id": 1, "text": prose(4, 11)}])
+    for tables in (odd_corpus, only_items):
+        options = f"--tables {tables} --state {tmp_path}/index --output {tmp_path}/report"
+        main(["contamination", *options.split()])
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert rows_of(report.where("contaminated"), "doc_id", "n_hit") == [(2_001, 11)]
+
+
 def hit_words(words, item, window, slop):
     hit = set()
     for first in range(max(len(item) - window + 1, 1)):

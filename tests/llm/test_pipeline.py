@@ -13,7 +13,8 @@ from tests.llm.corpus import ODD_ROWS, documents
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tables):
-    given = read_table(spark, tables, "documents").join(read_table(spark, tables, "labels"), "doc_id")
+    labels = read_table(spark, tables, "labels")
+    given = read_table(spark, tables, "documents").join(labels, "doc_id")
     clean = given.join(queries.benchmark_contamination(spark, tables), "doc_id").where(
         "quality = 1 AND n_words > 300 AND NOT contaminated AND text NOT LIKE '%token%'"
     )
@@ -45,7 +46,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tables)
 
 
 def test_the_run_packs_a_part_of_the_documents_once_each(spark, odd_corpus):
-    ids = rows_of(corpus_pipeline.run(spark, odd_corpus).where("piece = 0 AND doc_id < 200"), "doc_id")
+    packed = corpus_pipeline.run(spark, odd_corpus)
+    ids = rows_of(packed.where("piece = 0 AND doc_id < 200"), "doc_id")
     assert 120 < len(set(ids)) == len(ids) < 180
 
 

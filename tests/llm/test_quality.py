@@ -22,7 +22,8 @@ def with_symbols(seed):
 
 
 def test_verdicts_match_sql(spark, odd_corpus):
-    assert_matches_sql(queries.quality_rules(spark, odd_corpus), duckdb_sql.RULE_VERDICTS, odd_corpus)
+    verdicts = queries.quality_rules(spark, odd_corpus)
+    assert_matches_sql(verdicts, duckdb_sql.RULE_VERDICTS, odd_corpus)
 
 
 def test_counts_by_hand_and_without_python(spark, capsys):
@@ -55,7 +56,7 @@ def test_the_same_text_passes_in_one_source_and_fails_in_another(spark):
 
 def test_merged_sketches_give_quantiles_within_the_relative_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 1_800), np.zeros(200))
-    rows = small_table(spark, [(at % 7, value) for at, value in enumerate(values)], "g int, v double")
+    rows = small_table(spark, [(at % 7, each) for at, each in enumerate(values)], "g int, v double")
     levels = {"low": 0.05, "middle": 0.5, "high": 0.99}
     merged = sketch.merge(sketch.sketch(rows, ["g"], "v"), [])
     [(count, *found)] = rows_of(sketch.quantiles(merged, [], levels))
@@ -68,7 +69,8 @@ def test_the_classifier_is_right_on_held_out_labels_that_it_never_sees(spark, ta
     scores = materialize(queries.quality_scores(spark, tables))
     assert scores.count() == docs.count()
     assert scores.where("score NOT BETWEEN 0 AND 1 OR predicted != int(score >= 0.3)").isEmpty()
-    held_out = np.array(rows_of(scores.join(labels, "doc_id").where("held_out"), "quality", "predicted"))
+    judged = scores.join(labels, "doc_id").where("held_out")
+    held_out = np.array(rows_of(judged, "quality", "predicted"))
     assert (held_out[:, 0] == held_out[:, 1]).mean() >= 0.97 > held_out[:, 0].mean()
 
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
@@ -95,12 +97,13 @@ def test_preferences_alone_teach_a_ranking_and_a_share_sets_the_cutoff(spark):
 
 def test_odd_rows_are_scored_and_with_nothing_to_learn_all_pass(spark, odd_corpus):
     scores = queries.quality_scores(spark, odd_corpus).where("score BETWEEN 0 AND 1")
-    assert_same_rows(scores.select("doc_id"), read_table(spark, odd_corpus, "documents")[["doc_id"]])
+    given = read_table(spark, odd_corpus, "documents")
+    assert_same_rows(scores.select("doc_id"), given.select("doc_id"))
     docs = documents(spark, ODD_ROWS)
     model = quality_ranker.fit_quality_model(docs, small_table(spark, [(2_000, 1)], LABELS))
     assert_same_rows(model.keep_passing(docs), docs)
 
 
 def test_the_sample_of_labels_is_bounded(spark):
-    labels = spark.range(5_000).select((F.col("id") % 2_500).alias("doc_id"), F.lit(1).alias("good"))
+    labels = spark.range(5_000).selectExpr("id % 2500 AS doc_id", "1 AS good")
     assert label_sample(labels, ["good"], 100).distinct().count() == 100

@@ -17,15 +17,17 @@ from casework.llm import queries
 from casework.llm.packing import OpenBins, assemble_sequences, pack_documents
 from casework.llm.token_counts import count_tokens
 from casework.llm.tokenizer import ID_TYPE, TokenizerFile
+from casework.sources.storage import materialize
 from casework.sources.tables import read_table
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, in_order, prose, tokenizer_path
+from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, in_order, tokenizer_path
 
 LIBRARY = Tokenizer.from_file(str(tokenizer_path()))
 TOKENIZER = TokenizerFile.read(tokenizer_path())
 
 TRICKY = [" ", " ", "\n", "\r", "\t", "a", "Z", "'s", "'", ".", ",", "!", "7", "é", "×", "漢", "😀"]
-TRICKY += [" ", "\u0085", " ", "́", "\x1c", "<|endoftext|>", "the"]
+TRICKY += ["\u00a0", "\u0085", "\u2003", "\u0301", "\x1c", "<|endoftext|>", "the"]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=14).map("".join)
 
 
 def ids_of(text):
@@ -38,7 +40,7 @@ def encoded(tokenizer, texts):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=14).map("".join) | st.text(), min_size=1))
+@given(st.lists(TRICKY_TEXTS | st.text(), min_size=1))
 def test_encoding_by_chunks_gives_the_ids_of_the_whole_texts(texts):
     assert encoded(TOKENIZER, texts) == list(map(ids_of, texts))
 
@@ -46,7 +48,8 @@ def test_encoding_by_chunks_gives_the_ids_of_the_whole_texts(texts):
 def test_other_tokenizers_encode_as_their_libraries_do(tmp_path):
     texts = [text or "" for text in ODD_TEXTS[:-1]]
     path = tokenizer_path("piece_bpe_32k.model")
-    assert encoded(TokenizerFile.read(path), texts) == SentencePieceProcessor(str(path)).encode(texts)
+    processor = SentencePieceProcessor(str(path))
+    assert encoded(TokenizerFile.read(path), texts) == processor.encode(texts)
 
     spanning = Tokenizer.from_file(str(tokenizer_path()))
     spanning.add_tokens(["same line"])
@@ -148,7 +151,8 @@ def test_many_streams_and_copies_of_one_row_give_whole_sequences(spark):
     chance = random.Random(1)
     rows = [(at, " a" * chance.randrange(40)) for at in range(200)] + [(7, "copy")] * 100
     rows += ODD_ROWS[:8]
-    packed = pack_documents(documents(spark, rows), TOKENIZER, 16, 2, open_bins=3, stream_tokens=300)
+    docs = documents(spark, rows)
+    packed = materialize(pack_documents(docs, TOKENIZER, 16, 2, open_bins=3, stream_tokens=300))
     assert rows_of(packed.drop("sequence_id", "offset")) == in_order(expected_pieces(rows, 16))
     assert max(sequence_lengths(packed)) == 16
     sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))

@@ -35,7 +35,7 @@ def test_ties_are_responses_and_a_page_without_an_id_revisits(spark):
 
 
 def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
-    pages = [(1, "http://example.org/", LONG), (2, "b", LONG), (3, "c", "x" * 2**24), (4, "d", None)]
+    pages = [(1, "a", LONG), (2, "b", LONG), (3, "c", "x" * 2**24), (4, "d", None)]
     records = warc.page_records(small_table(spark, pages, PAGES).coalesce(1))
     warc.write_warc(records, str(tmp_path / "files"), records_per_file=3)
     files, members = sorted(tmp_path.glob("files/*.warc.gz")), []
@@ -77,7 +77,7 @@ def test_the_archive_stores_a_payload_once_and_gives_back_the_exact_records(spar
     for name in ("a.warc", "b.warc.gz"):
         archive.add(warc.read_warc(spark, str(tmp_path / name)))
         assert archive.table("payloads").count() == 3
-    restored = [header + payload + warc.RECORD_END for header, payload in rows_of(archive.records())]
+    restored = [b"".join(record) + warc.RECORD_END for record in rows_of(archive.records())]
     assert sorted(restored) == sorted(FOREIGN + FOREIGN[:3])
     assert archive.records(warc.header_field("WARC-Type") == "resource").count() == 2
 
