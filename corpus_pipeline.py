@@ -10,16 +10,20 @@ stage as its operator describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.llm.decontamination import drop_contaminated
 from casework.llm.documents import unused_name
+from casework.llm.packing import assemble_sequences
 from casework.llm.queries import packed_pieces, quality_model
 from casework.llm.secret_examples import starter_findings
 from casework.llm.secret_scan import SecretForest, mask_secrets
 from casework.llm.simhash import drop_near_duplicates
 from casework.operators.frames import use_all_cores
+from casework.session import build_session
 from casework.sources.storage import scratch_folder, scratch_scope
 from casework.sources.tables import read_table
 
@@ -75,3 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
         docs = spark.read.parquet(f"{results}/{name}")
     return docs
+
+
+def main() -> None:
+    """Write the training sequences of a folder's documents."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet table to write, one row per sequence")
+    options = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    assemble_sequences(run(spark, options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
