@@ -432,9 +432,12 @@ def _page_figures(name: str, lists: str, years: str = "IS NOT NULL") -> str:
 PAGE_FIGURES = " UNION ALL ".join(
     [
         _page_figures("all", "true"),
-        _page_figures("property", "crime_type IN ('Theft', 'Burglary', 'Robbery')", "IN (2024, 2025)"),
         _page_figures(
-            "coast", "country IN ('Isenwall', 'Castrelle') AND city IN ('Port Averil', 'L''Esquerel')"
+            "property", "crime_type IN ('Theft', 'Burglary', 'Robbery')", "IN (2024, 2025)"
+        ),
+        _page_figures(
+            "coast",
+            "country IN ('Isenwall', 'Castrelle') AND city IN ('Port Averil', 'L''Esquerel')",
         ),
         _page_figures("crossed", "country = 'Norvane' AND city = 'Port Averil'"),
     ]

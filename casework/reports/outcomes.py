@@ -62,10 +62,10 @@ def reoffending(records: Records, follow_up_days: int = FOLLOW_UP_DAYS) -> DataF
     """
     crimes = materialize(_latest(records.police, "crime_id", "crime_date"))
     last_crime = crimes.agg(F.max("crime_date")).scalar()
-    dates = ("imprisonment_start_date", "release_date")
     person = "defendant_national_id"
+    stay = (person, "linked_case_id", "imprisonment_start_date", "release_date", "release_reason")
     releases = (
-        _latest(records.corrections, "record_id", person, "linked_case_id", "release_reason", *dates)
+        _latest(records.corrections, "record_id", *stay)
         .where(F.isnotnull(person) & (F.col("release_date") >= F.col("imprisonment_start_date")))
         .where(F.datediff(last_crime, "release_date") >= follow_up_days)
         .withColumn("spell", _spell(_period("release_date", follow_up_days)))
@@ -97,7 +97,7 @@ def reoffending(records: Records, follow_up_days: int = FOLLOW_UP_DAYS) -> DataF
 
 
 def _offence_days(records: Records, crimes: DataFrame) -> DataFrame:
-    """The days on which each person committed convicted crimes, and the case if there is one only."""
+    """The days on which each person committed convicted crimes, and a day's sole case."""
     person = "defendant_national_id"
     convictions = (
         _latest(records.court, "case_id", "linked_crime_id", "verdict", person)

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The jobs generate hundreds of classes, which the default cache of 100 would keep recompiling.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan anew at every adaptive step, which is slow in the detailed format.
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -215,7 +215,12 @@ class Records:
             (self.police.select("crime_id"), self.court.select("linked_crime_id")),
             (self.court.select("case_id"), self.corrections.select("linked_case_id")),
         )
-        return HotIds(*map(with_more_pieces, vars(self.hot).values(), (crimes, crimes, cases, cases)))
+        return HotIds(
+            with_more_pieces(self.hot.crimes_in_police, crimes),
+            with_more_pieces(self.hot.crimes_in_court, crimes),
+            with_more_pieces(self.hot.cases_in_court, cases),
+            with_more_pieces(self.hot.cases_in_corrections, cases),
+        )
 
     @cached_property
     def hot(self) -> HotIds:

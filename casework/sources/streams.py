@@ -128,18 +128,11 @@ class LoadTable:
         """Whether the load has been written completely."""
         return exists(self.spark, f"{self._folder(load)}/{DONE_MARKER}")
 
-    def next_load(self, stream_id: str) -> Load:
-        """The load after the complete ones of a writer that has no checkpoint to number them."""
-        complete = find(self.spark, f"{self.path}/load={stream_id}-*/{DONE_MARKER}")
-        return Load(stream_id, len(complete))
-
-    def read(self, without: Load | None = None) -> DataFrame | None:
-        """All rows, or all but those of one load; None if there are none yet."""
+    def read(self) -> DataFrame | None:
+        """All rows; None if there are none yet."""
         rows = read_optional(self.spark, self.path)
         if rows is None:
             return None
-        if without:
-            rows = rows.where(F.col("load") != without.name)
         if self.date_column:
             rows = rows.withColumn(self.date_column, F.col(self.date_column).cast("date"))
         return rows.drop("load")

@@ -30,7 +30,7 @@ _VERSION = "_version"
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a set. Compaction sorts it by its `lookup_columns` and gives them bloom filters."""
+    """A table of a set. Compaction sorts it by its `lookup_columns`, with bloom filters on them."""
 
     name: str
     date_column: str | None = None
@@ -82,13 +82,14 @@ class TableSet:
         version = self.manifest.version + 1
         load = Load(uuid.uuid4().hex, version, row_count)
         stamp = F.lit(version).cast("long")
-        append_all({self._table(name): rows[name].withColumn(_VERSION, stamp) for name in rows}, load)
+        stamped = {self._table(name): rows[name].withColumn(_VERSION, stamp) for name in rows}
+        append_all(stamped, load)
         paths = {name: [*self.manifest.paths.get(name, ()), load.folder] for name in rows}
         appended = replace(self, manifest=self.manifest.commit(paths, marks))
         return appended if version % COMPACT_EVERY else appended.compact()
 
     def files(self, name: str) -> DataFrame | None:
-        """Each `file` of a table: its `partition_date`, `bytes`, and `rows` and `withdrawn_rows`."""
+        """Each `file` of a table, with `partition_date`, `bytes`, `rows` and `withdrawn_rows`."""
         rows = self._scan(name, self.manifest.paths.get(name, ()))
         if rows is None:
             return None
@@ -113,7 +114,9 @@ class TableSet:
         paths, retired = {WITHDRAWN: []}, {WITHDRAWN: self.manifest.paths.get(WITHDRAWN, ())}
         for name, outcome in zip(names, outcomes):
             paths[name], retired[name] = outcome
-        given_up = [f"{self._table(name).path}/{path}" for name in retired for path in retired[name]]
+        given_up = [
+            f"{self._table(name).path}/{path}" for name in retired for path in retired[name]
+        ]
         if not given_up:
             return self
         return replace(self, manifest=self.manifest.commit(paths, retired=given_up))
@@ -152,7 +155,7 @@ class TableSet:
             .drop("_in_force", "_file", "_bytes", "_task")
         )
         folder = Load(uuid.uuid4().hex, self.manifest.version + 1).folder
-        filters = {f"parquet.bloom.filter.enabled#{column}": True for column in table.lookup_columns}
+        filters = {f"parquet.bloom.filter.enabled#{each}": True for each in table.lookup_columns}
         rows.write.options(**filters).parquet(f"{self._table(name).path}/{folder}", "error", dates)
         written = read_paths(spark, self._table(name).path, [folder])
         if (0 if written is None else written.count()) != sum(each.rows for each in files):

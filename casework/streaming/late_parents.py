@@ -74,7 +74,8 @@ class WaitingRoom:
             known = self._known(tables).unionByName(rows["lines"])
             judged = [self._admit(feed, arrived, known, tables, load) for feed in self.feeds[1:]]
             was_held, is_admitted = F.col("was_held"), F.isnotnull("admitted_batch_id")
-            rows["held"] = union_all(judged).where(~was_held & ~is_admitted).select(*arrived.columns)
+            waiting = union_all(judged).where(~was_held & ~is_admitted)
+            rows["held"] = waiting.select(*arrived.columns)
             rows[WITHDRAWN] = union_all(judged).where(was_held & is_admitted).select(*_IDENTITY)
             tables.append(rows, load.mark)
 
@@ -93,7 +94,7 @@ class WaitingRoom:
     def _admit(
         self, feed: Feed, arrived: DataFrame, known: DataFrame, tables: TableSet, load: Load
     ) -> DataFrame:
-        """Judge a feed's new lines and the held ones that these may concern; pass on the admitted."""
+        """Judge a feed's new lines and the held ones they may concern; pass on the admitted."""
         lines = _of(arrived, feed).withColumn("was_held", F.lit(False))
         if (held := tables.read("held")) is not None:
             concerned = matching(_of(held, feed), _touched(feed.link.parent, arrived, known))

@@ -18,7 +18,7 @@ KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
 def merge_court_lines(lines: DataFrame, folder: str, stored: DataFrame) -> DataFrame:
-    """Write the next version of the cases in `folder` and return it. The first starts from `stored`.
+    """Write and return the next version of the cases in `folder`. The first starts from `stored`.
 
     Every case has one row, with the `action` that this merge took and the `line_id` that the row
     came from. A later merge reads and rewrites only the buckets that its cases are in.

@@ -250,7 +250,9 @@ class LinkedCases(Cases):
         self, trials: DataFrame, crimes: DataFrame, wanted: set[str], hot: HotIds
     ) -> DataFrame:
         hot_in_trials = self._hot_crimes(hot)
-        cases = salted_join(crimes, trials, "crime_id", "inner", hot.crimes_in_police, hot_in_trials)
+        cases = salted_join(
+            crimes, trials, "crime_id", "inner", hot.crimes_in_police, hot_in_trials
+        )
         settled = {name: F.coalesce(f"_police_{name}", name) for name in SHARED_ATTRIBUTES}
         settled |= {name: F.coalesce(name, F.lit(False)) for name in _FALSE_WITHOUT_PRISON}
         cases = cases.withColumns({name: settled[name] for name in settled if name in wanted})

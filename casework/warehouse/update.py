@@ -42,7 +42,7 @@ class Update:
         earlier = self.before.get(layout.FACT, later.limit(0))
         known = earlier.select(layout.FACT_KEY, F.lit(KEPT).alias("change"))
         present = later.join(known, layout.FACT_KEY, "left").fillna(ADDED, ["change"])
-        gone = earlier.join(later, layout.FACT_KEY, "left_anti").withColumn("change", F.lit(REMOVED))
+        gone = earlier.join(later, layout.FACT_KEY, "anti").withColumn("change", F.lit(REMOVED))
         cases = StarCases({**self.after, layout.FACT: present.unionByName(gone)})
         return cases.rows(layout.FACT_KEY, "change", *attributes)
 
@@ -96,7 +96,7 @@ def _write_update(
         replaced = broadcast_if_small(fresh.select(dimension.key))
         return fresh.unionByName(before[name].join(replaced, dimension.key, "left_anti"))
 
-    concurrently(records.spark, lambda name: write_table(updated(name), folder, name), layout.TABLES)
+    concurrently(new.spark, lambda name: write_table(updated(name), folder, name), layout.TABLES)
 
 
 def _touched_crimes(records: Records, new: Records) -> DataFrame:

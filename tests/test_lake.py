@@ -37,7 +37,7 @@ def test_children_wait_for_parents_and_follow_a_parent_that_is_replaced(spark, t
     lake = Lake(spark, str(tmp_path / "lake"), folder)
 
     def run():
-        return ingest_side_by_side(folder, lake, str(tmp_path / "progress"), start_order=FEEDS[::-1])
+        return ingest_side_by_side(folder, lake, f"{folder}/progress", start_order=FEEDS[::-1])
 
     stays = [corrections_message(1), corrections_message(1, **OTHER_PERSON), corrections_message(2)]
     deliver(tmp_path, "corrections", 2, stays)
@@ -89,7 +89,7 @@ def test_compaction_changes_no_row_even_if_it_is_stopped(spark, tmp_path, monkey
     lake = Lake(spark, str(tmp_path / "lake"))
 
     def ingest(batch_id, *numbers):
-        dated = [police_message(at, crime_date=f"2025-03-0{1 + at // 5}T00:00:00") for at in numbers]
+        dated = [police_message(n, crime_date=f"2025-03-0{1 + n // 5}T00:00:00") for n in numbers]
         deliver(tmp_path, "police", batch_id, [*dated, "{}"])
         ingest_waiting(str(tmp_path), lake, str(tmp_path / "progress"), [POLICE])
 
@@ -132,7 +132,8 @@ def test_after_200_loads_a_lookup_opens_few_files(spark, tmp_path, monkeypatch,
 
 
 def test_an_unreadable_or_missing_gold_table_hides_no_growth_of_another(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path / "lake"), write_tables(tmp_path, police_records=[crime(1)] * 2))
+    stored = write_tables(tmp_path, police_records=[crime(1)] * 2)
+    lake = Lake(spark, str(tmp_path / "lake"), stored)
     # A file that is corrupted on purpose.
     (tmp_path / f"{COURT.records.name}.parquet").write_text("not Parquet")
     new_lines = small_table(spark, lines(1, map(police_message, [1, 2])), LINE_SCHEMA)

@@ -76,7 +76,6 @@ def test_a_replayed_load_replaces_its_first_attempt(spark, tmp_path):
     for attempt in ([(2, None)], [(3, day)]):
         table.append(small_table(spark, attempt, "n int, day date"), second)
     assert rows_of(table.read()) == [(1, None), (3, day)]
-    assert rows_of(table.read(without=first)) == [(3, day)]
     assert table.has(second) and not table.has(Load("another stream", 1))
 
 

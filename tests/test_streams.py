@@ -176,7 +176,10 @@ def test_late_parents_have_the_same_outcomes_when_batches_are_read_backwards(spa
     batches = {
         "police": [[police_message(201)], [police_message(201), police_message(202)]],
         "court": [map(court_message, [201, 202, 203]), [court_message(201, **other)]],
-        "corrections": [map(corrections_message, [201, 202, 203]), [corrections_message(201, **other)]],
+        "corrections": [
+            map(corrections_message, [201, 202, 203]),
+            [corrections_message(201, **other)],
+        ],
     }
     for feed, payloads in batches.items():
         for batch_id, batch in enumerate(payloads, start=1):

@@ -105,7 +105,7 @@ def test_a_huge_fan_out_is_counted_without_being_produced(spark, tmp_path):
 
 
 @pytest.mark.parametrize("rows", ["different", "copies"])
-def test_a_crime_with_thousands_of_rows_on_both_sides_is_joined_by_many_tasks(spark, tmp_path, rows):
+def test_a_crime_with_thousands_of_rows_on_both_sides_takes_many_tasks(spark, tmp_path, rows):
     numbers = [at if rows == "different" else 0 for at in range(2_000)]
     folder = write_tables(
         tmp_path,
