@@ -11,6 +11,7 @@ from casework.llm.documents import whole_text
 from casework.sources.storage import materialize
 
 HOLD_OUT_EVERY = 5
+SAMPLE_PARTITIONS = 4
 
 
 def is_held_out() -> Column:
@@ -19,6 +20,16 @@ def is_held_out() -> Column:
     return F.coalesce(checksum % HOLD_OUT_EVERY == 0, F.lit(False))
 
 
+def bounded_sample(examples: DataFrame, max_examples: int) -> DataFrame:
+    """At most `max_examples` rows, chosen and placed by their hash.
+
+    The placement does not depend on the session's settings, and so neither does a fit on it.
+    """
+    lot = F.xxhash64(*examples.columns)
+    chosen = examples.orderBy(lot).limit(max_examples)
+    return chosen.repartition(SAMPLE_PARTITIONS, lot).sortWithinPartitions(lot)
+
+
 def label_sample(labels: DataFrame, columns: Sequence[str], max_examples: int) -> DataFrame:
     """At most `max_examples` stored rows of `doc_id` and 0/1 labels, chosen by a hash of the id.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from casework.llm.documents import whole_text
 from casework.llm.expressions import let, matches, word_windows
+from casework.llm.labels import bounded_sample
 from casework.llm.licence_texts import UNKNOWN
 from casework.operators.frames import with_column_once
 from casework.operators.skew import look_up
@@ -93,12 +94,8 @@ def fit_licence_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     Examples of one origin, such as a site, are all trained on or all kept for calibration. Rows
     without a family or a text are left out; some family other than unknown must remain.
     """
-    sample = (
-        examples.dropna(subset=["family", "text"])
-        .orderBy(F.xxhash64("text", "family", "origin"))
-        .limit(max_examples)
-        .select("family", "origin", _terms(F.col("text")).alias("terms"))
-    )
+    known = examples.select("family", "text", "origin").dropna(subset=["family", "text"])
+    sample = bounded_sample(known, max_examples).withColumn("terms", _terms(F.col("text")))
     with cached(sample):
         named = {row.family for row in sample.select("family").distinct().collect()} - {UNKNOWN}
         if not named:

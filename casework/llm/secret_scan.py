@@ -9,6 +9,7 @@ Python on the executors and no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from casework.llm.documents import document_key
 from casework.llm.expressions import constant, let, matches
+from casework.llm.labels import bounded_sample
 from casework.llm.secret_features import CANDIDATE, CONTEXT_CHARACTERS, candidate_features
 from casework.sources.storage import cached, scratch_folder, scratch_scope
 
@@ -49,14 +51,10 @@ class SecretForest:
         spark = findings.sparkSession
         inputs = [F.col(name) for name in ("value", "before", "after", "path")]
         classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        examples = (
-            findings.where(F.isnotnull("is_secret"))
-            .orderBy(F.xxhash64(*inputs))
-            .limit(max_findings)
-            .select(
-                array_to_vector(candidate_features(*inputs)).alias("features"),
-                F.col("is_secret").cast("double").alias("label", metadata=classes),
-            )
+        known = findings.select(*inputs, "is_secret").where(F.isnotnull("is_secret"))
+        examples = bounded_sample(known, max_findings).select(
+            array_to_vector(candidate_features(*inputs)).alias("features"),
+            F.col("is_secret").cast("double").alias("label", metadata=classes),
         )
         forest = RandomForestClassifier(
             numTrees=TREES, maxDepth=MAX_DEPTH, featureSubsetStrategy="0.5", seed=42
@@ -154,7 +152,9 @@ def _path(column: str | None) -> Column:
     return (F.col(column) if column else F.lit(None)).cast("string")
 
 
-def _per_candidate(forest: SecretForest, path: Column, result) -> Column:
+def _per_candidate(
+    forest: SecretForest, path: Column, result: Callable[[Column, Column, Column], Column]
+) -> Column:
     """An array of `result(judged, gap, last_gap)` for the candidates in `text`, or null if none.
 
     `gap` is the text since the candidate before, and `last_gap` the rest after the last one.
@@ -165,13 +165,12 @@ def _per_candidate(forest: SecretForest, path: Column, result) -> Column:
         def judge(value: Column, at: Column) -> Column:
             before = F.right(gaps[at], F.lit(CONTEXT_CHARACTERS))
             after = F.left(gaps[at + 1], F.lit(CONTEXT_CHARACTERS))
+            features = candidate_features(value, before, after, path)
             judged = F.struct(
                 value.alias("value"),
                 before.alias("before"),
                 after.alias("after"),
-                forest.probability(candidate_features(value, before, after, path)).alias(
-                    "probability"
-                ),
+                forest.probability(features).alias("probability"),
             )
             last_gap = F.when(at == F.size(values) - 1, gaps[at + 1]).otherwise("")
             return let(judged, lambda bound: result(bound, gaps[at], last_gap))
