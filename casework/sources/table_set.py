@@ -122,20 +122,21 @@ class TableSet:
         return replace(self, manifest=self.manifest.commit(paths, retired=given_up))
 
     def _compact(self, name: str, target_bytes: int) -> tuple[list[str], list[str]]:
-        """The table's paths afterwards, and the files given up. Only the list of files is held."""
+        """The table's paths afterwards, and those given up. Only the list of files is collected."""
         listing = self.files(name)
         files = [] if listing is None else listing.collect()
         groups = list(_merge_groups(files, target_bytes))
         retired = {each.file for group in groups for each in group}
-        broken_up = {_load_of(file) for file in retired}
         kept = {each.file for each in files} - retired
-        paths = sorted({file if _load_of(file) in broken_up else _load_of(file) for file in kept})
+        paths, given_up = _fewest_paths(kept, retired), _fewest_paths(retired, kept)
         if groups:
-            paths.append(self._rewrite(name, groups, target_bytes))
-        return paths, sorted(retired)
+            paths.append(self._rewrite(name, given_up, groups, target_bytes))
+        return paths, given_up
 
-    def _rewrite(self, name: str, groups: Sequence[Sequence[Row]], target_bytes: int) -> str:
-        """Write each group of files as one file of a new load, and return the load's folder."""
+    def _rewrite(
+        self, name: str, paths: Sequence[str], groups: Sequence[Sequence[Row]], target_bytes: int
+    ) -> str:
+        """Write each group of the paths' files as one file of a new load, and return its folder."""
         spark, table = self.manifest.spark, self.tables[name]
         files = [each for group in groups for each in group]
         # The groups of a date are neighbours, so they go to different tasks and stay apart.
@@ -147,8 +148,8 @@ class TableSet:
         dealt = [(each.file, at % tasks) for at, group in enumerate(groups) for each in group]
         dates = [table.date_column] if table.date_column else []
         rows = (
-            self._scan(name, sorted({_load_of(each.file) for each in files}))
-            .where(F.col("_in_force") & F.col("_file").isin([each.file for each in files]))
+            self._scan(name, paths)
+            .where("_in_force")
             .join(broadcast_if_small(small_table(spark, dealt, "_file string, _task int")), "_file")
             .repartitionById(tasks, "_task")
             .sortWithinPartitions(*dates, *table.lookup_columns, _VERSION)
@@ -202,6 +203,12 @@ def _merge_groups(files: Sequence[Row], target_bytes: int) -> Iterator[list[Row]
     return (group for group in groups if len(group) > 1 or group[0].withdrawn_rows)
 
 
+def _fewest_paths(files: set[str], other_files: set[str]) -> list[str]:
+    """The files, with a load's folder standing for them wherever it holds none of the others."""
+    shared = {_load_of(file) for file in other_files}
+    return sorted({file if _load_of(file) in shared else _load_of(file) for file in files})
+
+
 def _load_of(path: str) -> str:
     return path.partition("/")[0]
 

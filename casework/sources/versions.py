@@ -13,8 +13,8 @@ from casework.sources.manifest import Manifest
 from casework.sources.storage import find
 from casework.sources.tables import read_paths
 
-BUCKET_BYTES = 64 * 2**20
-MIN_BUCKETS, MAX_BUCKETS = 8, 2**18
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -50,9 +50,9 @@ class VersionedTable:
         found = rows.select(self._bucket(self.manifest.marks["buckets"])).distinct().collect()
         return {bucket for (bucket,) in found}
 
-    def create(self, rows: DataFrame, size_bytes: int) -> VersionedTable:
-        """Replace all rows, in as many buckets as suit a table of about this size."""
-        count = min(max(MIN_BUCKETS, math.ceil(size_bytes / BUCKET_BYTES)), MAX_BUCKETS)
+    def create(self, rows: DataFrame, row_count: int) -> VersionedTable:
+        """Replace all rows, in as many buckets as suit about this number of them."""
+        count = max(MIN_BUCKETS, math.ceil(row_count / ROWS_PER_BUCKET))
         return self._write(rows, count, self._paths())
 
     def replace(self, rows: DataFrame, buckets: Collection[int]) -> VersionedTable:

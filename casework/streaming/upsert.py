@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casework.operators.frames import stored_bytes, union_all, use_all_cores
+from casework.operators.frames import union_all, use_all_cores
 from casework.operators.resolve import last_row
 from casework.sources.records import COURT_RECORDS
 from casework.sources.storage import materialize, scratch_scope
@@ -38,7 +38,7 @@ def merge_court_lines(lines: DataFrame, folder: str, stored: DataFrame) -> DataF
             table = table.replace(merged(current, amendments), touched)
         else:
             amendments = _amendments(lines)
-            size = stored_bytes(stored) + stored_bytes(lines)
+            size = stored.select().union(lines.select()).count()
             table = table.create(merged(COURT_RECORDS.conform(stored), amendments), size)
     cases = table.read()
     if cases is None:
