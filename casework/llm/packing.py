@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.documents import whole_text
-from casework.llm.tasks import map_batches, ship_library, text_slices
+from casework.llm.tasks import map_batches, prepare_workers, text_slices
 from casework.llm.tokenizer import ENCODE_BYTES, ID_TYPE, TokenizerFile
 from casework.llm.words import bounds_of, cut_bytes, flat_bytes, members_of
 from casework.sources.storage import materialize
@@ -103,7 +103,7 @@ def pack_documents(
         packed = packed.append_column("sequence_id", pa.array(places[:, 0]))
         return packed.append_column("offset", pa.array(places[:, 1]))
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     dealt = short.withColumn("stream", F.pmod(F.xxhash64("sequence_id"), F.lit(streams)))
     schema = f"{_PIECES}, sequence_id long, offset long"
     return full.unionByName(dealt.groupBy("stream").applyInArrow(pack, schema))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.documents import document_key, whole_text
-from casework.llm.tasks import map_batches, runs, ship_library, text_slices
+from casework.llm.tasks import map_batches, prepare_workers, runs, text_slices
 from casework.llm.words import (
     LOWER_CASE_WITHOUT_PUNCTUATION,
     bounds_of,
@@ -38,7 +38,7 @@ from casework.llm.words import (
 from casework.operators.frames import union_all
 from casework.sources.storage import materialize
 
-SEGMENT_BYTES = 8 * 2**20
+SEGMENT_BYTES = 16 * 2**20
 
 # Items are sent to the executors in blocks of about this much text, each one scan of the index.
 BLOCK_BYTES = 8 * 2**20
@@ -162,7 +162,7 @@ def _search_block(index: DataFrame, items: DataFrame, window: int, slop: int) ->
     def search(postings: pa.Table) -> pa.Table:
         return _Segment(postings, n_terms).passages(shared_windows.value, slop)
 
-    ship_library(spark)
+    prepare_workers(spark)
     schema = "segment long, document int, doc_id long, item_id {}, start long, end long"
     return (
         index.join(F.broadcast(spark.createDataFrame(terms)), "term")

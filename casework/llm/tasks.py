@@ -21,10 +21,19 @@ from casework.sources.storage import application_folder, write_bytes
 # Arrays over this much text stay in the processor's cache. A longer text is a slice of its own.
 SLICE_BYTES = 2**20
 
+# The most that an executor hands a worker at once. Both hold a batch, outside the executor's heap.
+BATCH_BYTES = 8 * 2**20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the session's Python workers this library, and batches of `BATCH_BYTES`."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    _ship_library(spark)
+
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, unless it came in an archive that they have as well."""
+def _ship_library(spark: SparkSession) -> None:
+    """If the library came in an archive, the executors have that already."""
     package = Path(casework.__file__).parent
     if not package.is_dir():
         return
@@ -61,11 +70,13 @@ def per_text(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column of type `kind`, which `compute` makes from slices of the documents' whole texts."""
-    ship_library(spark)
+    prepare_workers(spark)
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        parts = text_slices(texts, slice_bytes)
-        return pa.concat_arrays([pa.array(compute(texts[part])) for part in parts])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = text_slices(texts, slice_bytes)
+            yield pa.concat_arrays([pa.array(compute(texts[part])) for part in parts])
+        _release_memory()
 
     return F.arrow_udf(in_slices, kind)(whole_text())
 
@@ -76,5 +87,15 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """`mapInArrow` with a function of this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+
+    def then_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        _release_memory()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(then_release, schema)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and would keep what Arrow's pool has grown to while idle."""
+    pa.default_memory_pool().release_unused()

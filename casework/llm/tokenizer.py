@@ -7,12 +7,11 @@ and nothing is truncated or padded. Ids travel as little-endian unsigned 32-bit
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from importlib import metadata
 from pathlib import Path
 
@@ -20,7 +19,9 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from casework.llm.tasks import text_slices
 from casework.llm.words import cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
@@ -29,11 +30,10 @@ LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # How much text to encode at once: the more, the fewer of its chunks are distinct.
 ENCODE_BYTES = 4 * 2**20
 
-# A worker remembers the ids of this many chunks of at most this length, in about 120 MB.
-MEMO_CHUNKS = 750_000
-MEMO_CHARACTERS = 40
+# A worker remembers this many bytes of chunks and their ids, and then starts afresh.
+MEMO_BYTES = 16 * 2**20
 
-_TEXTS_PER_CALL = 256
+_BYTES_PER_CALL = 2**13
 
 _Encode = Callable[[Sequence[str]], list[list[int]]]
 
@@ -68,7 +68,7 @@ class TokenizerFile:
 def _encoder(file: TokenizerFile) -> Callable[[pa.Array], pa.Array]:
     if file.library == "sentencepiece":
         processor = SentencePieceProcessor(model_proto=file.content, num_threads=1)
-        return _whole_texts(processor.encode)
+        return partial(_whole_texts, processor.encode)
 
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -79,20 +79,19 @@ def _encoder(file: TokenizerFile) -> Callable[[pa.Array], pa.Array]:
     def encode(texts: Sequence[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    can_cut = _never_merges_chunks(json.loads(file.content))
-    return _ChunkEncoder(encode) if can_cut else _whole_texts(encode)
+    whole = partial(_whole_texts, encode)
+    return _ChunkEncoder(whole) if _never_merges_chunks(tokenizer) else whole
 
 
-def _packed_ids(encode: _Encode, texts: Sequence[str]) -> list[bytes]:
-    return [
+def _whole_texts(encode: _Encode, texts: pa.Array) -> pa.Array:
+    """The libraries keep hundreds of bytes per token, so they are given a few texts at a time."""
+    strings = texts.to_numpy(zero_copy_only=False)
+    packed = [
         struct.pack(f"<{len(ids)}I", *ids)
-        for first in range(0, len(texts), _TEXTS_PER_CALL)
-        for ids in encode(texts[first : first + _TEXTS_PER_CALL])
+        for part in text_slices(texts, _BYTES_PER_CALL)
+        for ids in encode(strings[part].tolist())
     ]
-
-
-def _whole_texts(encode: _Encode) -> Callable[[pa.Array], pa.Array]:
-    return lambda texts: pa.array(_packed_ids(encode, texts.to_pylist()), pa.binary())
+    return pa.array(packed, pa.binary())
 
 
 class _ChunkEncoder:
@@ -102,30 +101,30 @@ class _ChunkEncoder:
     encoding the whole texts, with the same ids.
     """
 
-    def __init__(self, encode: _Encode):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         content, text_bounds = flat_bytes(texts)
         is_bound = _chunk_bounds(content)
         is_bound[text_bounds] = True
         chunk_bounds = np.flatnonzero(is_bound)
-        chunks = cut_bytes(content, chunk_bounds, pa.string()).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, id_bounds = flat_bytes(self._ids_of(distinct).take(chunks.indices))
+        ids, id_bounds = flat_bytes(self._ids_of(cut_bytes(content, chunk_bounds, pa.string())))
         return cut_bytes(ids, id_bounds[np.searchsorted(chunk_bounds, text_bounds)], pa.binary())
 
-    def _ids_of(self, chunks: list[str]) -> pa.Array:
-        if len(self._known) > MEMO_CHUNKS:
-            self._known.clear()
-        ids = list(map(self._known.get, chunks))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for place, encoded in zip(new, _packed_ids(self._encode, [chunks[at] for at in new])):
-            ids[place] = encoded
-            if len(chunks[place]) <= MEMO_CHARACTERS:
-                self._known[chunks[place]] = encoded
-        return pa.array(ids, pa.binary())
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """A dictionary lists values as they first occur, so the new chunks follow the known."""
+        n_known = len(self._chunks)
+        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        known_ids = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[n_known:])])
+        self._chunks, self._ids = numbered.dictionary, known_ids
+        if self._chunks.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._forget()
+        return known_ids.take(numbered.indices[n_known:])
+
+    def _forget(self) -> None:
+        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
 
 def _chunk_bounds(content: np.ndarray) -> np.ndarray:
@@ -150,20 +149,20 @@ def _chunk_bounds(content: np.ndarray) -> np.ndarray:
     return is_bound
 
 
-def _never_merges_chunks(settings: dict) -> bool:
+def _never_merges_chunks(tokenizer: Tokenizer) -> bool:
     """Whether a tokenizer splits by the plain byte-level pattern, and by nothing that spans it."""
-    splitter = settings.get("pre_tokenizer") or {}
+    splitter = tokenizer.pre_tokenizer
     return (
-        settings.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not settings["model"].get("dropout")
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not getattr(tokenizer.model, "dropout", None)
         and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or token["single_word"]
-            or _chunk_bounds(np.frombuffer(f"#{token['content']}".encode(), np.uint8))[2:].any()
-            for token in settings.get("added_tokens", ())
+            token.lstrip
+            or token.rstrip
+            or token.single_word
+            or _chunk_bounds(np.frombuffer(f"#{token.content}".encode(), np.uint8))[2:].any()
+            for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
