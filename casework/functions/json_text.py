@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,5 +31,17 @@ def parse_json_object(text: Column | str, schema: str) -> Column:
     """The object as a struct, or null if the text is not exactly one JSON object.
 
     A field of the wrong type is null and the other fields survive; unknown fields are ignored.
+    A number in a text field is kept as it was written.
+    """
+    as_written = _quote_decimals(text, re.findall(r"(\w+)[ :]string\b", schema))
+    return F.when(is_json_object(text), F.from_json(as_written, schema, _STANDARD_JSON))
+
+
+def _quote_decimals(text: Column | str, fields: list[str]) -> Column:
+    """Make strings of the decimals in these fields; the parser would turn 1.10 into "1.1".
+
+    The names are looked at last, so that all other quotes cost only a character or two.
     """
-    return F.when(is_json_object(text), F.from_json(text, schema, _STANDARD_JSON))
+    names = "|".join(fields)
+    before_decimal = rf'"(?=\s*:\s*-?[0-9]+[.eE])(?<="(?:{names})")'
+    return F.regexp_replace(text, before_decimal + r"\s*:\s*([-+.0-9eE]+)", '":"$1"')

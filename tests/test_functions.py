@@ -151,3 +151,19 @@ def test_spellings_of_missing(check):
 def test_terms_are_runs_of_plain_letters(check):
     check(text.terms, "raw string", {"A café's DOOR-lock, 2nd": ["caf", "door", "lock", "nd"]})
     check(text.terms, "raw string", {None: []})
+
+
+def test_a_decimal_in_a_text_field_is_kept_as_written(check):
+    expected = {
+        '{"note": 1.10, "size": 1.10}': "1.10 1.1",
+        '{"note" : -1e3}': "-1e3",
+        '{"note": 0.1234567890123456789012}': "0.1234567890123456789012",
+        r'{"note": "\"note\": 1.10"}': '"note": 1.10',
+        '{"note": ": 1.10"}': ": 1.10",
+    }
+
+    def fields(raw):
+        message = json_text.parse_json_object(raw, "note string, size double")
+        return F.concat_ws(" ", message["note"], message["size"])
+
+    check(fields, "raw string", expected)

@@ -110,7 +110,8 @@ def test_amounts_are_reported_only_from_a_warehouse_that_holds_them(
     assert "the amount columns are absent" in caplog.text
 
     star = StarSchema.of(read_records(spark, odd_tables), sentence_measures=True)
-    cases = StarCases({name: star.table(name) for name in (layout.FACT, layout.CRIME_TYPE.name)})
+    needed = (layout.FACT, layout.CRIME_TYPE.name, layout.DATE.name)
+    cases = StarCases({name: star.table(name) for name in needed})
     assert_matches_sql(courts.bail_fine_by_type(cases), duckdb_sql.BAIL_FINE_BY_TYPE, odd_tables)
     sentences = prisons.sentence_length_by_type(cases)
     assert_matches_sql(sentences, duckdb_sql.SENTENCE_LENGTH_BY_TYPE, odd_tables)
