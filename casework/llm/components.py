@@ -30,9 +30,9 @@ def spanning_stars(links: np.ndarray) -> np.ndarray:
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node of its component as `root`, for every `node` that is not that itself.
 
-    `links` has two non-null nodes, `left` and `right`. In each round every node adopts its
+    `links` has two non-null nodes, `left` and `right`. In each pass every node adopts its
     smallest neighbour as its parent, and all links move up to the parents of their ends. Chains
-    halve, so the rounds grow with the logarithm of their length; the links never become more.
+    halve, so the passes grow with the logarithm of their length; the links never become more.
     Parents come from an aggregate and are joined by broadcast or with salt, so hubs do no harm.
     """
     links = materialize(_downwards(links, F.col("left"), F.col("right")).distinct())
