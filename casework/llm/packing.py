@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.documents import whole_text
-from casework.llm.tasks import map_batches, prepare_workers, text_slices
+from casework.llm.tasks import map_batches, text_slices
 from casework.llm.tokenizer import ENCODE_BYTES, ID_TYPE, TokenizerFile
 from casework.llm.words import bounds_of, cut_bytes, flat_bytes, members_of
 from casework.sources.storage import materialize
@@ -93,20 +93,21 @@ def pack_documents(
     short = pieces.where(F.col("length") < capacity)
     streams = math.ceil((short.agg(F.sum("length")).first()[0] or 1) / stream_tokens)
 
-    def pack(stream: pa.Table) -> pa.Table:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        stream = pa.Table.from_batches(batches)
         numbers, lengths = stream["sequence_id"].to_numpy(), stream["length"].to_numpy()
         order = _arrival_order(numbers, lengths, 2 * open_bins)
         bins = OpenBins(capacity, open_bins)
         places = np.empty((len(order), 2), np.int64)
         places[order] = list(map(bins.place, lengths[order].tolist(), numbers[order].tolist()))
-        packed = stream.drop_columns(["sequence_id", "stream"])
-        packed = packed.append_column("sequence_id", pa.array(places[:, 0]))
-        return packed.append_column("offset", pa.array(places[:, 1]))
-
-    prepare_workers(docs.sparkSession)
-    dealt = short.withColumn("stream", F.pmod(F.xxhash64("sequence_id"), F.lit(streams)))
-    schema = f"{_PIECES}, sequence_id long, offset long"
-    return full.unionByName(dealt.groupBy("stream").applyInArrow(pack, schema))
+        packed = stream.drop_columns("sequence_id").append_column("sequence_id", [places[:, 0]])
+        yield from packed.append_column("offset", [places[:, 1]]).to_batches()
+
+    stream_number = F.pmod(F.xxhash64("sequence_id"), F.lit(streams)).cast("int")
+    dealt = short.repartitionById(streams, stream_number)
+    return full.unionByName(map_batches(dealt, pack, f"{_PIECES}, sequence_id long, offset long"))
 
 
 def _arrival_order(numbers: np.ndarray, lengths: np.ndarray, wave_size: int) -> np.ndarray:
