@@ -1,6 +1,6 @@
 """What the operators share: the text of a document, its identity, and choosing rows by it.
 
-A table of documents has the columns `doc_id` and `text`. Either may be null, rows may repeat, and
+A table of documents has an integer `doc_id` and a `text`. Either may be null, rows may repeat, and
 other columns may have any names: reports leave them out, and filters pass them on unchanged.
 """
 
@@ -46,14 +46,18 @@ def one_per_group(members: DataFrame, group: str) -> DataFrame:
     )
 
 
-def pick(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of `docs` for each `key` of `one_per_group`.
+def pick(docs: DataFrame, members: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of `docs`, whose keys are stored in `members`, for each `key` of `one_per_group`.
 
-    Only rows that repeat are grouped. The others are filtered where they are read, as long as
-    the keys are few enough to broadcast.
+    Only rows that repeat are grouped. The others are filtered by the keys to keep or by those to
+    drop, whichever are fewer. While those can be broadcast, the texts stay where they are read.
     """
     chosen = materialize(chosen.select("key", "copies"))
-    single = _match(docs, chosen.where("copies = 1"), "left_semi")
+    wanted = chosen.where("copies = 1")
+    if 2 * wanted.count() <= members.count():
+        single = _match(docs, wanted, "left_semi")
+    else:
+        single = without(docs, members.select("key").distinct().join(wanted, "key", "left_anti"))
     repeated = chosen.where("copies > 1")
     if repeated.isEmpty():
         return single

@@ -91,7 +91,7 @@ def drop_near_duplicates(
     and text any one stays.
     """
     members = _members(docs, shingle_words, max_distance, BLOCK_SIZE)
-    return pick(docs, one_per_group(members, "root"))
+    return pick(docs, members, one_per_group(members, "root"))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:

@@ -58,7 +58,8 @@ def count_tokens(
         misses = materialize(distinct.join(_stored_counts(spark, cache), "digest", "left_anti"))
         if not misses.isEmpty():
             n_tokens = per_text(spark, count, "long", ENCODE_BYTES).alias("n_tokens")
-            pick(texts, misses).select(digest, n_tokens).write.mode("append").parquet(cache)
+            entries = pick(texts, digests, misses).select(digest, n_tokens)
+            entries.write.mode("append").parquet(cache)
 
     counts = (
         _stored_counts(spark, cache)
