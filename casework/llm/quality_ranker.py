@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.llm.labels import label_sample, with_texts
@@ -26,6 +26,7 @@ from casework.sources.storage import materialize, scratch_scope
 
 MAX_EXAMPLES = 20_000
 RIVALS_PER_EXAMPLE = 2
+SEED = 42
 PENALTY = 1e-5
 MAX_ITERATIONS = 40
 
@@ -108,23 +109,17 @@ def document_features(docs: DataFrame) -> DataFrame:
 
 def preferences_from_labels(sample: DataFrame, rivals: int = RIVALS_PER_EXAMPLE) -> DataFrame:
     """Pairs of `better` and `worse` ids: each of a bounded sample meets some of the other label."""
-    peers = Window.partitionBy("quality")
-    numbered = sample.select(
-        "doc_id", "quality", (F.row_number().over(peers.orderBy("doc_id")) - 1).alias("place")
-    )
-    sizes = dict(sample.groupBy("quality").count().collect())
-    n_rivals = F.when(F.col("quality") == 1, sizes.get(0, 1)).otherwise(sizes.get(1, 1))
-    draws = [F.pmod(F.xxhash64("doc_id", F.lit(draw)), n_rivals) for draw in range(rivals)]
-    challenges = sample.select(
-        F.col("doc_id").alias("challenger"),
-        (1 - F.col("quality")).alias("quality"),
-        F.explode(F.array(*draws)).alias("place"),
-    )
-    wins = F.col("quality") == 1
-    return numbered.join(challenges, ["quality", "place"]).select(
-        F.when(wins, F.col("doc_id")).otherwise(F.col("challenger")).alias("better"),
-        F.when(wins, F.col("challenger")).otherwise(F.col("doc_id")).alias("worse"),
-    )
+    known = sample.select("doc_id", "quality").toArrow().sort_by("doc_id")
+    ids, is_good = known["doc_id"].to_numpy(), known["quality"].to_numpy() == 1
+    good, bad = np.repeat(ids[is_good], rivals), np.repeat(ids[~is_good], rivals)
+    if not (good.size and bad.size):
+        good = bad = ids[:0]
+    chance = np.random.default_rng(SEED)
+    pairs = {
+        "better": np.concatenate([good, chance.choice(good, bad.size)]),
+        "worse": np.concatenate([chance.choice(bad, good.size), bad]),
+    }
+    return sample.sparkSession.createDataFrame(pa.table(pairs))
 
 
 def fit_weights(features: DataFrame, preferences: DataFrame) -> tuple[float, ...]:
