@@ -12,25 +12,22 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.documents import whole_text
-from casework.llm.expressions import matches
+from casework.llm.expressions import constant, matches
 from casework.llm.labels import label_sample, with_texts
-from casework.operators.frames import union_all
-from casework.session import concurrently
+from casework.llm.logistic import Design, fit_logistic, sigmoid
+from casework.operators.frames import with_column_once
 from casework.sources.storage import materialize, scratch_scope
 
 MAX_EXAMPLES = 30_000
 MAX_TERMS = 2_000
 FOLDS = 3
-PENALTY = 2e-5
-MAX_ITERATIONS = 30
+PENALTY = 0.1
 
 # A word becomes a feature if its G statistic for "more often in toxic texts" reaches this.
 MIN_EVIDENCE = 7.0
@@ -42,38 +39,27 @@ CATEGORY_CUES = {
     "threat": ("hurt", "kill", "murder", "shoot", "stab", "strangle"),
 }
 
-_EXAMPLES_PER_TASK = 20_000
-
 
 @dataclass(frozen=True)
-class _Link:
-    """One category's classifier. If its examples all had one label, it gives their rate."""
+class Link:
+    """One category's weights: for the terms, a constant 1, and the earlier probabilities.
 
-    category: str
-    earlier: tuple[str, ...]
-    classifier: LogisticRegressionModel | float
+    Without a positive example there are none, and the probability is 0.
+    """
 
-    @classmethod
-    def fit(cls, examples: DataFrame, category: str, earlier: tuple[str, ...]) -> _Link:
-        inputs = _with_features(examples, earlier).select(
-            "features", F.col("labels")[category].alias("label")
-        )
-        total, positive = inputs.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if positive in (0, total):
-            return cls(category, earlier, float(positive > 0))
-        regression = LogisticRegression(
-            regParam=PENALTY, elasticNetParam=0.5, standardization=False, maxIter=MAX_ITERATIONS
-        )
-        tasks = total // _EXAMPLES_PER_TASK + 1
-        return cls(category, earlier, regression.fit(inputs.coalesce(tasks)))
+    category: str
+    weights: np.ndarray | None
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the category's probability to rows with `terms` and the earlier probabilities."""
-        name = _probability(self.category)
-        if isinstance(self.classifier, float):
-            return rows.withColumn(name, F.lit(self.classifier))
-        predicted = self.classifier.transform(_with_features(rows, self.earlier))
-        return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    def probability(self, n_terms: int, earlier: Sequence[str]) -> Column:
+        """The probability of rows with the indices of their `terms` and the `earlier` columns."""
+        if self.weights is None:
+            return F.lit(0.0)
+        of_terms = constant(self.weights[:n_terms].tolist(), "array<double>")
+        intercept, *of_earlier = self.weights[n_terms:].tolist()
+        logit = F.aggregate("terms", F.lit(intercept), lambda total, term: total + of_terms[term])
+        for name, weight in zip(earlier, of_earlier, strict=True):
+            logit += weight * F.col(name)
+        return 1 / (1 + F.exp(-logit))
 
 
 @dataclass(frozen=True)
@@ -81,7 +67,7 @@ class ToxicityChain:
     """The words that matter, and a link for each category in the order of prediction."""
 
     vectorizer: CountVectorizerModel
-    links: tuple[_Link, ...]
+    links: tuple[Link, ...]
 
     def score_documents(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id` and one `<category>_probability` per link, from its whole text.
@@ -90,10 +76,12 @@ class ToxicityChain:
         without an id are all scored, other columns are ignored, and an empty table gives no rows.
         Nothing is shuffled.
         """
-        rows = self.vectorizer.transform(docs.select("doc_id", _words().alias("words")))
-        for link in self.links:
-            rows = link.predict(rows)
-        return rows.drop("words", "terms")
+        rows = _with_terms(docs.select("doc_id", _words().alias("words")), self.vectorizer)
+        names = [f"{link.category}_probability" for link in self.links]
+        for place, link in enumerate(self.links):
+            probability = link.probability(self.vectorizer.getVocabSize(), names[:place])
+            rows = rows.withColumn(names[place], probability)
+        return rows.drop("terms")
 
 
 def labelled_examples(
@@ -133,7 +121,9 @@ def fit_chain(
 ) -> ToxicityChain:
     """Fit one link per category, in this order, on `labelled_examples`.
 
-    A category without a positive example, as with no examples at all, has the probability 0.
+    Spark counts the words and encodes the examples, which leaves a few term indices for each. The
+    links are fitted on those. A category without a positive example, as with no examples at all,
+    has the probability 0.
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs a category and two folds or more")
@@ -146,31 +136,33 @@ def fit_chain(
         views = range(folds + 1)
         terms_by_view = _telling_terms(examples, categories, views, max_terms)
         vocabulary = sorted(set().union(*terms_by_view)) or [""]
-        masks = [[float(term in terms) for term in vocabulary] for terms in terms_by_view]
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "terms", binary=True)
-        rows = materialize(vectorizer.transform(examples).drop("words"))
-
-        links = []
-        for place, category in enumerate(categories, start=1):
-            needed = views if place < len(categories) else views[-1:]
-            seen = {view: _masked(rows, masks[view]) for view in needed}
-            earlier = tuple(link.category for link in links)
-            *partial, whole = _fit_views(seen, category, earlier)
-            links.append(whole)
-            if partial:
-                out_of_fold = (
-                    link.predict(rows.where(F.col("fold") == fold))
-                    for fold, link in enumerate(partial)
-                )
-                rows = materialize(union_all(out_of_fold))
-        return ToxicityChain(vectorizer, tuple(links))
-
-
-def _fit_views(seen: Mapping[int, DataFrame], category: str, earlier: tuple[str, ...]) -> list:
-    def fit(view: int) -> _Link:
-        return _Link.fit(seen[view].where(F.col("fold") != view), category, earlier)
-
-    return concurrently(next(iter(seen.values())).sparkSession, fit, seen)
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
+        sample = _with_terms(examples, vectorizer).toArrow().flatten()
+
+    encoded, fold = sample["terms"].combine_chunks(), sample["fold"].to_numpy()
+    rows, terms = encoded.value_parent_indices().to_numpy(), encoded.flatten().to_numpy()
+    in_view = [np.array([term in chosen for term in vocabulary])[terms] for chosen in terms_by_view]
+    dense, links = np.ones((len(sample), 1)), []
+    for category in categories:
+        designs = [Design(rows[seen], terms[seen], len(vocabulary), dense) for seen in in_view]
+        labels = sample[f"labels.{category}"].to_numpy()
+        weights, out_of_fold = _cross_fit(designs, labels, fold)
+        links.append(Link(category, weights))
+        dense = np.column_stack([dense, out_of_fold])
+    return ToxicityChain(vectorizer, tuple(links))
+
+
+def _cross_fit(
+    designs: Sequence[Design], labels: np.ndarray, fold: np.ndarray
+) -> tuple[np.ndarray | None, np.ndarray]:
+    """The weights from all examples, and each example's probability by a fit without its fold."""
+    out_of_fold = np.zeros(len(labels))
+    if not labels.any():
+        return None, out_of_fold
+    for view, design in enumerate(designs):
+        weights = fit_logistic(design, labels, fold != view, PENALTY)
+        out_of_fold[fold == view] = sigmoid(design.times(weights))[fold == view]
+    return weights, out_of_fold
 
 
 def _telling_terms(
@@ -200,7 +192,7 @@ def _telling_terms(
         best = best.orderBy(evidence.desc(), "term").limit(max_terms)
         return {row.term for row in best.select("term").collect()}
 
-    return concurrently(examples.sparkSession, choose, views)
+    return [choose(view) for view in views]
 
 
 def _surprise(observed: Column, expected: Column) -> Column:
@@ -211,15 +203,7 @@ def _words() -> Column:
     return matches(F.lower(whole_text()), r"[\p{L}\p{M}]+")
 
 
-def _probability(category: str) -> str:
-    return f"{category}_probability"
-
-
-def _masked(rows: DataFrame, mask: Sequence[float]) -> DataFrame:
-    product = ElementwiseProduct(scalingVec=Vectors.dense(mask), inputCol="all", outputCol="terms")
-    return product.transform(rows.withColumnRenamed("terms", "all")).drop("all")
-
-
-def _with_features(rows: DataFrame, earlier: Sequence[str]) -> DataFrame:
-    inputs = ["terms", *map(_probability, earlier)]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+def _with_terms(rows: DataFrame, vectorizer: CountVectorizerModel) -> DataFrame:
+    """Replace `words` by `terms`: the distinct indices of those that are in the vocabulary."""
+    indices = F.unwrap_udt("counts")["indices"]
+    return with_column_once(vectorizer.transform(rows), "terms", indices).drop("words", "counts")

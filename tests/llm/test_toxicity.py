@@ -3,6 +3,7 @@
 import numpy as np
 
 from casework.llm import queries, toxicity
+from casework.llm.logistic import Design, fit_logistic, sigmoid
 from casework.sources.tables import read_table, small_table
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
@@ -18,7 +19,7 @@ def test_toxic_documents_are_found_among_held_out_ones(spark):
     assert predicted[~actual].mean() <= 0.005
 
 
-def test_later_links_learn_from_out_of_fold_probabilities(spark, monkeypatch):
+def test_later_links_use_earlier_ones_and_odd_rows_are_scored(spark):
     words = {0: "", 1: "grumble", 2: "snarl", 3: ""}
     rows = [(at, f"{prose(at, 30)} {words[at % 4]}") for at in range(240)]
     labels = [(at, int(at % 4 == 1), 0, int(at % 4 in (1, 2))) for at in range(240)]
@@ -26,30 +27,40 @@ def test_later_links_learn_from_out_of_fold_probabilities(spark, monkeypatch):
     table = small_table(spark, labels, "doc_id long, rude int, never int, toxic int")
     categories = table.columns[1:]
 
-    trained_on, fit, predict = {}, toxicity._Link.fit, toxicity._Link.predict
-
-    def folds(rows):
-        return set(rows_of(rows, "fold"))
-
-    def noted_fit(examples, *names):
-        link = fit(examples, *names)
-        trained_on[id(link)] = link, folds(examples)
-        return link
-
-    def checked_predict(link, rows):
-        assert "fold" not in rows.columns or not folds(rows) & trained_on[id(link)][1]
-        return predict(link, rows)
-
-    monkeypatch.setattr(toxicity._Link, "fit", noted_fit)
-    monkeypatch.setattr(toxicity._Link, "predict", checked_predict)
     examples = toxicity.labelled_examples(documents(spark, rows), table, categories)
     chain = toxicity.fit_chain(examples, categories, folds=2)
-    assert len(trained_on) == 7
-    assert chain.links[-1].earlier == ("rude", "never")
-    assert chain.links[-1].classifier.coefficients[-2] > 0
+    weight_of_rude = chain.links[-1].weights[-2]
+    assert weight_of_rude > 0
 
     unseen = [(1, "Grumble!"), (2, f"{prose(7, 20_000)} SNARL"), *ODD_ROWS]
     scores = chain.score_documents(documents(spark, unseen))
     verdicts = [(doc_id, *(each > 0.5 for each in rest)) for doc_id, *rest in rows_of(scores)]
     expected = [(doc_id, doc_id == 1, False, doc_id in (1, 2)) for doc_id, _ in unseen]
     assert verdicts == in_order(expected)
+
+
+def test_a_later_link_does_not_see_what_an_earlier_one_has_merely_memorised(spark, monkeypatch):
+    # A telling word needs two rude texts and is in no more, so none carries over to another fold.
+    rows = [([f"own{at}", f"pair{at // 2}"], (int(at < 20),) * 2) for at in range(400)]
+    examples = small_table(spark, rows, "words array<string>, labels struct<rude: int, toxic: int>")
+    fits = []
+
+    def noted_fit(design, *arguments):
+        fits.append((design, arguments[0], fit_logistic(design, *arguments)))
+        return fits[-1][2]
+
+    monkeypatch.setattr(toxicity, "fit_logistic", noted_fit)
+    toxicity.fit_chain(examples, ["rude", "toxic"])
+    design, labels, weights = fits[toxicity.FOLDS]
+    assert sigmoid(design.times(weights))[labels == 1].min() > 0.5
+    assert fits[-1][0].dense[:, -1].max() < 0.2
+
+
+def test_the_fitted_weights_leave_no_gradient():
+    chance = np.random.default_rng(0)
+    ones, dense = chance.random((300, 20)) < 0.2, chance.normal(size=(300, 2))
+    labels, is_used = ones[:, 0] | (dense[:, 0] > 1), np.arange(300) < 200
+    weights = fit_logistic(Design(*np.nonzero(ones), 20, dense), labels, is_used, 0.1)
+    matrix = np.hstack([ones, dense])[is_used]
+    gradient = (sigmoid(matrix @ weights) - labels[is_used]) @ matrix + 0.1 * weights
+    assert np.abs(gradient).max() < 1e-4
