@@ -133,6 +133,16 @@ class _Windows:
     first: np.ndarray
     length: np.ndarray
 
+    @classmethod
+    def of(cls, item_ids: pa.Array, words: np.ndarray, counts: np.ndarray, size: int) -> _Windows:
+        """Each item's distinct windows. A repetitive item would otherwise multiply its matches."""
+        item, place = members_of(np.maximum(counts - size + 1, counts > 0))
+        first, length = bounds_of(counts)[item] + place, np.minimum(counts, size)[item]
+        content = [words[first + np.minimum(step, length - 1)] for step in range(size)]
+        rows = np.column_stack([item.astype(words.dtype), *content])
+        _, kept = np.unique(rows, axis=0, return_index=True)
+        return cls(item_ids, words.astype(np.int64), item[kept], first[kept], length[kept])
+
     def of_equal_length(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Bounded batches of windows: their items, and their terms as the rows of a matrix."""
         for length in np.unique(self.length):
@@ -147,14 +157,7 @@ def _search_block(index: DataFrame, items: DataFrame, window: int, slop: int) ->
     item_ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
     split = split_words(texts, LOWER_CASE_WITHOUT_PUNCTUATION)
     words = pa.concat_arrays([pa.array([DOCUMENT_START]), split.words]).dictionary_encode()
-    item, place = members_of(np.maximum(split.counts - window + 1, split.counts > 0))
-    windows = _Windows(
-        item_ids,
-        words.indices.to_numpy()[1:].astype(np.int64),
-        item,
-        split.bounds[item] + place,
-        np.minimum(split.counts, window)[item],
-    )
+    windows = _Windows.of(item_ids, words.indices.to_numpy()[1:], split.counts, window)
     n_terms = len(words.dictionary)
     terms = pa.table({"term": words.dictionary, "number": np.arange(n_terms)})
     shared_windows = spark.sparkContext.broadcast(windows)

@@ -72,6 +72,12 @@ def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
     assert rows_of(report) == [(1, 3, 0, []), (2, 0, 0, []), (3, 2, 0, []), (4, 3, 3, [])]
 
 
+def test_a_repetitive_item_is_looked_up_once_in_a_repetitive_document(spark):
+    index = materialize(build_index(documents(spark, [(1, "a " * 1_000_000)])))
+    report = contamination(index, small_table(spark, [("x", "a " * 5_000)], ITEMS))
+    assert rows_of(report) == [(1, 1_000_000, 1_000_000, ["x"])]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, ODD_ROWS)
     nine_words = " ".join(prose(2).split()[:9])
