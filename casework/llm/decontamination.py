@@ -49,8 +49,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns and repeats, in which `contamination` finds no hit."""
     index = materialize(build_index(docs))
-    matches = find_matches(index, benchmark, window, slop)
-    return without(docs, indexed_documents(index).join(matches, _PLACE, "left_semi"))
+    members, matches = indexed_documents(index), find_matches(index, benchmark, window, slop)
+    return without(docs, members, members.join(matches, _PLACE, "left_semi"))
 
 
 def _covered_words(spans: Column) -> Column:

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.operators.frames import is_small
+from casework.operators.skew import find_hot_keys, having_hot_key
 from casework.sources.storage import materialize
+from casework.sources.tables import small_table
 
 
 def whole_text() -> Column:
@@ -49,31 +51,58 @@ def one_per_group(members: DataFrame, group: str) -> DataFrame:
 def pick(docs: DataFrame, members: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, whose keys are stored in `members`, for each `key` of `one_per_group`.
 
-    Only rows that repeat are grouped. The others are filtered by the keys to keep or by those to
-    drop, whichever are fewer. While those can be broadcast, the texts stay where they are read.
+    While the keys that decide can be broadcast, only rows that repeat are grouped, and the others
+    stay where they are read. Beyond that, the texts pass through one shuffle.
     """
     chosen = materialize(chosen.select("key", "copies"))
-    wanted = chosen.where("copies = 1")
-    if 2 * wanted.count() <= members.count():
-        single = _match(docs, wanted, "left_semi")
-    else:
-        single = without(docs, members.select("key").distinct().join(wanted, "key", "left_anti"))
     repeated = chosen.where("copies > 1")
     if repeated.isEmpty():
-        return single
+        return _only(docs, members, chosen)
+    repeated = materialize(repeated.select("key"))
     key = unused_name(docs, "key")
-    copies = _match(docs, repeated, "left_semi").withColumn(key, document_key())
-    return single.union(copies.dropDuplicates([key]).drop(key))
 
+    def once(rows: DataFrame) -> DataFrame:
+        # In the stored type, or a join would cast the key and shuffle the rows once more.
+        as_stored = document_key().cast(chosen.schema["key"].dataType)
+        return rows.withColumn(key, as_stored).dropDuplicates([key])
+
+    if is_small(repeated):
+        copies = once(_join(docs, F.broadcast(repeated), "left_semi")).drop(key)
+        return _only(docs, members, chosen.where("copies = 1")).union(copies)
+    # Copies are merged before the shuffle, and the join takes the partitions that it leaves.
+    keys = chosen.select(F.col("key").alias(key)).hint("shuffle_hash")
+    return once(docs).join(keys, key, "left_semi").drop(key)
+
+
+def without(docs: DataFrame, members: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of `docs`, whose keys are stored in `members`, but for each `key` of `unwanted`."""
+    return _match(docs, members, materialize(unwanted.select("key").distinct()), "left_anti")
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs` whose key is not a `key` of `unwanted`."""
-    return _match(docs, materialize(unwanted.select("key").distinct()), "left_anti")
+
+def _only(docs: DataFrame, members: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Filter by the keys to keep or by those to drop, whichever are fewer."""
+    if 2 * wanted.count() <= members.count():
+        return _match(docs, members, wanted.select("key"), "left_semi")
+    return without(docs, members, members.select("key").distinct().join(wanted, "key", "left_anti"))
 
 
-def _match(docs: DataFrame, stored_keys: DataFrame, how: str) -> DataFrame:
-    """If the keys are too many to broadcast, each task hashes its share, and no text is sorted."""
+def _match(docs: DataFrame, members: DataFrame, stored_keys: DataFrame, how: str) -> DataFrame:
+    """If the keys are too many to broadcast, each task hashes its share, and no text is sorted.
+
+    A row that repeats very often would crowd one task, so it is decided where it is read.
+    """
+    if is_small(stored_keys):
+        return _join(docs, F.broadcast(stored_keys), how)
+    shuffled_keys = stored_keys.hint("shuffle_hash")
+    hot = find_hot_keys(members.select("key"), "key")["key"]
+    if not hot:
+        return _join(docs, shuffled_keys, how)
+    hot_keys = F.broadcast(small_table(docs.sparkSession, zip(hot), stored_keys.schema))
+    crowded, others = (_join(docs, hot_keys, side) for side in ("left_semi", "left_anti"))
+    listed = F.broadcast(having_hot_key(stored_keys, "key", hot))
+    return _join(others, shuffled_keys, how).union(_join(crowded, listed, how))
+
+
+def _join(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     key = unused_name(docs, "key")
-    keys = stored_keys.select(F.col("key").alias(key))
-    keys = keys.hint("broadcast" if is_small(keys) else "shuffle_hash")
-    return docs.join(keys, document_key() == F.col(key), how)
+    return docs.join(keys.toDF(key), document_key() == F.col(key), how)

@@ -85,7 +85,8 @@ def drop_rule_breakers(
     docs: DataFrame, fence_ranges: float = FENCE_RANGES, min_group: int = MIN_GROUP_DOCUMENTS
 ) -> DataFrame:
     """The rows that `judge_documents` keeps, with all their columns."""
-    return without(docs, _verdicts(docs, fence_ranges, min_group).where(~F.col("kept")))
+    verdicts = _verdicts(docs, fence_ranges, min_group)
+    return without(docs, verdicts, verdicts.where(~F.col("kept")))
 
 
 def _verdicts(docs: DataFrame, fence_ranges: float, min_group: int) -> DataFrame:
