@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.operators.frames import broadcast_if_small
+from casework.operators.frames import is_small
 from casework.operators.skew import find_hot_keys, salted_join
-from casework.sources.storage import cached, exists, materialize, scratch_scope
+from casework.sources.storage import exists, materialize, scratch_scope
 from casework.sources.tables import empty_table
 
 _SCHEMAS = {"headers": "header binary, digest binary", "payloads": "digest binary, payload binary"}
@@ -46,13 +46,14 @@ class ContentArchive:
 
         Repeated records keep a header each. A null payload is empty, and other columns are
         ignored. Payloads are written first, so a job that fails leaves no header without its
-        payload and can be run again.
+        payload and can be run again. Records are read anew for their payloads, not held meanwhile.
         """
         records = records.select("header", F.coalesce("payload", F.lit(b"")).alias("payload"))
         digested = records.withColumn("digest", payload_digest())
-        with scratch_scope(self.spark), cached(digested) as addressed:
-            self._append("payloads", self._new_payloads(addressed.select("digest", "payload")))
-            self._append("headers", addressed.select("header", "digest"))
+        with scratch_scope(self.spark):
+            headers = materialize(digested.select("header", "digest"))
+            self._append("payloads", self._new_payloads(digested.drop("header"), headers))
+            self._append("headers", headers)
 
     def records(self, where: Column | None = None) -> DataFrame:
         """The `header` and `payload` of all records, or of those whose header meets a condition.
@@ -67,29 +68,40 @@ class ContentArchive:
         is_intact = payload_digest() == F.col("digest")
         return joined.select("header", _checked(is_intact, "a missing or damaged payload"))
 
-    def _new_payloads(self, payloads: DataFrame) -> DataFrame:
-        """One row per digest that is not stored. Only payloads that repeat are grouped."""
+    def _new_payloads(self, payloads: DataFrame, headers: DataFrame) -> DataFrame:
+        """One row per digest that is not stored.
+
+        While the digests that are stored or repeated can be broadcast, only payloads that repeat
+        are grouped. Beyond that all are, in one shuffle whose partitions the join takes over.
+        """
         stored = self.table("payloads").select("digest", F.lit(True).alias("is_stored"))
         known = materialize(
-            payloads.groupBy("digest")
+            headers.groupBy("digest")
             .count()
             .join(stored, "digest", "left")
             .where(F.col("is_stored") | (F.col("count") > 1))
             .select("digest", "is_stored")
         )
-        single = payloads.join(broadcast_if_small(known), "digest", "left_anti")
-        repeated = (
-            payloads.join(broadcast_if_small(known.where("is_stored IS NULL")), "digest", "semi")
-            .groupBy("digest")
-            .agg(F.min("payload").alias("payload"), F.max("payload").alias("other"))
-        )
-        are_equal = F.col("payload") == F.col("other")
-        return single.unionByName(repeated.select("digest", _checked(are_equal, "two payloads")))
+        if not is_small(known):
+            old = known.where("is_stored").hint("shuffle_hash")
+            return _one_per_digest(payloads).join(old, "digest", "left_anti")
+        single = payloads.join(F.broadcast(known), "digest", "left_anti")
+        repeated = payloads.join(F.broadcast(known.where("is_stored IS NULL")), "digest", "semi")
+        return single.unionByName(_one_per_digest(repeated))
 
     def _append(self, name: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.folder}/{name}", mode="append", compression="zstd")
 
 
+def _one_per_digest(payloads: DataFrame) -> DataFrame:
+    """Each task merges its copies before the shuffle. A set has one member, barring a collision."""
+    versions = F.collect_set("payload")
+    merged = payloads.groupBy("digest").agg(
+        versions[0].alias("payload"), F.size(versions).alias("versions")
+    )
+    return merged.select("digest", _checked(F.col("versions") == 1, "two payloads"))
+
+
 def _checked(condition: Column, problem: str) -> Column:
     """The `payload`, or a failure that names the problem and the digest."""
     message = F.concat(F.lit(f"the archive has {problem} for "), F.lower(F.hex("digest")))

@@ -10,6 +10,7 @@ from casework.llm import duckdb_sql, queries, warc
 from casework.llm.archive import ContentArchive
 from casework.sources.tables import small_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.llm.plans import shuffles_with
 
 PAGES = "page_id long, url string, html string"
 LONG = "<p>" + "é" * 600
@@ -82,6 +83,23 @@ def test_the_archive_stores_a_payload_once_and_gives_back_the_exact_records(spar
     assert archive.records(warc.header_field("WARC-Type") == "resource").count() == 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_payloads_are_shuffled_once_and_only_after_their_copies_are_merged(
+    spark, tmp_path, monkeypatch
+):
+    records = small_table(spark, [(b"1", b"a"), (b"2", b"b"), (b"3", b"b")], warc.RECORD_SCHEMA)
+    archive = ContentArchive(spark, str(tmp_path))
+    archive.add(records.limit(1))
+    shuffles = {}
+
+    def note_plan(_, name, rows):
+        shuffles[name] = [shuffles_with(rows, column) for column in ("payload", "buf")]
+
+    monkeypatch.setattr(ContentArchive, "_append", note_plan)
+    archive.add(records)
+    assert shuffles == {"payloads": [0, 1], "headers": [0, 0]}
+
+
 def test_damage_is_found_and_not_passed_on(spark, tmp_path):
     # A file that is cut off and a payload that is altered, both on purpose.
     (tmp_path / "cut.warc").write_bytes(FOREIGN[0][:-6])
