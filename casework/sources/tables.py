@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casework.sources.storage import exists
+from casework.sources.storage import exists, find, scratch_scope
 
 # The file that Spark leaves once a write has committed, and the option that asks for it.
 DONE_MARKER = "_SUCCESS"
@@ -66,6 +67,21 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> None:
     rows.write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
+def write_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table in a folder, which is computed and written first unless an earlier try finished.
+
+    Each try writes to a subfolder of its own, so what a failed one left is neither read nor in
+    the way. The scratch tables of `compute` are removed once its result is written.
+    """
+    if finished := find(spark, f"{folder}/try-*/{DONE_MARKER}"):
+        return spark.read.parquet(finished[0].removesuffix(DONE_MARKER))
+    location = f"{folder}/try-{uuid.uuid4().hex}"
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.options(**WRITE_DONE_MARKER).parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str | StructType
 ) -> DataFrame:
