@@ -16,7 +16,7 @@ from casework.llm.archive import ContentArchive
 from casework.llm.decontamination import contamination
 from casework.llm.labels import is_held_out
 from casework.llm.packing import pack_documents
-from casework.llm.positional_index import INDEX_SCHEMA, build_index
+from casework.llm.positional_index import build_index
 from casework.llm.quality_ranker import QualityModel, fit_quality_model
 from casework.llm.quality_rules import judge_documents
 from casework.llm.secret_examples import starter_findings
@@ -25,8 +25,8 @@ from casework.llm.simhash import near_duplicate_groups
 from casework.llm.token_counts import count_tokens
 from casework.llm.tokenizer import TokenizerFile
 from casework.operators.frames import use_all_cores
-from casework.sources.storage import exists, scratch_folder, scratch_scope
-from casework.sources.tables import DONE_MARKER, WRITE_DONE_MARKER, read_table
+from casework.sources.storage import scratch_folder, scratch_scope
+from casework.sources.tables import read_table, write_once
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
@@ -130,11 +130,8 @@ def benchmark_contamination(
     spark: SparkSession, folder: str, index_folder: str | None = None
 ) -> DataFrame:
     """How many of each document's words lie in passages of the benchmark, and of which items."""
-    index_folder = index_folder or f"{scratch_folder(spark, 'index')}/postings"
-    if not exists(spark, f"{index_folder}/{DONE_MARKER}"):
-        postings = build_index(_documents(spark, folder))
-        postings.write.options(**WRITE_DONE_MARKER).parquet(index_folder)
-    index = spark.read.schema(INDEX_SCHEMA).parquet(index_folder)
+    index_folder = index_folder or scratch_folder(spark, "index")
+    index = write_once(spark, index_folder, lambda: build_index(_documents(spark, folder)))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return contamination(index, read_table(spark, folder, "benchmark")).select(
         "doc_id",

@@ -11,6 +11,7 @@ stage as its operator describes.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from casework.llm.secret_scan import SecretForest, mask_secrets
 from casework.llm.simhash import drop_near_duplicates
 from casework.operators.frames import use_all_cores
 from casework.session import build_session
-from casework.sources.storage import scratch_folder, scratch_scope
-from casework.sources.tables import read_table
+from casework.sources.storage import scratch_folder
+from casework.sources.tables import read_table, write_once
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,14 +71,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents` and return the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, results: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents` and return the packed pieces.
+
+    Given a folder for the `results` of the stages, a run that failed goes on after the last stage
+    that it finished. Take a new folder when the tables have changed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    results = scratch_folder(spark, "corpus")
+    results = results or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
-        docs = spark.read.parquet(f"{results}/{name}")
+        docs = write_once(spark, f"{results}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -86,9 +89,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
     parser.add_argument("output", help="new Parquet table to write, one row per sequence")
+    parser.add_argument("--state", help="folder for the stages' results, to resume a run from")
     options = parser.parse_args()
     spark = build_session("corpus-pipeline")
-    assemble_sequences(run(spark, options.tables)).write.parquet(options.output)
+    assemble_sequences(run(spark, options.tables, options.state)).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -51,6 +51,28 @@ def test_the_run_packs_a_part_of_the_documents_once_each(spark, odd_corpus):
     assert 120 < len(set(ids)) == len(ids) < 180
 
 
+def test_a_failed_run_goes_on_after_its_last_finished_stage(
+    spark, odd_corpus, tmp_path, monkeypatch
+):
+    started = []
+
+    def first(spark, docs, folder):
+        started.append("first")
+        return docs.where("doc_id >= 3000")
+
+    def second(spark, docs, folder):
+        started.append("second")
+        is_mended = F.lit(started.count("second") > 1)
+        return docs.select(F.when(is_mended, F.col("doc_id")).otherwise(F.raise_error("outage")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="outage"):
+        corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
+    result = corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
+    assert started == ["first", "second", "second"]
+    assert rows_of(result) == [(doc_id,) for doc_id in range(3_000, 3_012)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
