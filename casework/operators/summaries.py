@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casework.operators.frames import union_all
+from casework.operators.frames import shuffle_partitions, union_all
 
 
 def top(counts: DataFrame, limit: int, *order: Column | str) -> DataFrame:
@@ -36,12 +36,19 @@ def fill_grid(
 ) -> DataFrame:
     """Give every `row` of a long-form matrix all its columns, with 0 in the cells that it lacks.
 
-    `headers` is an array of the column values; by default they are those that occur in `cells`.
+    `headers` is a short array of the column values. By default they are those that occur in
+    `cells`, which may be any number, so each task pairs the rows with its own share of them.
     """
+    rows = cells.select(row).distinct()
     if headers is None:
-        headers = cells.agg(F.collect_set(column)).scalar()
-    zeros = cells.select(row).distinct().withColumn("_headers", headers)
-    zeros = zeros.select(row, F.explode("_headers").alias(column), F.lit(0).alias(measure))
+        shares = F.lit(shuffle_partitions(cells))
+        values = cells.select(column).dropna().distinct()
+        places = rows.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1))).join(
+            values.withColumn("_share", F.pmod(F.hash(column), shares)), "_share"
+        )
+    else:
+        places = rows.withColumn("_headers", headers).withColumn(column, F.explode("_headers"))
+    zeros = places.select(row, column, F.lit(0).alias(measure))
     return (
         cells.select(row, column, measure)
         .unionByName(zeros)
