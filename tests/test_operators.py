@@ -1,6 +1,7 @@
 """The general operators, against plain joins and brute force on made-up rows."""
 
 import random
+import re
 from math import nan
 
 import numpy as np
@@ -126,6 +127,14 @@ def test_a_grid_is_filled_with_zeros(spark):
     assert rows_of(fill_grid(cells, "r", "c", "n")) == expected
 
 
+def test_the_columns_of_a_wide_grid_are_not_gathered(spark, capsys):
+    cells = spark.range(5_000).select((F.col("id") % 2).alias("r"), "id", F.lit(1).alias("n"))
+    grid = fill_grid(cells, "r", "id", "n")
+    assert rows_of(grid) == [(r, c, int(c % 2 == r)) for r in range(2) for c in range(5_000)]
+    grid.explain()
+    assert "collect_" not in capsys.readouterr().out
+
+
 def test_an_empty_table_of_figures_gives_nulls(spark):
     figures = side_by_side(small_table(spark, [(1,)], "a int"), small_table(spark, [], "b int"))
     assert rows_of(figures) == [(1, None)]
@@ -148,6 +157,12 @@ def test_silhouette_equals_its_definition(spark, monkeypatch, limit):
     assert scores == [pytest.approx(expected, abs=1e-9), None]
 
 
+def test_the_silhouette_sends_no_point_to_python(spark, capsys):
+    points = spark.range(9).select("id", (F.col("id") % 3).alias("label"), F.lit(1).alias("weight"))
+    silhouette.silhouettes(points, ["id"], ["label"], "weight").explain()
+    assert not re.search("Python|Arrow", capsys.readouterr().out)
+
+
 def test_the_first_best_score_wins():
     assert best_position([None, 0.5, 0.5, -1.0]) == 1
     assert best_position([None, None]) == 0

@@ -12,7 +12,7 @@ from casework.sources import csv_files, kafka, storage
 from casework.sources.manifest import ConcurrentWrite, Manifest
 from casework.sources.records import COURT_RECORDS, read_records
 from casework.sources.streams import Load, LoadTable, feed_location
-from casework.sources.tables import read_optional, read_table, small_table
+from casework.sources.tables import read_optional, read_table, small_table, write_once
 from casework.sources.versions import VersionedTable
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import STAMP, case, crime, write_tables
@@ -136,3 +136,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_table_is_written_once_and_an_unfinished_try_is_passed_over(spark, tmp_path):
+    # What a job that was killed might leave, corrupt on purpose.
+    (tmp_path / "try-0").mkdir()
+    (tmp_path / "try-0" / "part-0.parquet").write_bytes(b"PAR1")
+    assert rows_of(write_once(spark, str(tmp_path), lambda: spark.range(2))) == [(0,), (1,)]
+    assert rows_of(write_once(spark, str(tmp_path), lambda: spark.range(5))) == [(0,), (1,)]
+    assert (tmp_path / "try-0" / "part-0.parquet").exists()
