@@ -14,6 +14,9 @@ _ASSIGNED = r"""(?<=[=:][ \t]?["']?)[^\s"'/=@<(\[{][^\s"',;@]{5,}+"""
 _LONG_TOKEN = r"[\w+/-]{16,}+(?:\.[\w-]{8,}+){0,2}+={0,2}+"
 CANDIDATE = rf"(?<![\w+/-])(?:{_KEY_BLOCK}|{_ASSIGNED}|{_LONG_TOKEN})"
 
+# No match of `CANDIDATE` has fewer characters.
+SHORTEST_CANDIDATE = 6
+
 # How many characters on either side of a candidate count as its neighbourhood.
 CONTEXT_CHARACTERS = 60
 

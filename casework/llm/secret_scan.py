@@ -9,6 +9,7 @@ Python on the executors and no shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,7 +21,12 @@ from pyspark.sql import functions as F
 from casework.llm.documents import document_key
 from casework.llm.expressions import constant, let, matches
 from casework.llm.labels import bounded_sample
-from casework.llm.secret_features import CANDIDATE, CONTEXT_CHARACTERS, candidate_features
+from casework.llm.secret_features import (
+    CANDIDATE,
+    CONTEXT_CHARACTERS,
+    SHORTEST_CANDIDATE,
+    candidate_features,
+)
 from casework.sources.storage import cached, scratch_folder, scratch_scope
 
 MAX_FINDINGS = 100_000
@@ -162,9 +168,8 @@ def _per_candidate(
     text = F.col("text")
 
     def each(values: Column, gaps: Column) -> Column:
-        def judge(value: Column, at: Column) -> Column:
-            before = F.right(gaps[at], F.lit(CONTEXT_CHARACTERS))
-            after = F.left(gaps[at + 1], F.lit(CONTEXT_CHARACTERS))
+        def judge(around: Column, at: Column) -> Column:
+            value, before, after = values[at], around["before"], around["after"]
             features = candidate_features(value, before, after, path)
             judged = F.struct(
                 value.alias("value"),
@@ -175,7 +180,7 @@ def _per_candidate(
             last_gap = F.when(at == F.size(values) - 1, gaps[at + 1]).otherwise("")
             return let(judged, lambda bound: result(bound, gaps[at], last_gap))
 
-        return F.transform(values, judge)
+        return F.transform(_neighbourhoods(values, gaps), judge)
 
     return let(
         matches(text, CANDIDATE),
@@ -183,3 +188,23 @@ def _per_candidate(
             F.size(values) > 0, let(F.split(text, CANDIDATE), lambda gaps: each(values, gaps))
         ),
     )
+
+
+def _neighbourhoods(values: Column, gaps: Column) -> Column:
+    """The `CONTEXT_CHARACTERS` of text `before` and `after` each candidate, others included.
+
+    They are put together from the nearest gaps and candidates. Cutting them out of the text by
+    position would walk it from its beginning for every candidate.
+    """
+    width = F.lit(CONTEXT_CHARACTERS)
+    reach = math.ceil(CONTEXT_CHARACTERS / SHORTEST_CANDIDATE)
+
+    def around(_: Column, at: Column) -> Column:
+        earlier = [F.get(each, at + step) for step in range(-reach, 0) for each in (gaps, values)]
+        later = [F.get(each, at + step) for step in range(1, reach + 1) for each in (gaps, values)]
+        return F.struct(
+            F.right(F.concat_ws("", *earlier, gaps[at]), width).alias("before"),
+            F.left(F.concat_ws("", *later), width).alias("after"),
+        )
+
+    return F.transform(values, around)
