@@ -68,9 +68,9 @@ _SIGNAL_VALUES = " UNION ALL ".join(
 )
 
 
-def _quartiles(scope: str) -> str:
+def _quartiles(scope: str, min_group: int = MIN_GROUP_DOCUMENTS) -> str:
     over = f"FILTER (NOT base_failed) OVER ({scope})"
-    return f"""if(count(*) {over} >= {MIN_GROUP_DOCUMENTS},
+    return f"""if(count(*) {over} >= {min_group},
                   quantile_disc(sketched, [0.25, 0.75]) {over}, NULL)"""
 
 
@@ -109,7 +109,7 @@ measured AS MATERIALIZED (
 fenced AS (
     SELECT *, coalesce({_quartiles("PARTITION BY signal, lang, source")},
                        {_quartiles("PARTITION BY signal, lang")},
-                       {_quartiles("PARTITION BY signal")}) AS quartiles
+                       {_quartiles("PARTITION BY signal", min_group=1)}) AS quartiles
     FROM (
         SELECT *, coalesce(pow({GROWTH}e0, ceil(ln(nullif(value, 0)) / ln({GROWTH}e0))), 0)
                   * (2 / ({GROWTH}e0 + 1)) AS sketched

@@ -4,7 +4,7 @@ A fixed cutoff is wrong somewhere: German words are long, and pages of code are
 Here each signal is sketched per language and source, and a document fails if it lies far outside
 the quartiles of its own group. Unlike a fixed share of the tail, such fences remove nothing from a
 group that is clean. Groups too small to judge take the merged sketches of their language, or else
-of the whole corpus.
+of the whole corpus, whatever its size.
 
 Words are runs of anything but ASCII white space. Texts are measured where they are read, and only
 the counts are shuffled.
@@ -35,6 +35,9 @@ MAX_REPEAT_PERCENT = 30
 FENCE_RANGES = 3.0
 MIN_GROUP_DOCUMENTS = 100
 
+# The widest scope. It has nothing to fall back on, so it has fences at any size.
+CORPUS_SCOPE = "[]"
+
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -73,8 +76,8 @@ def judge_documents(
 
     Documents also need `lang` and `source`, where null is a value like any other. Null, empty and
     blank texts have no words and fail the base rules. Repeated rows are each judged and each
-    counted. A value on a fence passes. With fewer than `min_group` documents in all, only the base
-    rules apply. Other columns are ignored, and an empty table gives no rows.
+    counted. A value on a fence passes. A source or language needs `min_group` documents for fences
+    of its own, the corpus only one. Other columns are ignored, and an empty table gives no rows.
     """
     return _verdicts(docs, fence_ranges, min_group).select(
         "key.doc_id", *BASE_COUNTS, "base_failed", "kept", "failed_signals"
@@ -162,7 +165,7 @@ def signal_sketches(measured: DataFrame) -> DataFrame:
 def fences(
     sketches: DataFrame, fence_ranges: float = FENCE_RANGES, min_group: int = MIN_GROUP_DOCUMENTS
 ) -> DataFrame:
-    """For each `scope` of at least `min_group` documents, `fences.<signal>.low` and `.high`."""
+    """`fences.<signal>.low` and `.high` for the corpus and each `scope` of `min_group` or more."""
     groups = ["scope", "signal"]
     merged = sketch.merge(sketches.withColumn("scope", F.explode(_scopes())), groups)
     quartiles = sketch.quantiles(merged, groups, {"lower": 0.25, "upper": 0.75})
@@ -175,7 +178,7 @@ def fences(
         return F.struct(low.alias("low"), (upper + reach).alias("high")).alias(signal.name)
 
     return (
-        quartiles.where(F.col("count") >= min_group)
+        quartiles.where((F.col("count") >= min_group) | (F.col("scope") == CORPUS_SCOPE))
         .groupBy("scope")
         .agg(F.struct(*map(fence, SIGNALS)).alias("fences"))
     )
@@ -210,4 +213,5 @@ def apply_fences(measured: DataFrame, by_scope: DataFrame) -> DataFrame:
 def _scopes() -> Column:
     """Names for a row's source in its language, for its language, and for the whole corpus."""
     language, source = F.col("lang").cast("string"), F.col("source").cast("string")
-    return F.array(F.to_json(F.array(language, source)), F.to_json(F.array(language)), F.lit("[]"))
+    narrower = F.to_json(F.array(language, source)), F.to_json(F.array(language))
+    return F.array(*narrower, F.lit(CORPUS_SCOPE))

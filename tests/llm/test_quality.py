@@ -12,7 +12,8 @@ from casework.llm.quality_rules import drop_rule_breakers, judge_documents, meas
 from casework.sources.storage import materialize
 from casework.sources.tables import read_table, replace_table, small_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, as_records, documents, prose
+from tests.made_up import write_tables
 
 LABELS = "doc_id long, quality int"
 
@@ -54,6 +55,16 @@ def test_the_same_text_passes_in_one_source_and_fails_in_another(spark):
     assert_same_rows(drop_rule_breakers(docs, min_group=10), docs.where("doc_id < 300"))
 
 
+def test_a_corpus_smaller_than_a_group_still_has_fences(spark, tmp_path):
+    # The last two texts are junk that is made up for the test.
+    texts = [*map(prose, range(20)), with_symbols(20), prose(21).upper()]
+    folder = write_tables(tmp_path, documents=as_records(enumerate(texts)))
+    verdicts = materialize(queries.quality_rules(spark, folder))
+    failures = rows_of(verdicts.where("NOT kept"), "doc_id", "failed_signals")
+    assert failures == [(20, "symbols"), (21, "capitals")]
+    assert_matches_sql(verdicts, duckdb_sql.RULE_VERDICTS, folder)
+
+
 def test_merged_sketches_give_quantiles_within_the_relative_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 1_800), np.zeros(200))
     rows = small_table(spark, [(at % 7, each) for at, each in enumerate(values)], "g int, v double")
