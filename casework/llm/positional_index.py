@@ -54,6 +54,10 @@ INDEX_SCHEMA = (
     "segment long, term string, positions binary,"
     " documents array<struct<key: struct<doc_id: long, hash: long>, n_words: long>>"
 )
+_BLOCK_SCHEMA = (
+    "block int, terms array<string>, item_ids array<{}>,"
+    " words binary, item binary, first binary, length binary"
+)
 
 
 def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
@@ -116,13 +120,48 @@ def find_matches(
     items = materialize(items.select("item_id", whole_text().alias("text")).distinct())
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     n_blocks = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)).cast("int")
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if of_block := list(batches):
+            yield _block_row(pa.Table.from_batches(of_block), window)
+
+    dealt = items.withColumn("block", block).repartitionById(n_blocks, "block")
+    schema = _BLOCK_SCHEMA.format(dict(items.dtypes)["item_id"])
+    blocks = materialize(map_batches(dealt, prepare, schema))
     return union_all(
-        _search_block(index, items.where(block == number), window, slop)
+        _search_block(index, blocks.where(F.col("block") == number), slop)
         for number in range(n_blocks)
     )
 
 
+def _block_row(items: pa.Table, window: int) -> pa.RecordBatch:
+    """A block of items as one row: its `terms` by number, and the arrays of its `_Windows`."""
+    split = split_words(items["text"].combine_chunks(), LOWER_CASE_WITHOUT_PUNCTUATION)
+    terms = pa.concat_arrays([pa.array([DOCUMENT_START]), split.words]).dictionary_encode()
+    words = terms.indices.to_numpy()[1:]
+    item, first, length = _distinct_windows(words, split.counts, window)
+    lists = {"terms": terms.dictionary, "item_ids": items["item_id"].combine_chunks()}
+    numbers = {"words": words, "item": item, "first": first, "length": length}
+    return pa.record_batch(
+        {
+            "block": items["block"].combine_chunks()[:1],
+            **{name: pa.ListArray.from_arrays([0, len(of)], of) for name, of in lists.items()},
+            **{name: [of.astype(POSITION_TYPE).tobytes()] for name, of in numbers.items()},
+        }
+    )
+
+
+def _distinct_windows(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Each item's distinct windows. A repetitive item would otherwise multiply its matches."""
+    item, place = members_of(np.maximum(counts - size + 1, counts > 0))
+    first, length = bounds_of(counts)[item] + place, np.minimum(counts, size)[item]
+    content = [words[first + np.minimum(step, length - 1)] for step in range(size)]
+    rows = np.column_stack([item.astype(words.dtype), *content])
+    _, kept = np.unique(rows, axis=0, return_index=True)
+    return item[kept], first[kept], length[kept]
+
+
 @dataclass(frozen=True)
 class _Windows:
     """The windows of a block of items. Terms are numbered, and 0 is `DOCUMENT_START`."""
@@ -134,14 +173,12 @@ class _Windows:
     length: np.ndarray
 
     @classmethod
-    def of(cls, item_ids: pa.Array, words: np.ndarray, counts: np.ndarray, size: int) -> _Windows:
-        """Each item's distinct windows. A repetitive item would otherwise multiply its matches."""
-        item, place = members_of(np.maximum(counts - size + 1, counts > 0))
-        first, length = bounds_of(counts)[item] + place, np.minimum(counts, size)[item]
-        content = [words[first + np.minimum(step, length - 1)] for step in range(size)]
-        rows = np.column_stack([item.astype(words.dtype), *content])
-        _, kept = np.unique(rows, axis=0, return_index=True)
-        return cls(item_ids, words.astype(np.int64), item[kept], first[kept], length[kept])
+    def read(cls, block: DataFrame) -> _Windows:
+        """The finished arrays of a stored block, which has no row if no item fell to it."""
+        stored = block.select("item_ids", "words", "item", "first", "length").toArrow()
+        item_ids, *numbers = (column.combine_chunks() for column in stored.columns)
+        arrays = (flat_bytes(each)[0].view(POSITION_TYPE).astype(np.int64) for each in numbers)
+        return cls(item_ids.flatten(), *arrays)
 
     def of_equal_length(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Bounded batches of windows: their items, and their terms as the rows of a matrix."""
@@ -152,14 +189,12 @@ class _Windows:
                 yield self.item[chosen[part]], self.words[places]
 
 
-def _search_block(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataFrame:
+def _search_block(index: DataFrame, block: DataFrame, slop: int) -> DataFrame:
     spark = index.sparkSession
-    item_ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
-    split = split_words(texts, LOWER_CASE_WITHOUT_PUNCTUATION)
-    words = pa.concat_arrays([pa.array([DOCUMENT_START]), split.words]).dictionary_encode()
-    windows = _Windows.of(item_ids, words.indices.to_numpy()[1:], split.counts, window)
-    n_terms = len(words.dictionary)
-    terms = pa.table({"term": words.dictionary, "number": np.arange(n_terms)})
+    windows = _Windows.read(block)
+    n_terms = windows.words.max(initial=0) + 1
+    terms = block.select(F.posexplode("terms").alias("number", "term"))
+    id_type = block.schema["item_ids"].dataType.elementType.simpleString()
     shared_windows = spark.sparkContext.broadcast(windows)
 
     def search(postings: pa.Table) -> pa.Table:
@@ -168,10 +203,10 @@ def _search_block(index: DataFrame, items: DataFrame, window: int, slop: int) ->
     prepare_workers(spark)
     schema = "segment long, document int, doc_id long, item_id {}, start long, end long"
     return (
-        index.join(F.broadcast(spark.createDataFrame(terms)), "term")
+        index.join(F.broadcast(terms), "term")
         .drop("term")
         .groupBy("segment")
-        .applyInArrow(search, schema.format(dict(items.dtypes)["item_id"]))
+        .applyInArrow(search, schema.format(id_type))
     )
 
 

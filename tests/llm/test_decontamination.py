@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from casework.llm import duckdb_sql, queries
+from casework.llm import duckdb_sql, positional_index, queries
 from casework.llm.__main__ import main
 from casework.llm.decontamination import contamination, drop_contaminated
 from casework.llm.positional_index import build_index, find_matches
@@ -65,6 +65,15 @@ def test_passages_are_the_same_in_any_segments_and_blocks(spark, slop):
     assert rows_of(found, "doc_id", "item_id", "start", "end") == sorted(expected)
 
 
+def test_items_are_split_in_tasks_and_blocks_may_be_empty(spark, monkeypatch):
+    index = materialize(build_index(documents(spark, [(1, "x a b c y")])))
+    benchmark = small_table(spark, [("hit", "A, b c"), ("wordless", "?!")], ITEMS)
+    # Workers import the module anew, so only this process loses the function.
+    monkeypatch.setattr(positional_index, "split_words", None)
+    found = find_matches(index, benchmark, 2, block_bytes=8)
+    assert rows_of(found, "doc_id", "item_id", "start", "end") == [(1, "hit", 1, 4)]
+
+
 def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
     docs = documents(spark, [(1, "x a b"), (2, None), (3, "c y"), (4, "a b c")]).coalesce(1)
     benchmark = small_table(spark, [(None, "a b c")], ITEMS)
