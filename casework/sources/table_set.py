@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casework.operators.frames import broadcast_if_small
 from casework.session import concurrently
 from casework.sources.manifest import Manifest
+from casework.sources.storage import materialize, scratch_scope
 from casework.sources.streams import Load, LoadTable, append_all
-from casework.sources.tables import read_paths, small_table
+from casework.sources.tables import read_paths
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -102,7 +102,7 @@ class TableSet:
         )
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> TableSet:
-        """Merge each date's small files up to the target size and leave out withdrawn rows.
+        """Merge each date's small files to about the target size and leave out withdrawn rows.
 
         Other files are not rewritten. The new files are counted before they are committed, so a
         compaction that fails or is stopped changes nothing.
@@ -122,35 +122,32 @@ class TableSet:
         return replace(self, manifest=self.manifest.commit(paths, retired=given_up))
 
     def _compact(self, name: str, target_bytes: int) -> tuple[list[str], list[str]]:
-        """The table's paths afterwards, and those given up. Only the list of files is collected."""
-        listing = self.files(name)
-        files = [] if listing is None else listing.collect()
-        groups = list(_merge_groups(files, target_bytes))
-        retired = {each.file for group in groups for each in group}
-        kept = {each.file for each in files} - retired
-        paths, given_up = _fewest_paths(kept, retired), _fewest_paths(retired, kept)
-        if groups:
-            paths.append(self._rewrite(name, given_up, groups, target_bytes))
+        """The table's paths afterwards, and those given up. Only these paths are collected."""
+        files = self.files(name)
+        if files is None:
+            return [], []
+        with scratch_scope(self.manifest.spark):
+            plan = materialize(_merge_groups(files, target_bytes))
+            paths, given_up = _fewest_paths(plan)
+            if given_up:
+                paths.append(self._rewrite(name, given_up, plan.where("is_merged"), target_bytes))
         return paths, given_up
 
-    def _rewrite(
-        self, name: str, paths: Sequence[str], groups: Sequence[Sequence[Row]], target_bytes: int
-    ) -> str:
+    def _rewrite(self, name: str, paths: Sequence[str], files: DataFrame, target_bytes: int) -> str:
         """Write each group of the paths' files as one file of a new load, and return its folder."""
         spark, table = self.manifest.spark, self.tables[name]
-        files = [each for group in groups for each in group]
-        # The groups of a date are neighbours, so they go to different tasks and stay apart.
+        size, n_rows, most_groups = files.agg(F.sum("bytes"), F.sum("rows"), F.max("group")).first()
         tasks = max(
-            spark.sparkContext.defaultParallelism,
-            math.ceil(sum(each.bytes for each in files) / target_bytes),
-            *(len(list(run)) for _, run in groupby(groups, lambda group: group[0].partition_date)),
+            spark.sparkContext.defaultParallelism, math.ceil(size / target_bytes), most_groups
         )
-        dealt = [(each.file, at % tasks) for at, group in enumerate(groups) for each in group]
+        # The groups of a date are neighbours, so they go to different tasks and stay apart.
+        task = F.pmod(F.hash("partition_date").cast("long") + F.col("group"), F.lit(tasks))
+        dealt = files.select(F.col("file").alias("_file"), task.cast("int").alias("_task"))
         dates = [table.date_column] if table.date_column else []
         rows = (
             self._scan(name, paths)
             .where("_in_force")
-            .join(broadcast_if_small(small_table(spark, dealt, "_file string, _task int")), "_file")
+            .join(broadcast_if_small(dealt), "_file")
             .repartitionById(tasks, "_task")
             .sortWithinPartitions(*dates, *table.lookup_columns, _VERSION)
             .drop("_in_force", "_file", "_bytes", "_task")
@@ -159,7 +156,7 @@ class TableSet:
         filters = {f"parquet.bloom.filter.enabled#{each}": True for each in table.lookup_columns}
         rows.write.options(**filters).parquet(f"{self._table(name).path}/{folder}", "error", dates)
         written = read_paths(spark, self._table(name).path, [folder])
-        if (0 if written is None else written.count()) != sum(each.rows for each in files):
+        if (0 if written is None else written.count()) != n_rows:
             raise RuntimeError(f"compacting {name} would change its number of rows")
         return folder
 
@@ -190,23 +187,33 @@ class TableSet:
         return LoadTable(self.manifest.spark, path, self.tables[name].date_column)
 
 
-def _merge_groups(files: Sequence[Row], target_bytes: int) -> Iterator[list[Row]]:
-    """Files of one date that fit the target together, and those that hold withdrawn rows."""
-    groups: list[list[Row]] = []
-    size = 0
-    for each in sorted(files, key=lambda each: (str(each.partition_date), each.bytes, each.file)):
-        size += each.bytes
-        if not groups or groups[-1][0].partition_date != each.partition_date or size > target_bytes:
-            groups.append([])
-            size = each.bytes
-        groups[-1].append(each)
-    return (group for group in groups if len(group) > 1 or group[0].withdrawn_rows)
-
-
-def _fewest_paths(files: set[str], other_files: set[str]) -> list[str]:
-    """The files, with a load's folder standing for them wherever it holds none of the others."""
-    shared = {_load_of(file) for file in other_files}
-    return sorted({file if _load_of(file) in shared else _load_of(file) for file in files})
+def _merge_groups(files: DataFrame, target_bytes: int) -> DataFrame:
+    """The files with whether each `is_merged`, and if so its `group` within its date, from 1.
+
+    A date's files are lined up by size, and those that end within one multiple of the target are
+    a group, which is thus smaller than twice the target unless it is a single file. Such a file is
+    rewritten only if it holds withdrawn rows.
+    """
+    by_size = Window.partitionBy("partition_date").orderBy("bytes", "file")
+    together = Window.partitionBy("partition_date", "multiple")
+    in_order = Window.partitionBy("partition_date", "is_merged").orderBy("multiple")
+    return (
+        files.withColumn("multiple", F.ceil(F.sum("bytes").over(by_size) / target_bytes))
+        .withColumn("is_merged", (F.count("*").over(together) > 1) | (F.col("withdrawn_rows") > 0))
+        .withColumn("group", F.dense_rank().over(in_order))
+    )
+
+
+def _fewest_paths(plan: DataFrame) -> tuple[list[str], list[str]]:
+    """The files kept and those merged. A load's folder stands for its files if they fare alike."""
+    load = F.substring_index("file", "/", 1)
+    of_load = Window.partitionBy(load)
+    is_whole = F.min("is_merged").over(of_load) == F.max("is_merged").over(of_load)
+    named = plan.select(F.when(is_whole, load).otherwise(F.col("file")), "is_merged").distinct()
+    kept, merged = [], []
+    for path, is_merged in sorted(named.collect()):
+        (merged if is_merged else kept).append(path)
+    return kept, merged
 
 
 def _load_of(path: str) -> str:

@@ -115,6 +115,28 @@ def test_compaction_changes_no_row_even_if_it_is_stopped(spark, tmp_path, monkey
     assert rows_of(lake.read(GOLD, POLICE), "line_id") == winners
 
 
+def test_files_are_grouped_by_date_and_size_without_being_collected(spark, tmp_path, monkeypatch):
+    tables = TableSet.open(spark, str(tmp_path), [Table("ids", date_column="day")])
+    rows = spark.range(12).selectExpr("id", "date_add(DATE '2025-03-01', int(id % 3)) AS day")
+    for load in range(4):
+        tables = tables.append({"ids": rows.where(f"id DIV 3 = {load}")}, {})
+    [(largest,)] = rows_of(tables.files("ids").agg(F.max("bytes")))
+    collect, collected = type(rows).collect, []
+
+    def watched(frame):
+        found = collect(frame)
+        collected.extend(found)
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "collect", watched)
+        merged = tables.compact(target_bytes=2 * largest)
+    assert rows_of(merged.files("ids"), "rows") == [(2,)] * 6
+    assert_same_rows(merged.read("ids"), rows)
+    assert ".parquet" not in str(collected)
+    assert merged.compact(target_bytes=1) is merged
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_after_200_loads_a_lookup_opens_few_files(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(table_set, "COMPACT_EVERY", 30)
