@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from casework.operators.frames import broadcast_if_small
 from casework.session import concurrently
 from casework.sources.manifest import Manifest
-from casework.sources.storage import materialize, scratch_scope
-from casework.sources.streams import Load, LoadTable, append_all
+from casework.sources.storage import DENSE_CODEC, materialize, scratch_scope
+from casework.sources.streams import MAX_UNSHUFFLED_DATES, Load, LoadTable, append_all, date_text
 from casework.sources.tables import read_paths
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A date with this much to merge is worth a job of its own, which needs no shuffle.
+MIN_UNSHUFFLED_BYTES = 2**19
+
 # A stream compacts its own tables after this many commits: hourly, at one every ten seconds.
 COMPACT_EVERY = 360
 
@@ -134,34 +137,46 @@ class TableSet:
         return paths, given_up
 
     def _rewrite(self, name: str, paths: Sequence[str], files: DataFrame, target_bytes: int) -> str:
-        """Write each group of the paths' files as one file of a new load, and return its folder."""
+        """Write one file per group of the paths' files as a new load, and return its folder.
+
+        A large date is read straight into its new files. The other dates share one shuffle, as do
+        those with withdrawn rows, so that these are looked up only once per table.
+        """
         spark, table = self.manifest.spark, self.tables[name]
-        size, n_rows, most_groups = files.agg(F.sum("bytes"), F.sum("rows"), F.max("group")).first()
-        tasks = max(
-            spark.sparkContext.defaultParallelism, math.ceil(size / target_bytes), most_groups
-        )
-        # The groups of a date are neighbours, so they go to different tasks and stay apart.
-        task = F.pmod(F.hash("partition_date").cast("long") + F.col("group"), F.lit(tasks))
-        dealt = files.select(F.col("file").alias("_file"), task.cast("int").alias("_task"))
         dates = [table.date_column] if table.date_column else []
-        rows = (
-            self._scan(name, paths)
-            .where("_in_force")
-            .join(broadcast_if_small(dealt), "_file")
-            .repartitionById(tasks, "_task")
-            .sortWithinPartitions(*dates, *table.lookup_columns, _VERSION)
-            .drop("_in_force", "_file", "_bytes", "_task")
-        )
         folder = Load(uuid.uuid4().hex, self.manifest.version + 1).folder
+        location = f"{self._table(name).path}/{folder}"
         filters = {f"parquet.bloom.filter.enabled#{each}": True for each in table.lookup_columns}
-        rows.write.options(**filters).parquet(f"{self._table(name).path}/{folder}", "error", dates)
+        stored = self._stored(name, paths)
+        rows = self._with_in_force(name, stored).where("_in_force")
+        large = _large_dates(files, intact_only=bool(dates))
+
+        def write(placed: DataFrame, target: str, split_by: Sequence[str] = ()) -> None:
+            ordered = placed.sortWithinPartitions(*split_by, *table.lookup_columns, _VERSION)
+            writer = ordered.drop("_in_force", "_file", "_bytes").write.options(**filters)
+            writer.parquet(target, "error", list(split_by), DENSE_CODEC)
+
+        def write_date(date: str) -> None:
+            merged = stored.where(date_text(*dates) == date).drop(*dates) if dates else rows
+            target = f"{location}/{table.date_column}={date}" if dates else location
+            write(merged.coalesce(large[date]), target)
+
+        if dates or not large:
+            other_rows = rows.where(~date_text(*dates).isin(list(large)))
+            other_files = files.where(~date_text("partition_date").isin(list(large)))
+            write(_by_group(other_rows, other_files, target_bytes), location, dates)
+        concurrently(spark, write_date, large)
         written = read_paths(spark, self._table(name).path, [folder])
-        if (0 if written is None else written.count()) != n_rows:
+        if (0 if written is None else written.count()) != files.agg(F.sum("rows")).first()[0]:
             raise RuntimeError(f"compacting {name} would change its number of rows")
         return folder
 
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame | None:
         """All rows of some paths, with their `_file`, its `_bytes`, and `_in_force`."""
+        rows = self._stored(name, paths)
+        return None if rows is None else self._with_in_force(name, rows)
+
+    def _stored(self, name: str, paths: Sequence[str]) -> DataFrame | None:
         table = self.tables[name]
         rows = read_paths(self.manifest.spark, self._table(name).path, paths)
         if rows is None:
@@ -172,8 +187,10 @@ class TableSet:
         }
         if table.date_column:
             added[table.date_column] = F.col(table.date_column).cast("date")
-        rows = rows.withColumns(added).drop("load")
-        paths = self.manifest.paths.get(WITHDRAWN, ()) if table.is_revisable else ()
+        return rows.withColumns(added).drop("load")
+
+    def _with_in_force(self, name: str, rows: DataFrame) -> DataFrame:
+        paths = self.manifest.paths.get(WITHDRAWN, ()) if self.tables[name].is_revisable else ()
         withdrawn = self._scan(WITHDRAWN, paths) if paths else None
         if withdrawn is None:
             return rows.withColumn("_in_force", F.lit(True))
@@ -204,6 +221,31 @@ def _merge_groups(files: DataFrame, target_bytes: int) -> DataFrame:
     )
 
 
+def _large_dates(files: DataFrame, intact_only: bool) -> dict[str, int]:
+    """The number of groups of each of the largest dates, or of those without withdrawn rows."""
+    dates = files.groupBy(date_text("partition_date").alias("date")).agg(
+        F.max("group").alias("groups"),
+        F.sum("bytes").alias("bytes"),
+        F.sum("withdrawn_rows").alias("withdrawn_rows"),
+    )
+    if intact_only:
+        dates = dates.where(F.col("withdrawn_rows") == 0)
+    large = dates.where(F.col("bytes") >= MIN_UNSHUFFLED_BYTES).orderBy(F.desc("bytes"))
+    return dict(large.select("date", "groups").take(MAX_UNSHUFFLED_DATES))
+
+
+def _by_group(rows: DataFrame, files: DataFrame, target_bytes: int) -> DataFrame:
+    """Shuffle the rows so that each group of their files is in one task."""
+    size, most_groups = files.agg(F.sum("bytes"), F.max("group")).fillna(0).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(size / target_bytes), most_groups)
+    # The groups of a date are neighbours, so they go to different tasks and stay apart.
+    task = F.pmod(F.hash("partition_date").cast("long") + F.col("group"), F.lit(tasks))
+    dealt = files.select(F.col("file").alias("_file"), task.cast("int").alias("_task"))
+    placed = rows.join(broadcast_if_small(dealt), "_file").repartitionById(tasks, "_task")
+    return placed.drop("_task")
+
+
 def _fewest_paths(plan: DataFrame) -> tuple[list[str], list[str]]:
     """The files kept and those merged. A load's folder stands for its files if they fare alike."""
     load = F.substring_index("file", "/", 1)

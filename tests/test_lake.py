@@ -137,6 +137,34 @@ def test_files_are_grouped_by_date_and_size_without_being_collected(spark, tmp_p
     assert merged.compact(target_bytes=1) is merged
 
 
+@pytest.mark.parametrize("date_column", ["day", None])
+def test_large_dates_are_merged_without_a_shuffle(spark, tmp_path, monkeypatch, date_column):
+    tables = TableSet.open(spark, str(tmp_path), [Table("ids", date_column, is_revisable=True)])
+    rows = spark.range(2_000).selectExpr(
+        "id AS line_id",
+        "CASE WHEN id < 10 THEN DATE '2025-03-01' WHEN id < 1000 THEN DATE '2025-03-02' END AS day",
+        "transform(sequence(1, 400), each -> xxhash64(id, each)) AS noise",
+    )
+    for load in range(2):
+        tables = tables.append({"ids": rows.where(f"line_id % 2 = {load}")}, {})
+    tables = tables.append({table_set.WITHDRAWN: spark.range(500, 501).toDF("line_id")}, {})
+    repartition, shuffled = type(rows).repartitionById, []
+
+    def watched(frame, *placement):
+        shuffled.append(frame.count())
+        return repartition(frame, *placement)
+
+    monkeypatch.setattr(type(rows), "repartitionById", watched)
+    merged = tables.compact()
+    # Shuffled are only the small date and the one with a withdrawn row.
+    assert sum(shuffled) == (10 + 989 if date_column else 0)
+    sizes = [(10,), (989,), (1_000,)] if date_column else [(1_999,)]
+    assert rows_of(merged.files("ids"), "rows") == sizes
+    digest = ("line_id", "day", F.xxhash64("noise").alias("noise"))
+    kept = rows.where("line_id != 500")
+    assert_same_rows(merged.read("ids").select(*digest), kept.select(*digest))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_after_200_loads_a_lookup_opens_few_files(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(table_set, "COMPACT_EVERY", 30)
