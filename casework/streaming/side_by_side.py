@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ def ingest_side_by_side(
     lake: Lake,
     checkpoints: str,
     every: str | None = None,
-    batch_limit: int | None = None,
+    batch_limit: int | Mapping[str, int] | None = None,
     start_order: Sequence[Feed] = FEEDS,
 ) -> list[str]:
     """Run the three ingests until they end, and return the names of the layer tables without rows.
@@ -34,7 +34,7 @@ def ingest_side_by_side(
     No stream waits for another. A line that overtakes its parent waits in quarantine as an orphan,
     and its feed's next micro-batch admits it. In case none comes, the feeds are also settled at
     the end and, while they keep running at an interval, every `SETTLE_SECONDS`. If one stream
-    fails or the job is interrupted, all stop.
+    fails or the job is interrupted, all stop. `batch_limit` is one for all feeds, or one per name.
     """
     ingests = {feed: FeedIngest(feed, lake) for feed in FEEDS}
 
@@ -46,7 +46,8 @@ def ingest_side_by_side(
         streams = []
         for feed in start_order:
             source = feed_location(lake.spark, sources, feed.name)
-            stream = ingests[feed].start(source, f"{checkpoints}/{feed.name}", every, batch_limit)
+            limit = batch_limit.get(feed.name) if isinstance(batch_limit, Mapping) else batch_limit
+            stream = ingests[feed].start(source, f"{checkpoints}/{feed.name}", every, limit)
             running.callback(stream.stop)
             streams.append(stream)
         pause = SETTLE_SECONDS // len(streams)

@@ -63,6 +63,21 @@ def test_children_wait_for_parents_and_follow_a_parent_that_is_replaced(spark, t
     assert lake.gold_sizes() == {feed.name: lake.read(GOLD, feed).count() for feed in FEEDS}
 
 
+def test_each_feed_may_have_its_own_batch_limit(spark, tmp_path, monkeypatch):
+    for feed in FEEDS:
+        for batch_id in range(3):
+            deliver(tmp_path, feed.name, batch_id, ["{}"])
+    sizes = {feed: [] for feed in FEEDS}
+
+    def count(ingest, batch, load):
+        sizes[ingest.feed].append(batch.count())
+
+    monkeypatch.setattr(FeedIngest, "__call__", count)
+    lake, limits = Lake(spark, str(tmp_path / "lake")), {"police": 1, "court": 2}
+    ingest_side_by_side(str(tmp_path), lake, str(tmp_path / "progress"), batch_limit=limits)
+    assert list(sizes.values()) == [[1, 1, 1], [2, 1], [3]]
+
+
 def test_a_failing_stream_stops_the_others(spark, tmp_path):
     for feed in FEEDS:
         deliver(tmp_path, feed.name, 1, [])
