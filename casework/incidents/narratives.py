@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from casework.functions.numbers import percent
 from casework.functions.text import null_if_missing, terms
+from casework.incidents.likelihood import likelihood_bound
 from casework.operators.frames import use_all_cores
 from casework.operators.summaries import ranked_top
 from casework.sources.storage import checkpoint
@@ -141,7 +142,7 @@ class TopicModel:
         documents, mentions = vectors.agg(F.count("*"), F.sum("term_total")).first()
         if self.model is None or not mentions:
             return TopicScore(documents, None, None)
-        likelihood = self.model.logLikelihood(vectors)
+        likelihood = likelihood_bound(self.model, self.assign(vectors))
         score = TopicScore(documents, likelihood, -likelihood / mentions)
         log.info("%s", score)
         return score

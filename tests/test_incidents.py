@@ -159,6 +159,28 @@ def test_a_large_corpus_is_not_sampled_for_its_topics(spark, monkeypatch):
     assert topics.model.getSubsamplingRate() == 1
 
 
+def test_the_score_is_sparks_bound_without_its_pass_over_the_documents(spark, monkeypatch):
+    chance, words = random.Random(5), "bicycle lock chain wheel bank loan card forged".split()
+    # Made-up narratives, some of them empty.
+    rows = [(str(at), " ".join(chance.choices(words[at % 5 :], k=at % 40))) for at in range(120)]
+    incidents = spark.createDataFrame(rows, "crime_id string, narrative string")
+    topics, vectors = narratives.fit_topics(incidents, narratives.english_stop_words(spark), 3)
+    bound, passed = type(topics.model).logLikelihood, []
+    # Spark seeds a document's inference by its row number, so each is measured as the first row.
+    ids = ["0", "1", "17", "38", "39", "64"]
+    alone = [bound(topics.model, vectors.where(vectors.crime_id == at).coalesce(1)) for at in ids]
+    expected = sum(alone) - (len(ids) - 1) * bound(topics.model, vectors.limit(0))
+    vectors = vectors.where(vectors.crime_id.isin(ids))
+
+    def watched(model, documents):
+        passed.append(documents.count())
+        return bound(model, documents)
+
+    monkeypatch.setattr(type(topics.model), "logLikelihood", watched)
+    assert topics.score(vectors).log_likelihood == pytest.approx(expected, rel=1e-9)
+    assert not any(passed)
+
+
 def test_every_document_gets_its_mixture_of_topics(spark, tables):
     documents = queries.narrative_topic_assignment(spark, tables).toArrow()
     totals = f"""
