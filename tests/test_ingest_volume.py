@@ -13,7 +13,7 @@ from tests.made_up import lines, police_message
 
 
 def test_only_the_scattered_dates_of_a_large_load_are_gathered(spark, tmp_path):
-    day = "date_add(DATE '2025-03-01', CASE id % 100 WHEN 0 THEN NULL WHEN 1 THEN 1 ELSE 0 END)"
+    day = "date_add(DATE '2025-03-01', CASE id % 1000 WHEN 0 THEN NULL WHEN 1 THEN 1 ELSE 0 END)"
     rows = spark.range(0, 210_000, 1, 3).selectExpr("id", f"{day} AS day")
     table = LoadTable(spark, str(tmp_path), "day")
     table.append(rows, Load("stream", 0, 210_000))
