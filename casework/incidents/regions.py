@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.incidents.locations import POINT_COUNT, SCALED, Locations, Scale, is_located
+from casework.incidents.mixtures import fit_mixtures
 from casework.operators.silhouette import best_position, silhouette_scores
 from casework.session import concurrently
 from casework.sources.storage import checkpoint, exists
@@ -37,15 +38,21 @@ MIXTURE_TOLERANCE = 1e-4
 _LAPACK_LOCK = threading.Lock()
 
 
+def _fit_each(points: DataFrame, estimators: Sequence[Estimator], weight: str) -> list[Model]:
+    spark = points.sparkSession
+    return concurrently(spark, lambda each: each.setWeightCol(weight).fit(points), estimators)
+
+
 @dataclass(frozen=True)
 class Method:
-    """A clustering method: its names, the estimators to try for k regions, and their model."""
+    """A clustering method: its names, the estimators to try for k regions, their model and fit."""
 
     title: str
     folder: str
     label: str
     estimators: Callable[[int], Sequence[Estimator]]
     model_class: type[Model]
+    fit: Callable[[DataFrame, Sequence[Estimator], str], Sequence[Model]] = _fit_each
 
 
 # The block solver gains nothing on two features, and fails if there is only one place.
@@ -72,6 +79,7 @@ MIXTURE = Method(
         for seed in MIXTURE_SEEDS
     ],
     GaussianMixtureModel,
+    fit_mixtures,
 )
 METHODS = (KMEANS, BISECTING, MIXTURE)
 
@@ -151,12 +159,9 @@ def fit_candidates(locations: Locations, method: Method, k: int = REGIONS) -> li
     if locations.spots.isEmpty():
         return [RegionModel(method, locations.scale, None)]
     points = locations.spots.withColumn("features", locations.scale.vector())
-
-    def fit(estimator: Estimator) -> RegionModel:
-        return RegionModel(method, locations.scale, estimator.setWeightCol(POINT_COUNT).fit(points))
-
     _prime_lapack(points.sparkSession)
-    return concurrently(points.sparkSession, fit, method.estimators(k))
+    models = method.fit(points, method.estimators(k), POINT_COUNT)
+    return [RegionModel(method, locations.scale, model) for model in models]
 
 
 def _prime_lapack(spark: SparkSession) -> None:

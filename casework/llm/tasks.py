@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import casework
 from casework.llm.documents import whole_text
-from casework.sources.storage import application_folder, write_bytes
+from casework.operators.workers import ship_library
 
 # Arrays over this much text stay in the processor's cache. A longer text is a slice of its own.
 SLICE_BYTES = 2**20
@@ -28,23 +23,7 @@ BATCH_BYTES = 8 * 2**20
 def prepare_workers(spark: SparkSession) -> None:
     """Give the session's Python workers this library, and batches of `BATCH_BYTES`."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    _ship_library(spark)
-
-
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    """If the library came in an archive, the executors have that already."""
-    package = Path(casework.__file__).parent
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = application_folder(spark, "code")
-    location = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    write_bytes(spark, location, content.getvalue())
-    spark.sparkContext.addPyFile(location)
+    ship_library(spark)
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
