@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from casework.sources.tables import small_table
 
 # Stirling's series is good to eleven decimals from this argument on, with these Bernoulli numbers.
-_SHIFT = 8
-_BERNOULLI = {2: 1 / 6, 4: -1 / 30, 6: 1 / 42, 8: -1 / 30}
+SHIFT = 8
+BERNOULLI = {2: 1 / 6, 4: -1 / 30, 6: 1 / 42, 8: -1 / 30}
 
 
 def likelihood_bound(model: LocalLDAModel, assigned: DataFrame) -> float:
@@ -64,15 +64,15 @@ def _total(values: Column) -> Column:
 
 
 def _digamma(value: Column) -> Column:
-    far = value + _SHIFT
-    series = sum(number / order / far**order for order, number in _BERNOULLI.items())
-    return F.log(far) - 0.5 / far - series - sum(1 / (value + step) for step in range(_SHIFT))
+    far = value + SHIFT
+    series = sum(number / order / far**order for order, number in BERNOULLI.items())
+    return F.log(far) - 0.5 / far - series - sum(1 / (value + step) for step in range(SHIFT))
 
 
 def _log_gamma(value: Column) -> Column:
-    far = value + _SHIFT
+    far = value + SHIFT
     series = sum(
-        number / (order * (order - 1)) / far ** (order - 1) for order, number in _BERNOULLI.items()
+        number / (order * (order - 1)) / far ** (order - 1) for order, number in BERNOULLI.items()
     )
-    steps = F.log(math.prod(value + step for step in range(_SHIFT)))
+    steps = F.log(math.prod(value + step for step in range(SHIFT)))
     return (far - 0.5) * F.log(far) - far + math.log(math.tau) / 2 + series - steps

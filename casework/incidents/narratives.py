@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from casework.functions.numbers import percent
 from casework.functions.text import null_if_missing, terms
 from casework.incidents.likelihood import likelihood_bound
+from casework.incidents.topic_fit import fit_lda
 from casework.operators.frames import use_all_cores
 from casework.operators.summaries import ranked_top
 from casework.sources.storage import checkpoint
@@ -178,7 +179,7 @@ def fit_topics(
         return TopicModel(vectorizer, topics, None), vectors
     # Every iteration draws on the whole corpus, where Spark's default would take 5% of it.
     lda = LDA(k=topics, maxIter=ITERATIONS, seed=SEED, optimizer="online", subsamplingRate=1.0)
-    return TopicModel(vectorizer, topics, lda.fit(vectors)), vectors
+    return TopicModel(vectorizer, topics, fit_lda(lda, vectors)), vectors
 
 
 def topic_shares(assigned: DataFrame, *groups: str) -> DataFrame:
